@@ -27,15 +27,19 @@ from fleetpulse.functions.timecols import EPOCH_NTZ
 CALENDAR_PARTS = ("year", "month", "day", "hours", "minutes", "seconds")
 
 # Only the fields the decoder needs; unknown fields are skipped by the parser.
+# The manufacturer and VIN are read as variants because their JSON type decides
+# acceptance (a string or number; a boolean or object is not a manufacturer).
+# Calendar parts are read as text: Spark renders a JSON number as its literal
+# text, so "25", 25 and "+25" all pass the signed-integer pattern while 25.0,
+# true, {} and "x" do not, and JSON null reads as null like an absent part.
 PAYLOAD_SCHEMA = (
     "vehicleFactory VARIANT, vin VARIANT, "
-    + ", ".join(f"{p} VARIANT" for p in CALENDAR_PARTS)
+    + ", ".join(f"{p} STRING" for p in CALENDAR_PARTS)
     + ", _corrupt_record STRING"
 )
 
 REJECT_REASONS = ("null_value", "empty", "bad_json", "no_factory", "bad_part")
 
-_INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -46,20 +50,9 @@ def parse_payload(value: Column | str = "value") -> Column:
     return F.from_json(v, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
 
 
-def _part_status(part: Column) -> tuple[Column, Column]:
-    """(is_valid, value) of one calendar part variant; absent or null is 0."""
-    t = F.schema_of_variant(part)
-    as_text = F.try_variant_get(part, "$", "string")
-    absent = part.isNull() | (t == F.lit("VOID"))
-    is_int = t.rlike(_INTEGER_TYPE)
-    is_int_text = (t == F.lit("STRING")) & as_text.rlike(_SIGNED_INTEGER_TEXT)
-    valid = absent | is_int | is_int_text
-    value = (
-        F.when(absent, F.lit(0).cast("bigint"))
-        .when(is_int, F.try_variant_get(part, "$", "bigint"))
-        .when(is_int_text, as_text.try_cast("bigint"))
-    )
-    return valid, value
+def _part_ok(text: Column) -> Column:
+    """True when a part is absent or null, a JSON integer, or a string holding a signed integer."""
+    return text.isNull() | text.rlike(_SIGNED_INTEGER_TEXT)
 
 
 def event_time_from_parts(year: Column, month: Column, day: Column,
@@ -96,34 +89,54 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     Adds ``vehicleFactory`` (string, or a number's decimal text), ``vin`` (the
     string, else null), ``ctime_epoch`` (bigint) and ``reject_reason`` (null for
     accepted messages, else one of :data:`REJECT_REASONS`, the first that applies).
+
+    The work is staged so that each payload is parsed once and each field's
+    JSON type and text are computed once per row.
     """
-    j = parse_payload(value)
-    df = df.withColumn("_p", j)
+    fields = ("vehicleFactory", "vin")
     p = F.col("_p")
-    factory_type = F.schema_of_variant(p["vehicleFactory"])
-    factory_ok = p["vehicleFactory"].isNotNull() & (
-        (factory_type == F.lit("STRING")) | factory_type.rlike(_NUMBER_TYPE)
+    staged = df.withColumn("_p", parse_payload(value)).select(
+        "*",
+        *(F.schema_of_variant(p[f]).alias(f"_t_{f}") for f in fields),
+        *(F.try_variant_get(p[f], "$", "string").alias(f"_s_{f}") for f in fields),
+        *(p[f].alias(f"_s_{f}") for f in CALENDAR_PARTS),
+        p["_corrupt_record"].isNotNull().alias("_corrupt"),
+        p.isNull().alias("_nothing"),
     )
-    statuses = [_part_status(p[name]) for name in CALENDAR_PARTS]
+
+    def t(f: str) -> Column:
+        return F.col(f"_t_{f}")
+
+    def txt(f: str) -> Column:
+        return F.col(f"_s_{f}")
+
+    factory_ok = F.coalesce(
+        (t("vehicleFactory") == F.lit("STRING")) | t("vehicleFactory").rlike(_NUMBER_TYPE), F.lit(False))
     parts_ok = F.lit(True)
-    for valid, _ in statuses:
-        parts_ok = parts_ok & valid
+    for part in CALENDAR_PARTS:
+        parts_ok = parts_ok & _part_ok(txt(part))
     raw = F.col(value)
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(raw.rlike(r"^\s*$"), F.lit("empty"))
-        .when(p.isNull() | p["_corrupt_record"].isNotNull() | ~raw.rlike(r"^\s*\{"), F.lit("bad_json"))
+        .when(F.col("_nothing") | F.col("_corrupt") | ~raw.rlike(r"^\s*\{"), F.lit("bad_json"))
         .when(~factory_ok, F.lit("no_factory"))
         .when(~parts_ok, F.lit("bad_part"))
     )
-    vin_is_text = F.schema_of_variant(p["vin"]) == F.lit("STRING")
-    values = [v for _, v in statuses]
-    return (
-        df.withColumn("reject_reason", reason)
-        .withColumn("vehicleFactory", F.when(F.col("reject_reason").isNull(),
-                                             F.try_variant_get(p["vehicleFactory"], "$", "string")))
-        .withColumn("vin", F.when(F.col("reject_reason").isNull() & vin_is_text,
-                                  F.try_variant_get(p["vin"], "$", "string")))
-        .withColumn("ctime_epoch", F.when(F.col("reject_reason").isNull(), event_time_from_parts(*values)))
-        .drop("_p")
-    )
+    accepted = F.col("_reason").isNull()
+    part_values = [
+        F.when(txt(part).isNull(), F.lit(0).cast("bigint")).otherwise(txt(part).try_cast("bigint"))
+        for part in CALENDAR_PARTS
+    ]
+    decoded = staged.withColumn("_reason", reason).withColumn("_d", F.struct(
+        F.col("_reason").alias("reject_reason"),
+        F.when(accepted, txt("vehicleFactory")).alias("vehicleFactory"),
+        F.when(accepted & (t("vin") == F.lit("STRING")), txt("vin")).alias("vin"),
+        F.when(accepted, event_time_from_parts(*part_values)).alias("ctime_epoch"),
+    ))
+    # The decoded struct goes through a one-element generator. Catalyst cannot
+    # push filters on generator output below it, so a later filter such as
+    # "accepted only" reads the decoded columns instead of re-running the JSON
+    # parse once per field reference.
+    keep = [c for c in df.columns if c not in ("reject_reason", "vehicleFactory", "vin", "ctime_epoch")]
+    return decoded.select(*keep, F.inline(F.array(F.col("_d"))))
