@@ -1,0 +1,79 @@
+"""Keyed tables that micro-batches are merged into.
+
+Without a transactional table format, a merge is written as one new folder per
+batch (``<path>/batch=<id>``, overwritten if the batch is replayed) and the
+current row per key is resolved when the table is read, by a rule that does not
+depend on batch order:
+
+* :meth:`KeyedLog.latest` keeps, per key, the row with the greatest order
+  columns (ties by batch id), so an older record never replaces a newer one;
+* :meth:`KeyedLog.insert_absent` writes only rows whose key is stored in no
+  other batch, so the table holds each key once and a replayed batch is a
+  no-op.
+
+Resolving on read is a grouped aggregate, so it runs distributed however large
+the table grows; :meth:`KeyedLog.compact` folds all batches into one version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class KeyedLog:
+    def __init__(self, path: str, schema: str):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _read_all(self, spark: SparkSession) -> DataFrame:
+        return (
+            spark.read.option("basePath", self.path).schema(self.schema + ", batch BIGINT")
+            .parquet(f"{self.path}/batch=*")
+        )
+
+    def exists(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*"))) > 0
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch of rows (overwrite: replaying a batch rewrites it)."""
+        cols = [f.split()[0] for f in self.schema.split(",")]
+        rows.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def insert_absent(self, spark: SparkSession, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Store rows whose key is not held by any other batch; repeats within the batch collapse."""
+        fresh = rows.dropDuplicates(list(keys))
+        if self.exists(spark):
+            stored = self._read_all(spark).where(F.col("batch") != batch_id).select(*keys)
+            fresh = fresh.join(stored, list(keys), "left_anti")
+        self.write(fresh, batch_id)
+
+    def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Per key, the stored row with the greatest (order..., batch)."""
+        cols = [f.split()[0] for f in self.schema.split(",")]
+        rest = [c for c in cols if c not in keys]
+        best = F.max(F.struct(*(F.col(c) for c in order), F.col("batch").alias("_batch"),
+                              *(F.col(c).alias(f"_v_{c}") for c in rest)))
+        return (
+            self._read_all(spark).groupBy(*keys).agg(best.alias("_b"))
+            .select(*keys, *(F.col(f"_b._v_{c}").alias(c) for c in rest))
+            .select(*cols)
+        )
+
+    def rows_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows stored by batches before ``batch_id`` (state carried into that batch)."""
+        cols = [f.split()[0] for f in self.schema.split(",")]
+        return self._read_all(spark).where(F.col("batch") < batch_id).select(*cols)
+
+    def all_rows(self, spark: SparkSession) -> DataFrame:
+        cols = [f.split()[0] for f in self.schema.split(",")]
+        return self._read_all(spark).select(*cols)
+
+    def compact(self, spark: SparkSession, current: DataFrame, batch_id: int) -> None:
+        """Write ``current`` (a resolved view) as a single new batch folder."""
+        self.write(current, batch_id)

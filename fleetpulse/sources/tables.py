@@ -35,13 +35,17 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, MESSAGES))
 
 
-def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The bus archive (a Parquet file or a folder of them) as a streaming DataFrame.
+def stream_messages(spark: SparkSession, folder: str, file_glob: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bus-archive files in ``folder`` as a streaming DataFrame.
 
-    New files dropped into ``path`` are picked up by later micro-batches; the
+    New files dropped into the folder are picked up by later micro-batches; the
     streaming checkpoint remembers which files were already processed.
+    ``file_glob`` restricts the files read (e.g. one table's file name).
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
