@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.timecols import EPOCH_NTZ
+from fleetpulse.functions.timecols import epoch_ntz
 
 FRAME_SCHEMA = (
     "vin VARIANT, cellVoltages VARIANT, probeTemperatures VARIANT, time VARIANT, "
@@ -49,7 +49,7 @@ def battery_frames(messages: DataFrame) -> DataFrame:
         "partition_id",
         "msg_offset",
         F.try_variant_get(F.col("f.vin"), "$", "string").alias("vin"),
-        F.timestamp_add("MILLISECOND", frame_ms, EPOCH_NTZ).alias("frame_time"),
+        F.timestamp_add("MILLISECOND", frame_ms, epoch_ntz()).alias("frame_time"),
         F.size(F.try_variant_get(F.col("f.cellVoltages"), "$", "array<variant>")).cast("int").alias("cell_count"),
         F.array_max(cells).alias("max_cell_mv"),
         F.array_min(cells).alias("min_cell_mv"),

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.timecols import EPOCH_NTZ
+from fleetpulse.functions.timecols import epoch_ntz
 
 CALENDAR_PARTS = ("year", "month", "day", "hours", "minutes", "seconds")
 
@@ -79,7 +79,7 @@ def event_time_from_parts(year: Column, month: Column, day: Column,
         as_int(hours), as_int(minutes), as_int(seconds),
     )
     ts = F.try_add(jan_first, offset)
-    epoch = F.timestamp_diff("SECOND", EPOCH_NTZ, ts)
+    epoch = F.timestamp_diff("SECOND", epoch_ntz(), ts)
     return F.when(any_negative, F.lit(0).cast("bigint")).otherwise(F.coalesce(epoch, F.lit(0).cast("bigint")))
 
 

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """The Unix epoch as a ``TIMESTAMP_NTZ`` literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # Event times outside [2000-01-01, 2100-01-01) are treated as broken clocks by
 # the day- and hour-based reports.
@@ -24,13 +29,13 @@ def _c(col: Column | str) -> Column:
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Floor of the epoch seconds of a ``TIMESTAMP_NTZ`` column, as bigint."""
-    micros = F.timestamp_diff("MICROSECOND", EPOCH_NTZ, _c(ts))
+    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), _c(ts))
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` for a bigint of epoch seconds."""
-    return F.timestamp_add("SECOND", _c(seconds), EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _c(seconds), epoch_ntz())
 
 
 def epoch_date(seconds: Column | str) -> Column:
@@ -46,10 +51,10 @@ def floor_to(ts: Column | str, seconds: int) -> Column:
 
 def ceil_to_minute(ts: Column | str) -> Column:
     """The first whole minute at or after ``ts``."""
-    e = F.timestamp_diff("MICROSECOND", EPOCH_NTZ, _c(ts))
+    e = F.timestamp_diff("MICROSECOND", epoch_ntz(), _c(ts))
     minute = F.lit(60_000_000)
     up = F.when(F.pmod(e, minute) == 0, e).otherwise(e - F.pmod(e, minute) + minute)
-    return F.timestamp_add("MICROSECOND", up, EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", up, epoch_ntz())
 
 
 def whole_minutes(start: Column | str, end: Column | str) -> Column:
