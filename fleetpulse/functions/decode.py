@@ -27,17 +27,24 @@ from fleetpulse.functions.timecols import epoch_ntz
 CALENDAR_PARTS = ("year", "month", "day", "hours", "minutes", "seconds")
 
 # Only the fields the decoder needs; unknown fields are skipped by the parser.
-# The manufacturer and VIN are read as variants because their JSON type decides
-# acceptance (a string or number; a boolean or object is not a manufacturer).
-# Calendar parts are read as text: Spark renders a JSON number as its literal
-# text, so "25", 25 and "+25" all pass the signed-integer pattern while 25.0,
-# true, {} and "x" do not, and JSON null reads as null like an absent part.
+# Every field is read as text: Spark renders a JSON number as its literal text,
+# so "25", 25 and "+25" pass the signed-integer pattern of a calendar part while
+# 25.0, true, {} and "x" do not, and JSON null reads as null like an absent part.
 PAYLOAD_SCHEMA = (
-    "vehicleFactory VARIANT, vin VARIANT, "
+    "vehicleFactory STRING, vin STRING, "
     + ", ".join(f"{p} STRING" for p in CALENDAR_PARTS)
     + ", _corrupt_record STRING"
 )
 
+# The manufacturer must be a JSON string or number and the VIN a string. Text
+# alone cannot tell the string "true" from the boolean true, or "12" from 12,
+# so payloads whose text is ambiguous are parsed a second time with these two
+# fields as variants, which keep the JSON type. Ordinary payloads never take
+# that path.
+TYPED_SCHEMA = "vehicleFactory VARIANT, vin VARIANT"
+_AMBIGUOUS_FACTORY = r"^(true|false|\[.*|\{.*)$"
+_AMBIGUOUS_VIN = r"^(true|false|-?[0-9].*|\[.*|\{.*)$"
+
 REJECT_REASONS = ("null_value", "empty", "bad_json", "no_factory", "bad_part")
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -68,7 +75,8 @@ def event_time_from_parts(year: Column, month: Column, day: Column,
     any_negative = F.lit(False)
     for p in parts:
         any_negative = any_negative | (p < 0)
-    calendar_year = F.concat(F.lit("20"), F.format_string("%02d", year)).try_cast("int")
+    calendar_year = F.when(year < 100, year + 2000).otherwise(
+        F.concat(F.lit("20"), year.cast("string")).try_cast("int"))
     jan_first = F.try_make_timestamp_ntz(calendar_year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
     def as_int(c: Column) -> Column:
@@ -90,48 +98,47 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     string, else null), ``ctime_epoch`` (bigint) and ``reject_reason`` (null for
     accepted messages, else one of :data:`REJECT_REASONS`, the first that applies).
 
-    The work is staged so that each payload is parsed once and each field's
-    JSON type and text are computed once per row.
+    Each payload is parsed once as text; only payloads whose manufacturer or VIN
+    text is ambiguous about its JSON type are parsed again (see TYPED_SCHEMA).
     """
-    fields = ("vehicleFactory", "vin")
     p = F.col("_p")
+    raw = F.col(value)
     staged = df.withColumn("_p", parse_payload(value)).select(
         "*",
-        *(F.schema_of_variant(p[f]).alias(f"_t_{f}") for f in fields),
-        *(F.try_variant_get(p[f], "$", "string").alias(f"_s_{f}") for f in fields),
+        p["vehicleFactory"].alias("_f"),
+        p["vin"].alias("_v"),
         *(p[f].alias(f"_s_{f}") for f in CALENDAR_PARTS),
-        p["_corrupt_record"].isNotNull().alias("_corrupt"),
-        p.isNull().alias("_nothing"),
+        (p.isNull() | p["_corrupt_record"].isNotNull() | ~raw.rlike(r"^\s*\{")).alias("_bad_json"),
     )
-
-    def t(f: str) -> Column:
-        return F.col(f"_t_{f}")
-
-    def txt(f: str) -> Column:
-        return F.col(f"_s_{f}")
-
-    factory_ok = F.coalesce(
-        (t("vehicleFactory") == F.lit("STRING")) | t("vehicleFactory").rlike(_NUMBER_TYPE), F.lit(False))
+    typed = F.from_json(raw, TYPED_SCHEMA)
+    f, v = F.col("_f"), F.col("_v")
+    factory_ok = f.isNotNull() & F.when(
+        f.rlike(_AMBIGUOUS_FACTORY),
+        F.coalesce(F.schema_of_variant(typed["vehicleFactory"]).isin("STRING") |
+                   F.schema_of_variant(typed["vehicleFactory"]).rlike(_NUMBER_TYPE), F.lit(False)),
+    ).otherwise(F.lit(True))
+    vin_is_text = v.isNotNull() & F.when(
+        v.rlike(_AMBIGUOUS_VIN), F.coalesce(F.schema_of_variant(typed["vin"]) == F.lit("STRING"), F.lit(False))
+    ).otherwise(F.lit(True))
     parts_ok = F.lit(True)
     for part in CALENDAR_PARTS:
-        parts_ok = parts_ok & _part_ok(txt(part))
-    raw = F.col(value)
+        parts_ok = parts_ok & _part_ok(F.col(f"_s_{part}"))
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))
         .when(raw.rlike(r"^\s*$"), F.lit("empty"))
-        .when(F.col("_nothing") | F.col("_corrupt") | ~raw.rlike(r"^\s*\{"), F.lit("bad_json"))
+        .when(F.col("_bad_json"), F.lit("bad_json"))
         .when(~factory_ok, F.lit("no_factory"))
         .when(~parts_ok, F.lit("bad_part"))
     )
     accepted = F.col("_reason").isNull()
     part_values = [
-        F.when(txt(part).isNull(), F.lit(0).cast("bigint")).otherwise(txt(part).try_cast("bigint"))
+        F.coalesce(F.col(f"_s_{part}").try_cast("bigint"), F.when(F.col(f"_s_{part}").isNull(), F.lit(0).cast("bigint")))
         for part in CALENDAR_PARTS
     ]
     decoded = staged.withColumn("_reason", reason).withColumn("_d", F.struct(
         F.col("_reason").alias("reject_reason"),
-        F.when(accepted, txt("vehicleFactory")).alias("vehicleFactory"),
-        F.when(accepted & (t("vin") == F.lit("STRING")), txt("vin")).alias("vin"),
+        F.when(accepted, f).alias("vehicleFactory"),
+        F.when(accepted & vin_is_text, v).alias("vin"),
         F.when(accepted, event_time_from_parts(*part_values)).alias("ctime_epoch"),
     ))
     # The decoded struct goes through a one-element generator. Catalyst cannot
