@@ -169,19 +169,25 @@ def factory_gap_windows(spark: SparkSession, data_dir: str, window_seconds: int
 
 
 def hourly_activity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-filled hourly active vehicles per manufacturer up to the archive's last arrival hour."""
+    """Zero-filled hourly active vehicles per manufacturer up to the archive's last arrival hour.
+
+    Each active hour expands into itself plus the empty hours before the
+    manufacturer's next active hour (or the last hour), so the grid needs no
+    join and the messages are decoded once.
+    """
     hourly = distinct_vehicles_hourly(spark, data_dir).select(
         "vehicleFactory", F.col("window_start").alias("hour_start"), "vehicles")
-    last = read_messages(spark, data_dir).agg(F.max("arrival_ts").alias("_m"))
-    last_hour = last.select(floor_to("_m", 3600).alias("_last"))
-    firsts = hourly.groupBy("vehicleFactory").agg(F.min("hour_start").alias("_first")).crossJoin(F.broadcast(last_hour))
-    grid = firsts.select(
-        "vehicleFactory",
-        F.explode(F.sequence(F.col("_first"), F.col("_last"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return (
-        grid.join(hourly, ["vehicleFactory", "hour_start"], "left")
-        .withColumn("vehicles", F.coalesce(F.col("vehicles"), F.lit(0)).cast("bigint"))
-    )
+    last_hour = read_messages(spark, data_dir).agg(F.max("arrival_ts").alias("_m")).select(
+        floor_to("_m", 3600).alias("_last"))
+    nxt = F.lead("hour_start").over(Window.partitionBy("vehicleFactory").orderBy("hour_start"))
+    seg = hourly.crossJoin(F.broadcast(last_hour)).withColumn(
+        "_to", F.coalesce(F.timestamp_add("HOUR", F.lit(-1), nxt), F.col("_last")))
+    grid = seg.select(
+        "vehicleFactory", "vehicles",
+        F.posexplode(F.sequence(F.col("hour_start"), F.col("_to"), F.expr("INTERVAL 1 HOUR"))).alias("_i", "_h"))
+    return grid.select(
+        "vehicleFactory", F.col("_h").alias("hour_start"),
+        F.when(F.col("_i") == 0, F.col("vehicles")).otherwise(F.lit(0)).cast("bigint").alias("vehicles"))
 
 
 def count_drop_alerts(spark: SparkSession, data_dir: str, min_baseline: float = 5.0, ratio: float = 0.5,
@@ -253,13 +259,14 @@ def count_anomaly_model(spark: SparkSession, data_dir: str, z_threshold: float =
     )
 
     def profile(keys, tag):
-        return g.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias(f"n_{tag}"), F.sum("x").alias(f"s_{tag}"), F.sum(F.col("x") * F.col("x")).alias(f"q_{tag}"))
-
-    scored = (
-        g.join(profile(["vehicleFactory", "weekday", "hour_of_day"], "wh"), ["vehicleFactory", "weekday", "hour_of_day"])
-        .join(profile(["vehicleFactory", "hour_of_day"], "h"), ["vehicleFactory", "hour_of_day"])
-    )
+        w = Window.partitionBy(*keys)
+        return [F.count(F.lit(1)).over(w).alias(f"n_{tag}"), F.sum("x").over(w).alias(f"s_{tag}"),
+                F.sum(F.col("x") * F.col("x")).over(w).alias(f"q_{tag}")]
+
+    # Profiles are window aggregates over the one grid (rows per window
+    # partition = weeks or days in the span), so the grid is computed once.
+    scored = g.select("*", *profile(["vehicleFactory", "weekday", "hour_of_day"], "wh"),
+                      *profile(["vehicleFactory", "hour_of_day"], "h"))
 
     def loo(tag):
         n = F.col(f"n_{tag}") - 1
