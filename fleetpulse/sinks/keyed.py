@@ -53,14 +53,17 @@ class KeyedLog:
             fresh = fresh.join(stored, list(keys), "left_anti")
         self.write(fresh, batch_id)
 
-    def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Per key, the stored row with the greatest (order..., batch)."""
+    def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str], where=None) -> DataFrame:
+        """Per key, the stored row with the greatest (order..., batch); ``where`` filters before resolving."""
         cols = [f.split()[0] for f in self.schema.split(",")]
         rest = [c for c in cols if c not in keys]
         best = F.max(F.struct(*(F.col(c) for c in order), F.col("batch").alias("_batch"),
                               *(F.col(c).alias(f"_v_{c}") for c in rest)))
+        stored = self._read_all(spark)
+        if where is not None:
+            stored = stored.where(where)
         return (
-            self._read_all(spark).groupBy(*keys).agg(best.alias("_b"))
+            stored.groupBy(*keys).agg(best.alias("_b"))
             .select(*keys, *(F.col(f"_b._v_{c}").alias(c) for c in rest))
             .select(*cols)
         )

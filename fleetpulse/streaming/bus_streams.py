@@ -91,6 +91,7 @@ def read_decoded_table(spark: SparkSession, out_path: str) -> DataFrame:
 # --- exact event-hour counts, merged as late data arrives --------------------
 
 HOUR_COUNTS_SCHEMA = "vehicleFactory STRING, hour_start TIMESTAMP_NTZ, vehicles BIGINT, messages BIGINT"
+HOUR_VINS_SCHEMA = "vehicleFactory STRING, hour_start TIMESTAMP_NTZ, vin STRING, messages BIGINT"
 
 
 def start_event_hour_counts(messages: DataFrame, table_path: str, checkpoint: str,
@@ -98,26 +99,42 @@ def start_event_hour_counts(messages: DataFrame, table_path: str, checkpoint: st
                             interval: str | None = None) -> StreamingQuery:
     """Distinct vehicles and messages per manufacturer and event hour, updated batch by batch.
 
-    The streaming aggregate keeps each hour's VIN set in the state store with
-    no watermark, so a row re-sent days late still updates its hour; each
-    batch's changed hours are merged into the stored table.
+    The streaming aggregate is keyed by (manufacturer, event hour, VIN), so its
+    state is spread across partitions by VIN rather than holding one VIN set
+    per hour; with no watermark a row re-sent days late still updates its
+    hour. Each batch stores the (manufacturer, hour, VIN) counts it changed,
+    then recomputes only the hours it touched from the stored counts of those
+    hours and merges them into the hour table.
     """
     d = ops.with_plausible_time(ops.accepted(select_topics(messages, topics)))
     hour = from_epoch_seconds(F.col("ctime_epoch") - F.pmod(F.col("ctime_epoch"), F.lit(3600)))
-    counts = (
-        d.withColumn("hour_start", hour).groupBy("vehicleFactory", "hour_start")
-        .agg(F.size(F.collect_set(F.struct("vin"))).cast("bigint").alias("vehicles"),
-             F.count(F.lit(1)).alias("messages"))
-    )
-    table = KeyedLog(table_path, HOUR_COUNTS_SCHEMA)
-    w = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write(df, bid)) \
-        .option("checkpointLocation", checkpoint)
+    per_vin = d.withColumn("hour_start", hour).groupBy("vehicleFactory", "hour_start", "vin") \
+        .agg(F.count(F.lit(1)).alias("messages"))
+    vins = KeyedLog(f"{table_path}/vins", HOUR_VINS_SCHEMA)
+    hours = KeyedLog(f"{table_path}/hours", HOUR_COUNTS_SCHEMA)
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        changed = changed.persist()
+        try:
+            vins.write(changed, batch_id)
+            touched = [r[0] for r in changed.select("hour_start").distinct().collect()]
+            current = (
+                vins.latest(spark, ["vehicleFactory", "hour_start", "vin"], [], where=F.col("hour_start").isin(touched))
+                .groupBy("vehicleFactory", "hour_start")
+                .agg(F.count(F.lit(1)).alias("vehicles"), F.sum("messages").cast("bigint").alias("messages"))
+            )
+            hours.write(current, batch_id)
+        finally:
+            changed.unpersist()
+
+    w = per_vin.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
 def read_event_hour_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Current hour counts: each hour's row from the latest batch that changed it."""
-    return KeyedLog(table_path, HOUR_COUNTS_SCHEMA).latest(spark, ["vehicleFactory", "hour_start"], [])
+    return KeyedLog(f"{table_path}/hours", HOUR_COUNTS_SCHEMA).latest(spark, ["vehicleFactory", "hour_start"], [])
 
 
 # --- per-vehicle last seen -----------------------------------------------------
