@@ -235,6 +235,9 @@ def start_event_time_windows(messages: DataFrame, work_path: str, checkpoint: st
         if max_log.exists(spark):
             carried = max_log.rows_before(spark, batch_id).agg(F.max("max_ctime")).first()[0]
         carried_col = F.lit(carried).cast("bigint") if carried is not None else F.lit(None).cast("bigint")
+        # The batch feeds both the per-bucket maxima and the row scan; keep the
+        # decoded rows so the payloads are parsed once per batch.
+        batch = batch.persist()
         marked = mark_late(batch, carried_col, delay_s).persist()
         try:
             start = from_epoch_seconds(F.col("ctime_epoch") - F.pmod(F.col("ctime_epoch"), F.lit(window_s)))
@@ -247,6 +250,7 @@ def start_event_time_windows(messages: DataFrame, work_path: str, checkpoint: st
             max_log.write(spark.createDataFrame([(new_max,)], MAX_TIME_SCHEMA), batch_id)
         finally:
             marked.unpersist()
+            batch.unpersist()
 
     w = d.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
