@@ -49,8 +49,13 @@ class KeyedLog:
         """Store rows whose key is not held by any other batch; repeats within the batch collapse."""
         fresh = rows.dropDuplicates(list(keys))
         if self.exists(spark):
+            # Find which of this batch's keys are already stored (a semi-join
+            # the batch's keys can be broadcast into once AQE has measured
+            # them), then drop only those: the stored key column is scanned but
+            # never shuffled.
             stored = self._read_all(spark).where(F.col("batch") != batch_id).select(*keys)
-            fresh = fresh.join(stored, list(keys), "left_anti")
+            hits = stored.join(fresh.select(*keys), list(keys), "left_semi").distinct()
+            fresh = fresh.join(hits, list(keys), "left_anti")
         self.write(fresh, batch_id)
 
     def latest(self, spark: SparkSession, keys: Sequence[str], order: Sequence[str], where=None) -> DataFrame:
