@@ -14,6 +14,7 @@ def _rows(spark, rows):
 
 def test_monitoring_table_round_trip_and_replay(spark):
     table = MonitoringTable(tempfile.mkdtemp(prefix="monitoring-"))
+    # Made-up payloads; the first carries a quote that naive SQL text would break on.
     a = _rows(spark, [("2023-06-19", "2023-06-19 12:00:00", "tableMonitor", '{"note":"O\'Neil"}')])
     b = _rows(spark, [("2023-06-19", "2023-06-19 12:01:00", "tableMonitor", '{"note":"later"}')])
     table.write_batch(a, "freshness", 0)
