@@ -51,15 +51,34 @@ def sliding_counts(decoded: DataFrame, size_seconds: int, slide_seconds: int,
     )
 
 
+def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, spread: Column) -> DataFrame:
+    """The first ``k`` rows per group under ``order`` (a total order), with their rank.
+
+    Exact and two-phase: rows are first ranked within (group, ``spread``)
+    sub-groups and only each sub-group's first ``k`` survive, so the final
+    ranking per group sorts at most k x sub-groups rows even when one group
+    holds most of the data.
+    """
+    local = F.row_number().over(Window.partitionBy(*group, spread).orderBy(*order))
+    survivors = df.withColumn("_local", local).where(F.col("_local") <= k).drop("_local")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return survivors.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def drop_first_windows(counts: DataFrame, n: int, group: str = "vehicleFactory",
                        order: str = "window_end") -> DataFrame:
     """Drop each group's first ``n`` windows (the partly filled warm-up windows).
 
-    The counter never resets, even after a gap. The per-group sort runs over
-    window rows, whose number is bounded by the time span, not by data volume.
+    The counter never resets, even after a gap. The first ``n`` window ends
+    per group are found with a two-phase top-k (spread by day), then every
+    later window is kept.
     """
-    rn = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    return counts.withColumn("_rn", rn).where(F.col("_rn") > n).drop("_rn")
+    firsts = top_k(counts.select(group, order), [group], [F.col(order)], n, F.to_date(F.col(order)))
+    cutoff = firsts.groupBy(group).agg(F.max(order).alias("_cutoff"), F.count(F.lit(1)).alias("_seen"))
+    # Every group has at least one window, so the cutoff exists; a group with
+    # fewer than n windows keeps none of them.
+    kept = counts.join(cutoff, group)
+    return kept.where((F.col("_seen") >= n) & (F.col(order) > F.col("_cutoff"))).drop("_cutoff", "_seen")
 
 
 def hourly_grid(hourly: DataFrame, last_hour: Column, group: str = "vehicleFactory") -> DataFrame:

@@ -117,16 +117,20 @@ def vehicle_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 600)
 
 
 def top_vins_per_factory_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` chattiest VINs per manufacturer and arrival day, with their traffic share."""
+    """The ``k`` chattiest VINs per manufacturer and arrival day, with their traffic share.
+
+    Ranking is a two-phase top-k spread by a hash of the VIN, so a
+    manufacturer-day with millions of vehicles never sorts them all in one task;
+    the day's total (null VINs included) is a plain aggregate.
+    """
     p = ops.once_per_position(monitored(spark, data_dir).select("topic", "partition_id", "msg_offset", "vehicleFactory", "vin", "arrival_ts"))
     per_vin = p.withColumn("day", F.to_date("arrival_ts")).groupBy("vehicleFactory", "day", "vin").agg(F.count(F.lit(1)).alias("messages"))
-    total = F.sum("messages").over(Window.partitionBy("vehicleFactory", "day"))
-    ranked = per_vin.withColumn("_total", total).where(F.col("vin").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("vehicleFactory", "day").orderBy(F.col("messages").desc(), F.col("vin")))
+    totals = per_vin.groupBy("vehicleFactory", "day").agg(F.sum("messages").alias("_total"))
+    ranked = act.top_k(per_vin.where(F.col("vin").isNotNull()), ["vehicleFactory", "day"],
+                       [F.col("messages").desc(), F.col("vin")], k, F.pmod(F.xxhash64("vin"), F.lit(64)))
     return (
-        ranked.withColumn("rank", rank).where(F.col("rank") <= k)
-        .select("vehicleFactory", "day", "rank", "vin", "messages",
-                (F.col("messages") / F.col("_total")).alias("share"))
+        ranked.join(totals, ["vehicleFactory", "day"])
+        .select("vehicleFactory", "day", "rank", "vin", "messages", (F.col("messages") / F.col("_total")).alias("share"))
     )
 
 
