@@ -184,27 +184,34 @@ def eligible_for_event_windows(decoded: DataFrame, max_ahead_s: int = 300) -> Da
     return decoded.where((F.col("ctime_epoch") != 0) & (F.col("ctime_epoch") <= epoch_seconds("arrival_ts") + max_ahead_s))
 
 
-def mark_late(rows: DataFrame, carried_max: F.Column, delay_s: int = 600, bucket_s: int = 60) -> DataFrame:
+def mark_late(rows: DataFrame, carried_max: F.Column, delay_s: int = 600) -> DataFrame:
     """Flag rows whose event time is below the watermark in force when they arrived.
 
     The watermark for a row is the greatest event time among rows with a
     strictly earlier arrival (and ``carried_max`` from earlier batches), minus
     ``delay_s``. A row dropped as late is below that maximum, so it never
     raises it: the maximum over all eligible rows equals the maximum over kept
-    rows. The prefix maximum is computed in two levels, per arrival bucket and
-    then within each bucket, so no single task scans the whole stream.
+    rows. The prefix maximum is built in three levels so no task scans more
+    than one second of arrivals: maxima per arrival second, a running maximum
+    over minutes (one row per minute of the span), a running maximum over the
+    seconds of each minute, and finally a scan of the rows within one second.
     """
-    r = rows.withColumn("_arr", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("arrival_ts")))
-    r = r.withColumn("_bucket", F.floor(F.col("_arr") / F.lit(bucket_s * 1_000_000)))
-    per_bucket = r.groupBy("_bucket").agg(F.max("ctime_epoch").alias("_bmax"))
-    before = per_bucket.withColumn(
-        "_before", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_bucket", "_before")
-    within = Window.partitionBy("_bucket").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
-    r = r.join(before, "_bucket").withColumn("_within", F.max("ctime_epoch").over(within))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    r = rows.withColumn("_arr", F.timestamp_diff("MICROSECOND", epoch, F.col("arrival_ts")))
+    r = r.withColumn("_sec", F.floor(F.col("_arr") / F.lit(1_000_000))).withColumn("_min", F.floor(F.col("_sec") / F.lit(60)))
+    per_sec = r.groupBy("_min", "_sec").agg(F.max("ctime_epoch").alias("_smax"))
+    per_min = per_sec.groupBy("_min").agg(F.max("_smax").alias("_mmax"))
+    before_min = per_min.withColumn(
+        "_bmin", F.max("_mmax").over(Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_min", "_bmin")
+    before_sec = per_sec.withColumn(
+        "_bsec", F.max("_smax").over(Window.partitionBy("_min").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1))
+    ).join(before_min, "_min").select("_sec", F.greatest("_bmin", "_bsec").alias("_before"))
+    within = Window.partitionBy("_sec").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
+    r = r.join(before_sec, "_sec").withColumn("_within", F.max("ctime_epoch").over(within))
     seen = F.greatest(F.col("_before"), F.col("_within"), carried_max)
     return r.withColumn("late", F.coalesce(F.col("ctime_epoch") < seen - delay_s, F.lit(False))).drop(
-        "_arr", "_bucket", "_before", "_within")
+        "_arr", "_sec", "_min", "_before", "_within")
 
 
 def event_windows_from(kept_vins: DataFrame, max_ctime: F.Column, delay_s: int = 600, window_s: int = 60) -> DataFrame:
@@ -235,7 +242,7 @@ def start_event_time_windows(messages: DataFrame, work_path: str, checkpoint: st
         if max_log.exists(spark):
             carried = max_log.rows_before(spark, batch_id).agg(F.max("max_ctime")).first()[0]
         carried_col = F.lit(carried).cast("bigint") if carried is not None else F.lit(None).cast("bigint")
-        # The batch feeds both the per-bucket maxima and the row scan; keep the
+        # The batch feeds both the per-second maxima and the row scan; keep the
         # decoded rows so the payloads are parsed once per batch.
         batch = batch.persist()
         marked = mark_late(batch, carried_col, delay_s).persist()
