@@ -6,8 +6,11 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(name: str) -> str:
-    """A test-data folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """A test-data folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR; skips when it is absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no test data folder {path}")
+    return path
 
 
 @pytest.fixture(scope="session")
