@@ -87,3 +87,24 @@ def arrival_delay_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
 def future_event_times(spark: SparkSession, data_dir: str, ahead_seconds: int = 60) -> DataFrame:
     """Decoded messages stamped more than ``ahead_seconds`` after they arrived (clock running ahead)."""
     return ops.ahead_of_arrival(decode_telemetry(spark, data_dir), ahead_seconds)
+
+
+def battery_frame_daily(spark: SparkSession, data_dir: str, limit_mv: int = 300) -> DataFrame:
+    """Daily battery-pack health per vehicle from the frames on the bus.
+
+    Per VIN and UTC day of the frame time: frames, cell-voltage extremes and
+    the widest spread, frames whose spread exceeds ``limit_mv``, probe
+    temperature extremes, the lowest insulation resistance and the state-of-
+    charge range. It reads the raw frames, independently of the detail layer,
+    so a pack problem is visible even before the warehouse has loaded the day.
+    Frames count once per message position; frames without a time are left out.
+    """
+    f = decode_battery_frames(spark, data_dir).where(F.col("frame_time").isNotNull())
+    return f.groupBy("vin", F.to_date("frame_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.max("max_cell_mv").alias("max_cell_mv"), F.min("min_cell_mv").alias("min_cell_mv"),
+        F.max("spread_mv").alias("max_spread_mv"),
+        F.count(F.when(F.col("spread_mv") > limit_mv, 1)).alias("frames_over_limit"),
+        F.max("max_probe_c").alias("max_probe_c"), F.min("min_probe_c").alias("min_probe_c"),
+        F.min("insulation_ohm").alias("min_insulation_ohm"), F.min("soc").alias("min_soc"), F.max("soc").alias("max_soc"),
+    )
