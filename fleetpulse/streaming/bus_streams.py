@@ -280,13 +280,18 @@ def start_ingest_monitor(messages: DataFrame, table: MonitoringTable, checkpoint
                          delay: str = "0 seconds", once: bool = False, interval: str | None = None) -> StreamingQuery:
     """Distinct vehicles per manufacturer per tumbling arrival window, appended to the monitoring table.
 
-    Windows are emitted once the watermark passes their end (append mode);
-    each window's VIN set lives in the state store until then.
+    Windows are emitted once the watermark passes their end (append mode).
+    The state is kept in two chained aggregates: one row per (window,
+    manufacturer, VIN), spread across partitions by VIN, then a count of those
+    rows per (window, manufacturer); no single state row holds a fleet's VIN
+    set. A missing VIN is one group of the first aggregate, so it counts once.
     """
     d = with_arrival_watermark(ops.accepted(select_topics(messages, topics)), delay)
+    per_vin = d.groupBy(F.window("_arrival", window).alias("w"), "vehicleFactory", "vin").agg(
+        F.count(F.lit(1)).alias("messages"))
     counts = (
-        d.groupBy(F.window("_arrival", window).alias("w"), "vehicleFactory")
-        .agg(F.size(F.collect_set(F.struct("vin"))).cast("bigint").alias("vehicles"))
+        per_vin.groupBy(F.window(F.window_time("w"), window).alias("w"), "vehicleFactory")
+        .agg(F.count(F.lit(1)).alias("vehicles"))
         .select("vehicleFactory", F.col("w.end").cast("timestamp_ntz").alias("window_end"), "vehicles")
     )
     w = counts.writeStream.outputMode("append").foreachBatch(

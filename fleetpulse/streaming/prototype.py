@@ -40,9 +40,15 @@ def start_window_staging(messages: DataFrame, staging_path: str, checkpoint: str
     """Append each closed sliding window's distinct-vehicle count to the staging table."""
     d = ops.keep_recent(ops.accepted(match_topics(messages, pattern)), max_age_seconds)
     d = with_arrival_watermark(d, delay)
+    # State is spread by VIN: one row per (window, manufacturer, VIN), then a
+    # count per (window, manufacturer). A tumbling window of the slide length
+    # over window_time (end minus one microsecond) maps each sliding window to
+    # itself, because window ends are distinct multiples of the slide.
+    per_vin = d.groupBy(F.window("_arrival", size, slide).alias("w"), "vehicleFactory", "vin").agg(
+        F.count(F.lit(1)).alias("messages"))
     counts = (
-        d.groupBy(F.window("_arrival", size, slide).alias("w"), "vehicleFactory")
-        .agg(F.size(F.collect_set(F.struct("vin"))).cast("bigint").alias("count"))
+        per_vin.groupBy(F.window(F.window_time("w"), slide).alias("w"), "vehicleFactory")
+        .agg(F.count(F.lit(1)).alias("count"))
         .select("vehicleFactory", F.col("w.end").alias("window_end"), "count")
     )
     w = counts.writeStream.format("parquet").option("path", staging_path).option("checkpointLocation", checkpoint) \
