@@ -69,21 +69,25 @@ def layer_stall_periods(spark: SparkSession, data_dir: str, min_gap_seconds: int
 def layer_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct vehicles, repeated rows and time range per layer, manufacturer and day.
 
-    Repeated rows compare every column of the layer's own table, so each table
-    is first reduced to its distinct rows with a count (one shuffle keyed by
-    the whole row, which also spreads a hot vehicle's rows).
+    Repeated rows compare every column of the layer's own table. Each row is
+    reduced to a SHA-256 fingerprint of its JSON form (field names included,
+    so a null in one column never equals a value in another), and distinct
+    rows are counted on the fingerprint: 32 bytes per row cross the shuffle
+    instead of long free-text columns.
     """
     out = None
     for layer in LAYERS.values():
         raw = read_table(spark, data_dir, layer.table)
-        distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c"))
-        g = distinct_rows.select(
+        # Adding 0.0 turns -0.0 into 0.0, which SQL equality already treats as equal.
+        cols = [(F.col(c) + F.lit(0.0)).alias(c) if t in ("double", "float") else F.col(c) for c, t in raw.dtypes]
+        fp = F.sha2(F.to_json(F.struct(*cols)), 256)
+        g = raw.select(
             F.lit(layer.name).alias("sourceType"), F.col(layer.factory).alias("vehicleFactory"),
-            "day_of_year", "vin", F.col(layer.time).alias("_t"), "_c",
+            "day_of_year", "vin", F.col(layer.time).alias("_t"), fp.alias("_fp"),
         ).groupBy("sourceType", "vehicleFactory", "day_of_year").agg(
-            F.sum("_c").cast("bigint").alias("row_count"),
+            F.count(F.lit(1)).alias("row_count"),
             F.count_distinct("vin").alias("vehicles"),
-            (F.sum("_c") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+            (F.count(F.lit(1)) - F.count_distinct("_fp")).alias("repeated_rows"),
             F.min("_t").alias("first_time"), F.max("_t").alias("last_time"),
         )
         out = g if out is None else out.unionByName(g)
