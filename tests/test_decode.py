@@ -96,3 +96,20 @@ def test_topic_selection(spark):
     m = spark.createDataFrame(rows, "topic string, partition_id int, msg_offset bigint, msg_key string, value string, arrival_ts timestamp_ntz")
     assert sorted(r.topic for r in match_topics(m, "ods-.*").collect()) == ["ods-a", "ods-b"]
     assert [r.topic for r in select_topics(m, ["ods-b"]).collect()] == ["ods-b"]
+
+
+def test_batch_decode_writes_both_outputs(spark):
+    import tempfile
+
+    from fleetpulse.plans.messages import write_decoded
+    from fleetpulse.sources.tables import read_messages
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    acc, rej = write_decoded(spark, d, tempfile.mkdtemp(prefix="decoded-"))
+    m = read_messages(spark, d)
+    assert spark.read.parquet(acc).count() == ops.accepted(m).count()
+    rejects = spark.read.parquet(rej)
+    assert rejects.count() == ops.rejected(m).count()
+    assert rejects.count() + spark.read.parquet(acc).count() == m.count()
+    assert set(rejects.columns) == set(ops.REJECT_COLUMNS)
