@@ -123,6 +123,22 @@ def trend_fit(grid: DataFrame, group: str = "vehicleFactory") -> DataFrame:
     )
 
 
+def ewma(grid: DataFrame, alpha: float = 0.2, horizon: int = 300, group: str = "vehicleFactory",
+         order: str = "hour_start", value: str = "vehicles") -> DataFrame:
+    """Exponentially weighted moving average per group: e_0 = x_0, e_t = alpha x_t + (1 - alpha) e_(t-1).
+
+    Each row folds its last ``horizon`` values (a bounded window) with
+    ``aggregate`` in the JVM. Older values weigh (1 - alpha)^horizon or less,
+    below double precision for the defaults, so the result equals the full
+    recursion while no row looks further back than ``horizon``.
+    """
+    w = Window.partitionBy(group).orderBy(order).rowsBetween(-horizon, 0)
+    recent = F.collect_list(F.col(value).cast("double")).over(w)
+    fold = F.aggregate(F.slice("_recent", 2, horizon + 1), F.col("_recent")[0],
+                       lambda acc, x: F.lit(1.0 - alpha) * acc + F.lit(alpha) * x)
+    return grid.withColumn("_recent", recent).select(group, order, value, fold.alias("ewma"))
+
+
 def sessions(positions: DataFrame, gap_seconds: int, key: str = "vin", time_col: str = "arrival_ts") -> DataFrame:
     """Split each key's arrivals into sessions separated by more than ``gap_seconds``.
 

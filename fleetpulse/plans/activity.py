@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -207,23 +206,17 @@ def count_drop_alerts(spark: SparkSession, data_dir: str, min_baseline: float =
     )
 
 
-def _ewma_group(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("hour_start")
-        pdf["ewma"] = pdf["vehicles"].astype("float64").ewm(alpha=alpha, adjust=False).mean()
-        return pdf[["vehicleFactory", "hour_start", "vehicles", "ewma"]]
-    return run
-
-
-def count_ewma_baseline(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
+def count_ewma_baseline(spark: SparkSession, data_dir: str, alpha: float = 0.2, horizon: int = 300) -> DataFrame:
     """Exponentially weighted running baseline of hourly active vehicles per manufacturer.
 
-    The recursion runs per manufacturer over its hourly grid (one row per hour
-    of the span, independent of message volume) with pandas' ``ewm``.
+    ewma_0 = x_0 and ewma_t = alpha x_t + (1 - alpha) ewma_(t-1) over the
+    zero-filled hourly grid. The recursion is folded in the JVM over each
+    hour's last ``horizon`` grid hours (a bounded window plus ``aggregate``):
+    hours further back carry a weight of (1 - alpha)^horizon, about 1e-29 for
+    the defaults, far below double precision, so the result equals the full
+    recursion.
     """
-    g = hourly_activity_grid(spark, data_dir)
-    return g.groupBy("vehicleFactory").applyInPandas(
-        _ewma_group(alpha), "vehicleFactory string, hour_start timestamp_ntz, vehicles bigint, ewma double")
+    return act.ewma(hourly_activity_grid(spark, data_dir), alpha, horizon)
 
 
 def count_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,19 @@ def test_payload_is_valid_json(spark):
     df = _arrivals(spark, [('F"1', "V1", "2023-06-19 10:00:05")])
     row = envelope.ingest_rows(act.tumbling_counts(df, 60)).first()
     assert json.loads(row.monitoring_values)["vehiclefactory"] == 'F"1'
+
+
+def test_ewma_matches_recursion_beyond_horizon(spark):
+    import random
+
+    rng = random.Random(7)
+    start = dt.datetime(2023, 1, 1)
+    xs = [rng.randint(0, 50) for _ in range(1200)]
+    rows = [("F", start + dt.timedelta(hours=t), x) for t, x in enumerate(xs)]
+    grid = spark.createDataFrame(rows, "vehicleFactory string, hour_start timestamp_ntz, vehicles bigint")
+    got = [r.ewma for r in act.ewma(grid).orderBy("hour_start").collect()]
+    e, expected = None, []
+    for x in xs:
+        e = float(x) if e is None else 0.2 * x + 0.8 * e
+        expected.append(e)
+    assert max(abs(a - b) for a, b in zip(got, expected)) < 1e-9
