@@ -25,7 +25,8 @@ def test_day_filter_reaches_layer_scans(spark):
 def test_no_python_in_decoding_or_counting(spark):
     d = data_dir("sf0.001")
     for df in (messages.decode_telemetry(spark, d), activity.distinct_vehicles_hourly(spark, d),
-               layers.freshness_poll_history(spark, d), activity.vehicle_sessions(spark, d)):
+               layers.freshness_poll_history(spark, d), activity.vehicle_sessions(spark, d),
+               activity.count_ewma_baseline(spark, d)):
         plan = _plan(df)
         assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
 
