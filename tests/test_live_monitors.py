@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import tempfile
+import time
 
 from fleetpulse.sinks.monitoring_table import MonitoringTable
 from fleetpulse.sources.layers import read_layer
@@ -33,3 +34,28 @@ def test_unreadable_optional_layer_is_skipped(spark):
     row = snapshot_row(spark, required, optional, dt.datetime(2025, 6, 5, 12, 0)).first()
     report = json.loads(row.monitoring_values)
     assert all(set(v) == {"dwd"} for k, v in report.items() if k != "processTime")
+
+
+def test_both_monitors_share_one_table(spark):
+    from fleetpulse.sources.tables import MESSAGES, stream_messages
+    from fleetpulse.streaming.monitors import start_all_monitors
+
+    d = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="monitors-")
+    table = MonitoringTable(f"{work}/table")
+    queries = start_all_monitors(
+        spark, stream_messages(spark, d, file_glob=f"{MESSAGES}.parquet"), table, f"{work}/ckpt",
+        required={"dwd": lambda s: read_layer(s, d, "dwd")}, interval="1 second")
+    ingest, fresh = queries
+    kinds = set()
+    try:
+        ingest.processAllAvailable()
+        # The poll trigger never runs dry; wait for its first committed batch instead.
+        deadline = time.time() + 120
+        while time.time() < deadline and not any(p["batchId"] >= 0 for p in fresh.recentProgress):
+            time.sleep(1)
+    finally:
+        for q in queries:
+            q.stop()
+    kinds = {r.monitoring_type for r in table.read(spark).select("monitoring_type").distinct().collect()}
+    assert kinds == {"dataInputMonitor", "tableMonitor"}
