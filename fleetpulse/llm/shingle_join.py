@@ -8,9 +8,10 @@ Sets are banded by size, so that sets of one band share one layout; a set close
 to the next band signs for that band as well.
 
 Candidates are then verified on the texts. Members of a signature are first
-compared with its smallest member only, and later only across components that
-are still apart, so a group of thousands of copies costs thousands of
-comparisons, not millions.
+compared with its smallest member only. Later, members of components that are
+still apart are compared if small parity sketches of their sets leave room for a
+link: each bit in which two sketches differ proves a differing element. So a group
+of thousands of copies costs thousands of comparisons, not millions.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from fleetpulse.llm.storage import stored
 from fleetpulse.llm.text_arrays import mix, shingle_sets, slices
 
 _U = np.uint64
-_SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"
+_SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, sketch array<long>"
+SKETCH_WORDS = 16      # 64 bits each
 
 
 class Band(NamedTuple):
@@ -94,6 +96,15 @@ def _band_signatures(keys: np.ndarray, rows: np.ndarray, number: int, band: Band
     return np.repeat(rows, keep.sum(axis=(1, 2))), signed[keep]
 
 
+def _parity_sketches(rows: np.ndarray, elements: np.ndarray, n: int) -> pa.Array:
+    """Per set, the parity of the number of elements that fall on each of 64 * SKETCH_WORDS bits."""
+    bits = 64 * SKETCH_WORDS
+    odd = np.bincount(rows * bits + (elements % _U(bits)).astype(np.int64), minlength=n * bits) & 1
+    words = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, n * SKETCH_WORDS + 1, SKETCH_WORDS, dtype=np.int32)),
+                                    pa.array(words))
+
+
 def _signed_sets(width: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -119,7 +130,8 @@ def _signed_sets(width: int, percent: int):
                     pa.array(_sum_by(at, mix(element), n).view(np.int64)),
                     pa.array(_sum_by(at, mix(element ^ _U(0x5BF03635)), n).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(signatures[order].view(np.int64))),
-                ], names=["doc_id", "n_shingles", "set_a", "set_b", "signatures"])
+                    _parity_sketches(at, mix(element), n),
+                ], names=["doc_id", "n_shingles", "set_a", "set_b", "signatures", "sketch"])
     return sign
 
 
@@ -185,16 +197,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     placed = stored(placed, "placed")
     split = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("signature"))
-    open_members = stored(placed.join(stored(split, "split-signatures"), "signature", "left_semi"), "open-members")
-    left = open_members.select("signature", "a", "size_a", "apart", "component")
+    sketches = sets.select(F.col("doc_id").alias("a"), "sketch")
+    open_members = stored(placed.join(stored(split, "split-signatures"), "signature", "left_semi").join(sketches, "a"),
+                          "open-members")
+    left = open_members.select("signature", "a", "size_a", "apart", "component", "sketch")
     right = open_members.select("signature", F.col("a").alias("b"), F.col("size_a").alias("size_b"),
-                                F.col("apart").alias("apart_b"), F.col("component").alias("component_b"))
+                                F.col("apart").alias("apart_b"),
+                                F.col("component").alias("component_b"),
+                                F.col("sketch").alias("sketch_b"))
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
     reach = (100 - percent) / 100 + 1e-9
     rest = (left.join(right, "signature")
             .where((F.col("component") < F.col("component_b"))
                    & (F.abs(F.col("apart") - F.col("apart_b")) <= reach)
                    & (F.col("size_a") * 100 >= F.col("size_b") * percent)
-                   & (F.col("size_b") * 100 >= F.col("size_a") * percent))
+                   & (F.col("size_b") * 100 >= F.col("size_a") * percent)
+                   & (differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)))
             .select("a", "b").distinct())
     more = (_compared(stored(rest, "rest"), near, width)
             .where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b"))
