@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import shards, shingle_join, source_mix, web_archive
+from fleetpulse.llm import (
+    benchmark_overlap, language, quality, shards, shingle_join, source_mix, vector_links, web_archive)
 from fleetpulse.sources.tables import read_table
 from fleetpulse.workspace import new_work_dir
 
@@ -32,3 +33,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "warc")
     web_archive.write_archives(read_table(spark, data_dir, "pages"), path)
     return web_archive.read_headers(spark, path)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality.judged_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those whose language is known."""
+    return language.document_languages(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that contain a benchmark item, exactly or slightly edited."""
+    return benchmark_overlap.contaminated_passages(read_table(spark, data_dir, "documents"),
+                                                   read_table(spark, data_dir, "benchmark"))
+
+
+def near_equal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of equal label grouped by a cosine of 0.93 or more."""
+    return vector_links.near_vectors(read_table(spark, data_dir, "embeddings"))
