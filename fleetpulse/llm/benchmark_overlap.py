@@ -162,7 +162,7 @@ def find_items(texts: pa.Array, index: Index) -> list[tuple[int, int, int, int,
     return [(r, i, *span) for (r, i, _), span in found.items()]
 
 
-def contaminated_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
+def contaminated_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.06) -> DataFrame:
     """Every occurrence of a benchmark item in a document with at most ``edit_share`` edits per character.
 
     ``docs`` needs ``doc_id, text``, ``benchmark`` needs ``item_id, text``. Case,

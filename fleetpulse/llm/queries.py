@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
-    benchmark_overlap, language, quality, shards, shingle_join, source_mix, vector_links, web_archive)
+    benchmark_overlap, language, line_dedup, main_text, quality, shards, shingle_join, source_mix, vector_links, web_archive)
 from fleetpulse.sources.tables import read_table
 from fleetpulse.workspace import new_work_dir
 
@@ -54,3 +54,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_equal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of equal label grouped by a cosine of 0.93 or more."""
     return vector_links.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every document, and whether an equal or near-equal line comes before it."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_texts(read_table(spark, data_dir, "pages"))

@@ -7,16 +7,13 @@ a group: similar sets agree on at least one signature, whatever their texts.
 Sets are banded by size, so that sets of one band share one layout; a set close
 to the next band signs for that band as well.
 
-Candidates are then verified on the texts. Members of a signature are first
-compared with its smallest member only. Later, members of components that are
-still apart are compared if small parity sketches of their sets leave room for a
-link: each bit in which two sketches differ proves a differing element. So a group
-of thousands of copies costs thousands of comparisons, not millions.
+Candidates are then verified on the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -25,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.storage import stored
 from fleetpulse.llm.text_arrays import mix, shingle_sets, slices
+from fleetpulse.llm.verified_links import linked_groups
 
 _U = np.uint64
-_SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, sketch array<long>"
-SKETCH_WORDS = 16      # 64 bits each
+_SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"
 
 
 class Band(NamedTuple):
@@ -96,15 +92,6 @@ def _band_signatures(keys: np.ndarray, rows: np.ndarray, number: int, band: Band
     return np.repeat(rows, keep.sum(axis=(1, 2))), signed[keep]
 
 
-def _parity_sketches(rows: np.ndarray, elements: np.ndarray, n: int) -> pa.Array:
-    """Per set, the parity of the number of elements that fall on each of 64 * SKETCH_WORDS bits."""
-    bits = 64 * SKETCH_WORDS
-    odd = np.bincount(rows * bits + (elements % _U(bits)).astype(np.int64), minlength=n * bits) & 1
-    words = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, n * SKETCH_WORDS + 1, SKETCH_WORDS, dtype=np.int32)),
-                                    pa.array(words))
-
-
 def _signed_sets(width: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -130,35 +117,10 @@ def _signed_sets(width: int, percent: int):
                     pa.array(_sum_by(at, mix(element), n).view(np.int64)),
                     pa.array(_sum_by(at, mix(element ^ _U(0x5BF03635)), n).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(signatures[order].view(np.int64))),
-                    _parity_sketches(at, mix(element), n),
-                ], names=["doc_id", "n_shingles", "set_a", "set_b", "signatures", "sketch"])
+                ], names=["doc_id", "n_shingles", "set_a", "set_b", "signatures"])
     return sign
 
 
-def _similarities(width: int):
-    """Adds the number of shared and of all shingles of text_a and text_b."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text_a", "text_b"):
-                keys_a, n_a = shingle_sets(batch.column("text_a"), width)
-                keys_b, n_b = shingle_sets(batch.column("text_b"), width)
-                both = np.sort(np.concatenate([keys_a, keys_b]))
-                shared = both[1:][both[1:] == both[:-1]]
-                common = np.bincount((shared >> _U(52)).astype(np.int64), minlength=batch.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("a"), batch.column("b"), pa.array(common), pa.array(n_a + n_b - common)],
-                    names=["a", "b", "common", "either"])
-    return compare
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Pairs (a, b) with the sizes of the intersection and union of their shingle sets."""
-    text_b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    text_a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    return (pairs.join(text_b, "b").join(text_a, "a").select("a", "b", "text_a", "text_b")
-            .mapInArrow(_similarities(width), "a long, b long, common long, either long"))
-
-
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are linked by a Jaccard similarity of ``percent`` or more.
 
@@ -175,51 +137,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     # Equal sets first: from here on one document stands for all its copies.
     firsts = stored(filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first")), "set-firsts")
     signed = (filled.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-              .select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("a"),
-                      F.col("n_shingles").alias("size_a")))
-    pivots = (signed.groupBy("signature").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("members"))
-              .where("members > 1").drop("members"))
-    members = stored(signed.join(stored(pivots, "pivots"), "signature"), "members")
-
-    candidates = stored(members.where("a <> b").select("a", "b").distinct(), "candidates")
-    named = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    near = stored(texts.join(stored(named, "named"), "doc_id", "left_semi"), "candidate-texts")
-    compared = stored(_compared(candidates, near, width), "compared")
-    links = compared.where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b")
-
-    labels = connected_components(links)
-    # What a signature still holds together but no link does: members of different components. Distances
-    # to the shared smallest member bound the distance between two members from below.
-    distance = compared.select("a", "b", (1 - F.col("common") / F.col("either")).alias("apart"))
-    placed = (members.join(distance, ["a", "b"], "left").fillna(0.0, ["apart"])
-              .join(labels.select(F.col("id").alias("a"), "component"), "a", "left")
-              .withColumn("component", F.coalesce("component", "a")))
-    placed = stored(placed, "placed")
-    split = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("signature"))
-    sketches = sets.select(F.col("doc_id").alias("a"), "sketch")
-    open_members = stored(placed.join(stored(split, "split-signatures"), "signature", "left_semi").join(sketches, "a"),
-                          "open-members")
-    left = open_members.select("signature", "a", "size_a", "apart", "component", "sketch")
-    right = open_members.select("signature", F.col("a").alias("b"), F.col("size_a").alias("size_b"),
-                                F.col("apart").alias("apart_b"),
-                                F.col("component").alias("component_b"),
-                                F.col("sketch").alias("sketch_b"))
-    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
-    reach = (100 - percent) / 100 + 1e-9
-    rest = (left.join(right, "signature")
-            .where((F.col("component") < F.col("component_b"))
-                   & (F.abs(F.col("apart") - F.col("apart_b")) <= reach)
-                   & (F.col("size_a") * 100 >= F.col("size_b") * percent)
-                   & (F.col("size_b") * 100 >= F.col("size_a") * percent)
-                   & (differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)))
-            .select("a", "b").distinct())
-    more = (_compared(stored(rest, "rest"), near, width)
-            .where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b"))
-    more = stored(more, "more-links")
-    if not more.isEmpty():
-        labels = connected_components(links.unionAll(more))
+              .select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("a")))
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return texts.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi")
 
+    labels = linked_groups(signed, texts_of, partial(shingle_sets, width=width), percent)
     group = (firsts.join(labels, F.col("first") == F.col("id"), "left")
              .select(F.col("n_shingles").alias("n"), F.col("set_a").alias("x"), F.col("set_b").alias("y"),
                      F.coalesce("component", "first").alias("component_id")))

@@ -83,17 +83,45 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.zeros(0, _U), rows
     powers = np.multiply.accumulate(np.concatenate([[_U(1)], np.full(int((ends - starts).max()), _BASE)]))
-    position = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) \
-        if starts[0] == 0 else None
-    if position is None:
-        position = np.arange(len(data))
-        position[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(data))))
-        position[:starts[0]] = 0
+    # Place of each byte in its word; white space before the first word gets any.
+    position = np.arange(len(data))
+    position[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(data))))
     weight = powers[np.minimum(position, len(powers) - 1)]
     sums = np.concatenate([[_U(0)], np.cumsum((_LOWER[data].astype(_U) + _U(1)) * weight, dtype=_U)])
     return mix(sums[ends] - sums[starts]), rows
 
 
+def _distinct(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (row, 52-bit hash) pairs packed in ascending 64-bit keys, and their number per row."""
+    keys = np.sort((rows.astype(_U) << _U(52)) | (mix(hashes) >> _U(12)))
+    if len(keys):
+        keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
+    return keys, np.bincount((keys >> _U(52)).astype(np.int64), minlength=n_rows)
+
+
+def letter_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every run of ``width`` characters; a shorter text is one shingle, an empty one has none."""
+    data, offsets = text_bytes(column)
+    letters = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(_U)
+    offsets = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    size = np.diff(offsets)
+    rows = np.repeat(np.arange(len(size)), np.maximum(size - width + 1, (size > 0).astype(np.int64)))
+    first = np.repeat(np.cumsum(np.bincount(rows, minlength=len(size))) - np.bincount(rows, minlength=len(size)),
+                      np.bincount(rows, minlength=len(size)))
+    at = offsets[rows] + np.arange(len(rows)) - first
+    multipliers = mix(np.arange(1, width + 1, dtype=_U)) | _U(1)
+    letters = np.concatenate([letters + _U(1), np.zeros(width, _U)])
+    hashes = np.zeros(len(rows), _U)
+    for i in range(width):
+        hashes += letters[at + i] * multipliers[i] * (at + i < offsets[rows + 1])
+    return rows, hashes
+
+
+def letter_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct character shingles per row, in the form of ``shingle_sets``."""
+    return _distinct(*letter_shingles(column, width), len(column))
+
+
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of ``width`` words per row, as (row, 52-bit hash) packed in ascending 64-bit keys.
 
@@ -120,6 +148,4 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
             whole[has] += hashes[first[short[has]] + i] * multipliers[i]
         shingles = np.concatenate([shingles, whole + words[short].astype(_U)])
         at = np.concatenate([at, short])
-    keys = np.sort((at.astype(_U) << _U(52)) | (mix(shingles) >> _U(12)))
-    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
-    return keys, np.bincount((keys >> _U(52)).astype(np.int64), minlength=n_rows)
+    return _distinct(at, shingles, n_rows)
