@@ -14,14 +14,14 @@ from fleetpulse.llm.quality import judged_documents
 from fleetpulse.llm.shards import shard_documents
 from fleetpulse.llm.shingle_join import similar_documents
 from fleetpulse.llm.source_mix import mix_sources
-from fleetpulse.llm.storage import stored
+from fleetpulse.llm.storage import small_side, stored
 from fleetpulse.sources.tables import read_table
 
 
 def _without(docs: DataFrame, unwanted: DataFrame, name: str) -> DataFrame:
     """Documents whose id is not among ``unwanted``; documents without an id stay."""
     unwanted = stored(unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct(), name)
-    return docs.join(unwanted, docs["doc_id"] == unwanted["unwanted_id"], "left_anti")
+    return docs.join(small_side(unwanted), docs["doc_id"] == unwanted["unwanted_id"], "left_anti")
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,8 +31,8 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group linked by five-word shingles at 80 % similarity."""
-    groups = similar_documents(docs, width=5, percent=80)
+    """Keep one document of each group linked by three-word shingles at 90 % similarity."""
+    groups = similar_documents(docs, width=3, percent=90)
     return _without(docs, groups.where("doc_id <> component_id"), "near-copies")
 
 
@@ -46,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), F.col("copies").alias("times"))
     taken = stored(taken.distinct(), "taken-documents")
     each = F.explode(F.sequence(F.lit(1), taken["times"]))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])) \
+    return docs.join(small_side(taken), docs["doc_id"].eqNullSafe(taken["taken_id"])) \
         .select(*[docs[c] for c in docs.columns], each.alias("copy_no")).select(*docs.columns)
 
 

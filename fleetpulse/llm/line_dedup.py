@@ -71,7 +71,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, seed: int = 23) -> DataFr
     distinct = lines.join(by_document, "doc_id").where(F.array_contains("wanted_lines", F.col("line_no"))) \
         .where("id is not null").select("id", "line")
     signed = stored(distinct.mapInArrow(_signed_lines(seed), "id long, keys array<long>"), "line-signatures")
-    signed = signed.select(F.explode("keys").alias("signature"), F.col("id").alias("a"))
+    signed = signed.select(F.explode("keys").alias("signature"), F.col("id").alias("a"), F.lit(1).alias("need"))
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         return distinct.join(wanted, "id", "left_semi").select("id", F.col("line").alias("text"))

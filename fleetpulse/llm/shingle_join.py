@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import stored
+from fleetpulse.llm.storage import small_side, stored
 from fleetpulse.llm.text_arrays import mix, shingle_sets, slices
 from fleetpulse.llm.verified_links import linked_groups
 
 _U = np.uint64
-_SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"
+_SETS = "doc_id long, n_shingles long, set_a long, set_b long, need int, signatures array<long>"
 
 
 class Band(NamedTuple):
@@ -38,15 +38,18 @@ class Band(NamedTuple):
     groups: int
     parts: int
     chosen: int
-    spare: int
+    blank: int
+    need: int
 
 
 def size_bands(percent: int, largest: int) -> list[Band]:
     """Bands up to ``largest`` elements for a similarity of ``percent`` or more.
 
-    Sets of at most ``high`` elements differ in at most ``apart`` of them. Each
-    group of partitions tolerates ``parts - chosen`` differing partitions, so
-    ``groups`` is one more than the differences can spoil, plus ``spare``.
+    Sets of at most ``high`` elements differ in at most ``apart`` of them. Each group
+    of partitions tolerates ``parts - chosen`` differing partitions, so two similar
+    sets agree on a signature in all but ``apart // 2`` groups. Spare groups make the
+    number of agreements telling: ``blank`` of them may be empty and are left out, and
+    a set that shares fewer than ``need`` signatures with others is similar to none.
     """
     bands, low = [], 1
     while low <= largest:
@@ -54,11 +57,13 @@ def size_bands(percent: int, largest: int) -> list[Band]:
         apart = 2 * (100 - percent) * high // (100 + percent)
         if apart <= 3:
             high = ((apart + 1) * (100 + percent) - 1) // (2 * (100 - percent))
-            bands.append(Band(low, high, 1, apart + 2 if apart else 1, 2 if apart else 1, 0))
+            bands.append(Band(low, high, 1, apart + 2 if apart else 1, 2 if apart else 1, 0, 1))
         elif apart < 24:
-            bands.append(Band(low, high, apart // 2 + 2, 3, 2, 1))
+            need = 1 + apart // 8
+            bands.append(Band(low, high, apart // 2 + 1 + need, 3, 2, 1, need))
         else:
-            bands.append(Band(low, high, apart // 2 + 3, 2, 1, 2))
+            need = 1 + apart // 16
+            bands.append(Band(low, high, apart // 2 + 2 + need, 2, 1, 2, need))
         low = high + 1
     return bands
 
@@ -83,9 +88,8 @@ def _band_signatures(keys: np.ndarray, rows: np.ndarray, number: int, band: Band
     picks = [np.array(c) for c in combinations(range(band.parts), band.chosen)]
     picked = np.stack([sums[:, :, c].sum(axis=2, dtype=_U) for c in picks], axis=2)
     empty = picked == 0
-    # An empty combination says nothing about a text. As `spare` more groups agree than are needed,
-    # only sets with more such groups than that have to be found through them.
-    drop = empty & (empty.any(axis=2).sum(axis=1) <= band.spare)[:, None, None]
+    # An empty combination says nothing about a text; only sets with many of them have to be found through them.
+    drop = empty & (empty.any(axis=2).sum(axis=1) <= band.blank)[:, None, None]
     place_id = np.arange(band.groups * len(picks), dtype=_U).reshape(1, band.groups, len(picks))
     signed = mix(picked + mix(place_id + _U((number + 1) << 32)))
     keep = ~drop
@@ -98,12 +102,14 @@ def _signed_sets(width: int, percent: int):
             for batch in slices(whole, "text"):
                 keys, counts = shingle_sets(batch.column("text"), width)
                 n = batch.num_rows
+                need = np.full(n, 1 << 20, dtype=np.int32)
                 found_rows, found = [np.zeros(0, np.int64)], [np.zeros(0, _U)]
                 for number, band in enumerate(size_bands(percent, int(counts.max()) * 100 // percent + 1)):
                     reach = -(-percent * band.low // 100)
                     rows = np.flatnonzero((counts >= max(1, reach)) & (counts <= band.high))
                     # Where no element may differ, equal sets have already met.
                     if len(rows) and band.parts > 1:
+                        need[rows] = np.minimum(need[rows], band.need)
                         r, s = _band_signatures(keys, rows, number, band)
                         found_rows.append(r)
                         found.append(s)
@@ -116,8 +122,9 @@ def _signed_sets(width: int, percent: int):
                     batch.column("doc_id").cast(pa.int64()), pa.array(counts.astype(np.int64)),
                     pa.array(_sum_by(at, mix(element), n).view(np.int64)),
                     pa.array(_sum_by(at, mix(element ^ _U(0x5BF03635)), n).view(np.int64)),
+                    pa.array(need),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(signatures[order].view(np.int64))),
-                ], names=["doc_id", "n_shingles", "set_a", "set_b", "signatures"])
+                ], names=["doc_id", "n_shingles", "set_a", "set_b", "need", "signatures"])
     return sign
 
 
@@ -134,18 +141,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = stored(texts.mapInArrow(_signed_sets(width, percent), _SETS), "shingle-sets")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
 
-    # Equal sets first: from here on one document stands for all its copies.
-    firsts = stored(filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("first")), "set-firsts")
-    signed = (filled.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-              .select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("a")))
+    # Equal sets first: from here on the first document stands for all its copies.
+    alike = ["n_shingles", "set_a", "set_b"]
+    firsts = stored(filled.groupBy(*alike).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                    .where("copies > 1").drop("copies"), "set-firsts")
+    copies = stored(filled.select("doc_id", *alike).join(firsts, alike).where("doc_id <> first").select("doc_id", "first"),
+                    "set-copies")
+    signed = (filled.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
+              .select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("a"), "need"))
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        return texts.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi")
+        return texts.withColumnRenamed("doc_id", "id").join(small_side(wanted), "id", "left_semi")
 
     labels = linked_groups(signed, texts_of, partial(shingle_sets, width=width), percent)
-    group = (firsts.join(labels, F.col("first") == F.col("id"), "left")
-             .select(F.col("n_shingles").alias("n"), F.col("set_a").alias("x"), F.col("set_b").alias("y"),
-                     F.coalesce("component", "first").alias("component_id")))
-    same = (sets.n_shingles == group.n) & (sets.set_a == group.x) & (sets.set_b == group.y) & sets.doc_id.isNotNull()
-    return sets.join(group, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = sets.select("doc_id", "n_shingles").join(copies.withColumnRenamed("doc_id", "copy_id"),
+                                                     F.col("doc_id") == F.col("copy_id"), "left") \
+        .withColumn("first", F.coalesce("first", "doc_id"))
+    return named.join(stored(labels, "document-groups"), F.col("first") == F.col("id"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))

@@ -73,13 +73,21 @@ def linked_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
                   percent: int) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of ``percent`` or more: ``(id, component)``.
 
-    ``signed`` holds one row ``(signature, a)`` for each signature of text ``a``;
-    ``texts_of`` returns ``(id, text)`` for a table of wanted ``id``. Texts without a
-    link do not appear in the result.
+    ``signed`` holds one row ``(signature, a, need)`` for each signature of text ``a``,
+    where ``need`` is the least number of signatures that ``a`` shares with others if it
+    has a link at all; ``texts_of`` returns ``(id, text)`` for a table of wanted ``id``.
+    Texts without a link do not appear in the result.
     """
-    pivots = (signed.groupBy("signature").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("members"))
+    # Both uses of the signatures read one shuffle.
+    dealt = signed.repartition("signature")
+    common = dealt.groupBy("signature").agg(F.count("a").alias("members"), F.max("need").alias("most")) \
+        .where("members > 1").select("signature")
+    shared = stored(dealt.join(common, "signature"), "shared-signatures")
+    able = shared.groupBy("a").agg(F.count(F.lit(1)).alias("shares"), F.min("need").alias("need")).where("shares >= need")
+    shared = stored(shared.drop("need").join(stored(able.select("a"), "able"), "a", "left_semi"), "able-signatures")
+    pivots = (shared.groupBy("signature").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("members"))
               .where("members > 1").drop("members"))
-    members = stored(signed.join(stored(pivots, "pivots"), "signature"), "members")
+    members = stored(shared.join(stored(pivots, "pivots"), "signature"), "members")
     candidates = stored(members.where("a <> b").select("a", "b").distinct(), "candidates")
     wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
     texts = stored(texts_of(wanted), "candidate-texts")
