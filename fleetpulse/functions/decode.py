@@ -48,13 +48,21 @@ _AMBIGUOUS_VIN = r"^(true|false|-?[0-9].*|\[.*|\{.*)$"
 REJECT_REASONS = ("null_value", "empty", "bad_json", "no_factory", "bad_part")
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-_SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payload(value: Column | str = "value") -> Column:
-    """Struct of the decoder's fields, as variants, plus ``_corrupt_record``."""
+    """Array of the JSON objects in a payload, each with the decoder's fields as text; null for malformed text.
+
+    The parser stops after the first value and ignores what follows. Inside the
+    brackets of an array nothing may follow, so trailing text makes the payload
+    malformed, and a second object shows as a second element.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.from_json(F.concat(F.lit("["), v, F.lit("]")), f"array<struct<{PAYLOAD_SCHEMA}>>", _STRICT)
 
 
 def _part_ok(text: Column) -> Column:
@@ -101,14 +109,15 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     Each payload is parsed once as text; only payloads whose manufacturer or VIN
     text is ambiguous about its JSON type are parsed again (see TYPED_SCHEMA).
     """
-    p = F.col("_p")
+    p = F.get("_p", F.lit(0))
     raw = F.col(value)
     staged = df.withColumn("_p", parse_payload(value)).select(
         "*",
         p["vehicleFactory"].alias("_f"),
         p["vin"].alias("_v"),
         *(p[f].alias(f"_s_{f}") for f in CALENDAR_PARTS),
-        (p.isNull() | p["_corrupt_record"].isNotNull() | ~raw.rlike(r"^\s*\{")).alias("_bad_json"),
+        (F.col("_p").isNull() | (F.size("_p") != 1) | p["_corrupt_record"].isNotNull()
+         | ~raw.rlike(r"^\s*\{") | ~raw.rlike(r"\}\s*\z")).alias("_bad_json"),
     )
     typed = F.from_json(raw, TYPED_SCHEMA)
     f, v = F.col("_f"), F.col("_v")

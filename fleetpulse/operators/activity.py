@@ -6,7 +6,7 @@ VIN, and only then are VINs counted per group. A manufacturer that holds a
 third of all messages therefore never lands whole in one task.
 
 A missing VIN counts as one vehicle where the monitors say so (the ingest
-monitor's set semantics); ``count_distinct`` ignores nulls, so the null is added
+watch's set semantics); ``count_distinct`` ignores nulls, so the null is added
 back as a flag.
 """
 
@@ -123,20 +123,30 @@ def trend_fit(grid: DataFrame, group: str = "vehicleFactory") -> DataFrame:
     )
 
 
-def ewma(grid: DataFrame, alpha: float = 0.2, horizon: int = 300, group: str = "vehicleFactory",
-         order: str = "hour_start", value: str = "vehicles") -> DataFrame:
+def ewma(grid: DataFrame, alpha: float = 0.2, group: str = "vehicleFactory", order: str = "hour_start",
+         value: str = "vehicles", block: int = 128) -> DataFrame:
     """Exponentially weighted moving average per group: e_0 = x_0, e_t = alpha x_t + (1 - alpha) e_(t-1).
 
-    Each row folds its last ``horizon`` values (a bounded window) with
-    ``aggregate`` in the JVM. Older values weigh (1 - alpha)^horizon or less,
-    below double precision for the defaults, so the result equals the full
-    recursion while no row looks further back than ``horizon``.
+    Exact for any ``alpha``: rows are cut into blocks of ``block`` hours, each block is
+    folded into how much it keeps of the average before it and what it adds, and these
+    pairs carry the average to the start of every block.
     """
-    w = Window.partitionBy(group).orderBy(order).rowsBetween(-horizon, 0)
-    recent = F.collect_list(F.col(value).cast("double")).over(w)
-    fold = F.aggregate(F.slice("_recent", 2, horizon + 1), F.col("_recent")[0],
-                       lambda acc, x: F.lit(1.0 - alpha) * acc + F.lit(alpha) * x)
-    return grid.withColumn("_recent", recent).select(group, order, value, fold.alias("ewma"))
+    step = lambda acc, x: F.lit(1.0 - alpha) * acc + F.lit(alpha) * x
+    in_order = Window.partitionBy(group).orderBy(order)
+    rows = grid.select(group, order, value).withColumn("_x", F.col(value).cast("double")) \
+        .withColumn("_block", F.floor((F.row_number().over(in_order) - 1) / block))
+    sums = rows.groupBy(group, "_block").agg(F.array_sort(F.collect_list(F.struct(order, "_x"))).alias("_rows")).select(
+        group, "_block", F.col("_rows")[0]["_x"].alias("_first"), F.pow(F.lit(1.0 - alpha), F.size("_rows")).alias("_keeps"),
+        F.aggregate(F.col("_rows._x"), F.lit(0.0), step).alias("_adds"))
+    blocks = Window.partitionBy(group).orderBy("_block")
+    before = F.collect_list(F.struct("_keeps", "_adds")).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.aggregate("_before", F.first("_first").over(blocks), lambda acc, b: b["_keeps"] * acc + b["_adds"])
+    starts = sums.withColumn("_before", before).select(F.col(group).alias("_group"), F.col("_block").alias("_of"),
+                                                       start.alias("_start"))
+    inside = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("_recent", F.collect_list("_x").over(inside))
+            .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_block") == F.col("_of")))
+            .select(group, order, value, F.aggregate("_recent", F.col("_start"), step).alias("ewma")))
 
 
 def sessions(positions: DataFrame, gap_seconds: int, key: str = "vin", time_col: str = "arrival_ts") -> DataFrame:

@@ -1,7 +1,7 @@
 """Monitoring rows: the one table both monitors write to.
 
 Every row has four text columns, ``day_of_year, processTime, monitoring_type,
-monitoring_values``; ``monitoring_values`` is the monitor's JSON payload.
+monitoring_values``; ``monitoring_values`` is the watch's JSON payload.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ INGEST_PAYLOAD_SCHEMA = "vehiclefactory STRING, count BIGINT, ctime STRING"
 
 
 def ingest_rows(counts: DataFrame, stamp_col: str = "window_end", count_col: str = "vehicles") -> DataFrame:
-    """Wrap (manufacturer, window, count) results as ingest-monitor rows.
+    """Wrap (manufacturer, window, count) results as ingest-watch rows.
 
     The payload keys are ``vehiclefactory`` (lower-case f), ``count`` and
     ``ctime``, in that order; ``ctime`` is the window end, which is when the
@@ -36,14 +36,14 @@ def ingest_rows(counts: DataFrame, stamp_col: str = "window_end", count_col: str
 
 
 def freshness_rows(reports: DataFrame) -> DataFrame:
-    """Wrap (processTime, report JSON) as freshness-monitor rows."""
+    """Wrap (processTime, report JSON) as freshness-watch rows."""
     return reports.select(
         F.substring("processTime", 1, 10).alias("day_of_year"), "processTime",
         F.lit(FRESHNESS_MONITOR).alias("monitoring_type"), F.col("report").alias("monitoring_values"))
 
 
 def parse_ingest_rows(rows: DataFrame) -> DataFrame:
-    """Ingest-monitor rows back as (manufacturer, window time, count), once per pair.
+    """Ingest-watch rows back as (manufacturer, window time, count), once per pair.
 
     A retried write may leave a row twice; the (manufacturer, ctime) pair is
     the identity of a window result, so repeats collapse.

@@ -47,7 +47,7 @@ def poll_history(rows: DataFrame, first_poll: Column, last_poll: Column, count_l
     """Lag per manufacturer and layer at every whole-minute poll in [first_poll, last_poll].
 
     With ``count_loaded_only`` a row is visible only from the first poll at or
-    after its ``load_ts`` (what a live monitor would have seen), and
+    after its ``load_ts`` (what a live watch would have seen), and
     ``seen_rows`` counts the visible rows.
     """
     day_start = F.col("day_of_year").cast("timestamp_ntz")

@@ -152,7 +152,7 @@ def heavy_hitter_vins(spark: SparkSession, data_dir: str, threshold: float = 0.0
 
 
 def ingest_window_counts(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
-    """Distinct vehicles per manufacturer and tumbling window of arrival (the ingest monitor's numbers)."""
+    """Distinct vehicles per manufacturer and tumbling window of arrival (the ingest watch's numbers)."""
     return act.tumbling_counts(monitored(spark, data_dir), window_seconds)
 
 
@@ -206,17 +206,13 @@ def count_drop_alerts(spark: SparkSession, data_dir: str, min_baseline: float =
     )
 
 
-def count_ewma_baseline(spark: SparkSession, data_dir: str, alpha: float = 0.2, horizon: int = 300) -> DataFrame:
+def count_ewma_baseline(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially weighted running baseline of hourly active vehicles per manufacturer.
 
     ewma_0 = x_0 and ewma_t = alpha x_t + (1 - alpha) ewma_(t-1) over the
-    zero-filled hourly grid. The recursion is folded in the JVM over each
-    hour's last ``horizon`` grid hours (a bounded window plus ``aggregate``):
-    hours further back carry a weight of (1 - alpha)^horizon, about 1e-29 for
-    the defaults, far below double precision, so the result equals the full
-    recursion.
+    zero-filled hourly grid, exact for any ``alpha``.
     """
-    return act.ewma(hourly_activity_grid(spark, data_dir), alpha, horizon)
+    return act.ewma(hourly_activity_grid(spark, data_dir), alpha)
 
 
 def count_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:

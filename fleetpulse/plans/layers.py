@@ -80,7 +80,7 @@ def layer_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = read_table(spark, data_dir, layer.table)
         # Adding 0.0 turns -0.0 into 0.0, which SQL equality already treats as equal.
         cols = [(F.col(c) + F.lit(0.0)).alias(c) if t in ("double", "float") else F.col(c) for c, t in raw.dtypes]
-        fp = F.sha2(F.to_json(F.struct(*cols)), 256)
+        fp = F.sha2(F.to_json(F.struct(*cols), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
         g = raw.select(
             F.lit(layer.name).alias("sourceType"), F.col(layer.factory).alias("vehicleFactory"),
             "day_of_year", "vin", F.col(layer.time).alias("_t"), fp.alias("_fp"),

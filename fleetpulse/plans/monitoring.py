@@ -1,8 +1,8 @@
 """The two monitors and the monitoring table they share.
 
-* Ingest monitor: distinct vehicles per manufacturer per 60-second arrival
+* Ingest watch: distinct vehicles per manufacturer per 60-second arrival
   window, one ``dataInputMonitor`` row per (manufacturer, window).
-* Freshness monitor: at each poll, a nested report of every manufacturer's and
+* Freshness watch: at each poll, a nested report of every manufacturer's and
   layer's lag, one ``tableMonitor`` row per poll.
 
 Batch forms replay archived data; the live forms are in
@@ -24,12 +24,12 @@ from fleetpulse.workspace import new_work_dir
 
 
 def ingest_vehicle_counts(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
-    """Ingest-monitor rows: distinct vehicles per manufacturer per tumbling arrival window."""
+    """Ingest-watch rows: distinct vehicles per manufacturer per tumbling arrival window."""
     return envelope.ingest_rows(ingest_window_counts(spark, data_dir, window_seconds))
 
 
 def freshness_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One freshness-monitor row: the nested lag report of a single poll."""
+    """One freshness-watch row: the nested lag report of a single poll."""
     lags = freshness_lag_flat(spark, data_dir, as_of).withColumn("processTime", F.lit(as_of))
     polls = spark.range(1).select(F.lit(as_of).alias("processTime"))
     return envelope.freshness_rows(report.nest_reports(lags, polls))
@@ -37,7 +37,7 @@ def freshness_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
 
 def freshness_live_polls(spark: SparkSession, data_dir: str, first_poll: str = HISTORY_FIRST_POLL,
                          last_poll: str = HISTORY_LAST_POLL) -> DataFrame:
-    """Freshness-monitor rows for every whole-minute poll, as the live monitor would have written them."""
+    """Freshness-watch rows for every whole-minute poll, as the live watch would have written them."""
     first, last = ntz_literal(first_poll), ntz_literal(last_poll)
     history = fr.poll_history(read_layers(spark, data_dir), first, last)
     lags = history.select(as_text("poll_time").alias("processTime"), "vehicleFactory", "sourceType",
@@ -61,12 +61,12 @@ def freshness_report_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_counts_from_table(rows: DataFrame) -> DataFrame:
-    """Ingest-monitor rows of the monitoring table as (manufacturer, window time, count)."""
+    """Ingest-watch rows of the monitoring table as (manufacturer, window time, count)."""
     return envelope.parse_ingest_rows(rows)
 
 
 def monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest row per monitor type in the monitoring table (a current-status view)."""
+    """Latest row per watch type in the monitoring table (a current-status view)."""
     from fleetpulse.sinks.monitoring_table import latest_by_key
 
     return latest_by_key(all_monitors(spark, data_dir), "monitoring_type", "monitoring_values", "processTime")

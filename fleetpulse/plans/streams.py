@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 
 from fleetpulse.plans.activity import monitored
 from fleetpulse.sinks.keyed import KeyedLog
-from fleetpulse.sources.tables import ALARMS, MESSAGES, read_table, stream_messages
+from fleetpulse.sources.tables import ALARMS, read_table, stream_messages
 from fleetpulse.streaming import bus_streams as bs
 from fleetpulse.workspace import new_work_dir
 
+# Part files of the archive that one micro-batch reads.
+FILES_PER_BATCH = 64
+
 
 def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_messages(spark, data_dir, file_glob=f"{MESSAGES}.parquet")
+    return stream_messages(spark, data_dir, FILES_PER_BATCH)
 
 
-def dedup_messages(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive streamed through position de-duplication into a table, read back."""
     work = new_work_dir(spark, "dedup_messages")
-    q = bs.start_dedup_messages(_archive_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint", delay)
+    q = bs.start_dedup_messages(_archive_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    from fleetpulse.sources.tables import MESSAGE_SCHEMA
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/table")
+    return bs.read_messages_once(spark, f"{work}/table")
 
 
 def stream_decode_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

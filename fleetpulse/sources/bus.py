@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Telemetry topics the ingest monitor subscribes to by default: the real-time
+# Telemetry topics the ingest watch subscribes to by default: the real-time
 # feed, re-sent old data, battery frames and login/logout events.
 DEFAULT_TOPICS = ("ods-realtime", "ods-reissue", "ods-battery", "ods-login")
 
-# Topic pattern of the prototype monitor, matched against the whole topic name.
+# Topic pattern of the prototype watch, matched against the whole topic name.
 PROTOTYPE_TOPIC_PATTERN = "ods-.*"
 
 
@@ -31,7 +31,7 @@ def kafka_options(bootstrap_servers: str, *, topics: Sequence[str] | None = None
         "kafka.bootstrap.servers": bootstrap_servers,
         "startingOffsets": starting_offsets,
         "kafka.session.timeout.ms": str(session_timeout_ms),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if topics is not None:
         opts["subscribe"] = ",".join(topics)

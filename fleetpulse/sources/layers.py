@@ -1,4 +1,4 @@
-"""The warehouse layers the freshness monitor watches.
+"""The warehouse layers the freshness watch watches.
 
 Each layer is a table with a manufacturer column, a time column and a
 ``day_of_year`` storage-day column; the names differ per layer, so every layer

@@ -35,17 +35,14 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, MESSAGES))
 
 
-def stream_messages(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bus-archive files in ``folder`` as a streaming DataFrame.
+def stream_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The bus archive as a streaming DataFrame, stored as one file or as a folder of part files.
 
-    New files dropped into the folder are picked up by later micro-batches; the
-    streaming checkpoint remembers which files were already processed.
-    ``file_glob`` restricts the files read (e.g. one table's file name).
+    Part files added later are picked up by later micro-batches; the streaming
+    checkpoint remembers which files were already processed.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("basePath", data_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern, unlike a plain path, may name a single file.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{MESSAGES}.parque[t]")

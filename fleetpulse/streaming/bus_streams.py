@@ -23,6 +23,7 @@ from fleetpulse.operators.envelope import ingest_rows
 from fleetpulse.sinks.keyed import KeyedLog
 from fleetpulse.sinks.monitoring_table import MonitoringTable
 from fleetpulse.sources.bus import DEFAULT_TOPICS, select_topics
+from fleetpulse.sources.tables import MESSAGE_SCHEMA
 
 
 def _trigger(writer, once: bool, interval: str | None):
@@ -36,41 +37,65 @@ def with_arrival_watermark(messages: DataFrame, delay: str) -> DataFrame:
     return messages.withColumn("_arrival", F.col("arrival_ts").cast("timestamp")).withWatermark("_arrival", delay)
 
 
-def dedup_by_position(messages: DataFrame, delay: str) -> DataFrame:
-    """Drop archive repeats of a (topic, partition, offset); state expires with the watermark."""
-    return with_arrival_watermark(messages, delay).dropDuplicatesWithinWatermark(ops.POSITION).drop("_arrival")
+POSITION_LOG = "topic STRING, partition_id INT, msg_offset BIGINT, batch BIGINT, arrival_date DATE"
+
+
+def first_deliveries(batch: DataFrame, batch_id: int, log_path: str) -> DataFrame:
+    """Messages of a micro-batch whose (topic, partition, offset) no earlier batch held, however late they come.
+
+    The positions of each batch are logged by arrival date. Repeats of a message share
+    its arrival time, so only the logged days of the batch itself can hold them.
+    """
+    spark = batch.sparkSession
+    once = batch.dropDuplicates(ops.POSITION).withColumn("arrival_date", F.to_date("arrival_ts"))
+    if batch_id > 0:
+        earlier = spark.read.schema(POSITION_LOG).parquet(log_path).where(F.col("batch") < batch_id)
+        once = once.join(earlier, ["arrival_date", *ops.POSITION], "left_anti")
+    once = once.persist()
+    once.select(*ops.POSITION, "arrival_date").write.mode("overwrite").partitionBy("arrival_date") \
+        .parquet(f"{log_path}/batch={batch_id}")
+    return once
 
 
 # --- de-duplicated archive -------------------------------------------------
 
-def start_dedup_messages(messages: DataFrame, out_path: str, checkpoint: str, delay: str = "1 day",
+def start_dedup_messages(messages: DataFrame, out_path: str, checkpoint: str,
                          once: bool = True, interval: str | None = None) -> StreamingQuery:
     """Write the stream with each message position once to a Parquet table."""
-    d = dedup_by_position(messages, delay)
-    w = d.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(batch, batch_id, f"{out_path}/positions")
+        try:
+            new.drop("arrival_date").write.mode("overwrite").parquet(f"{out_path}/messages/batch={batch_id}")
+        finally:
+            new.unpersist()
+
+    w = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
+def read_messages_once(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``start_dedup_messages`` writes."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{path}/messages").drop("batch")
+
+
 # --- decoded table with quarantine -------------------------------------------
 
-def _decoded_batch_writer(out_path: str, quarantine_path: str):
+def start_decode_to_table(messages: DataFrame, out_path: str, quarantine_path: str, checkpoint: str,
+                          once: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Decode the stream into a table partitioned by event date, rejects into a quarantine table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        new = first_deliveries(batch, batch_id, f"{quarantine_path}-positions")
+        decoded = ops.decode(new.drop("arrival_date")).persist()
         try:
-            acc = ops.with_event_date(batch.where(F.col("reject_reason").isNull()).select(*ops.DECODED_COLUMNS))
+            acc = ops.with_event_date(decoded.where(F.col("reject_reason").isNull()).select(*ops.DECODED_COLUMNS))
             acc.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_path}/batch={batch_id}")
-            rej = batch.where(F.col("reject_reason").isNotNull()).withColumnRenamed("reject_reason", "reason")
+            rej = decoded.where(F.col("reject_reason").isNotNull()).withColumnRenamed("reject_reason", "reason")
             rej.select(*ops.REJECT_COLUMNS).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         finally:
-            batch.unpersist()
-    return write
-
+            decoded.unpersist()
+            new.unpersist()
 
-def start_decode_to_table(messages: DataFrame, out_path: str, quarantine_path: str, checkpoint: str,
-                          delay: str = "1 day", once: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Decode the stream into a table partitioned by event date, rejects into a quarantine table."""
-    d = ops.decode(dedup_by_position(messages, delay))
-    w = d.writeStream.foreachBatch(_decoded_batch_writer(out_path, quarantine_path)).option("checkpointLocation", checkpoint)
+    w = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
@@ -118,9 +143,10 @@ def start_event_hour_counts(messages: DataFrame, table_path: str, checkpoint: st
         changed = changed.persist()
         try:
             vins.write(changed, batch_id)
-            touched = [r[0] for r in changed.select("hour_start").distinct().collect()]
+            touched = changed.select("hour_start").distinct()
             current = (
-                vins.latest(spark, ["vehicleFactory", "hour_start", "vin"], [], where=F.col("hour_start").isin(touched))
+                vins.latest(spark, ["vehicleFactory", "hour_start", "vin"], [])
+                .join(touched, "hour_start", "left_semi")
                 .groupBy("vehicleFactory", "hour_start")
                 .agg(F.count(F.lit(1)).alias("vehicles"), F.sum("messages").cast("bigint").alias("messages"))
             )
@@ -273,7 +299,7 @@ def read_late_rows(spark: SparkSession, work_path: str) -> DataFrame:
     return KeyedLog(f"{work_path}/late_rows", DECODED_TABLE_SCHEMA).all_rows(spark)
 
 
-# --- ingest monitor -------------------------------------------------------------
+# --- ingest watch -------------------------------------------------------------
 
 def start_ingest_monitor(messages: DataFrame, table: MonitoringTable, checkpoint: str,
                          topics: Sequence[str] | None = DEFAULT_TOPICS, window: str = "60 seconds",

@@ -6,7 +6,7 @@
   time per manufacturer for that day and writes one report row. Optional
   layers that cannot be read are skipped with a warning; a required layer's
   failure fails the batch.
-* :func:`start_all_monitors` runs the ingest monitor and the freshness monitor
+* :func:`start_all_monitors` runs the ingest watch and the freshness watch
   side by side, each with its own checkpoint, into the same table.
 """
 
@@ -37,7 +37,7 @@ def wall_clock_minute() -> dt.datetime:
 
 def snapshot_row(spark: SparkSession, required: dict[str, LayerReader], optional: dict[str, LayerReader],
                  as_of: dt.datetime) -> DataFrame:
-    """One freshness-monitor row for the poll at ``as_of``.
+    """One freshness-watch row for the poll at ``as_of``.
 
     Each layer is filtered on the poll's day and aggregated to one row per
     manufacturer before anything is combined. An optional layer's aggregate is

@@ -1,4 +1,4 @@
-"""Streaming form of the prototype monitor: sliding windows with warm-up suppression.
+"""Streaming form of the prototype watch: sliding windows with warm-up suppression.
 
 Spark does not allow a stateful pandas operator after a streaming aggregate
 in append mode, so the job is two queries:

@@ -10,9 +10,9 @@ from tests.conftest import data_dir
 
 
 def test_kafka_options_topic_list_and_pattern():
-    opts = kafka_options("b1:9092,b2:9092", topics=DEFAULT_TOPICS, group_id="monitor")
+    opts = kafka_options("b1:9092,b2:9092", topics=DEFAULT_TOPICS, group_id="watch")
     assert opts["subscribe"] == "ods-realtime,ods-reissue,ods-battery,ods-login"
-    assert opts["startingOffsets"] == "latest" and opts["kafka.group.id"] == "monitor"
+    assert opts["startingOffsets"] == "latest" and opts["kafka.group.id"] == "watch"
     assert kafka_options("b:9092", pattern="ods-.*")["subscribePattern"] == "ods-.*"
     with pytest.raises(ValueError):
         kafka_options("b:9092")

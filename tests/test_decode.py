@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.decode import event_time_from_parts
+from fleetpulse.functions.decode import event_time_from_parts, with_decoded
 from fleetpulse.operators import messages as ops
 from fleetpulse.sources.bus import match_topics, select_topics
 
@@ -113,3 +113,14 @@ def test_batch_decode_writes_both_outputs(spark):
     assert rejects.count() == ops.rejected(m).count()
     assert rejects.count() + spark.read.parquet(acc).count() == m.count()
     assert set(rejects.columns) == set(ops.REJECT_COLUMNS)
+
+
+def test_payload_must_be_one_strict_json_object(spark):
+    # Payloads made up for the test.
+    good = '{"vehicleFactory":"A","vin":"V","year":25}'
+    bad = [good + " xyz", good + good, good + "," + good, good + "] [", "{'vehicleFactory':'A'}", '{"vehicleFactory":"A","vin":NaN}']
+    df = spark.createDataFrame([(v,) for v in [good, *bad]], "value string")
+    reasons = {r.value: r.reject_reason for r in with_decoded(df.select("value", F.col("value").alias("v"))).collect()}
+    assert reasons == {good: None, **{v: "bad_json" for v in bad}}
+    late = spark.createDataFrame([('{"vehicleFactory":"A","year":"25\\n"}',)], "value string")
+    assert with_decoded(late).first().reject_reason == "bad_part"

@@ -1,4 +1,4 @@
-"""The live ingest monitor emits, for every window the watermark closed, the batch monitor's row."""
+"""The live ingest watch emits, for every window the watermark closed, the batch watch's row."""
 
 import tempfile
 
@@ -16,7 +16,7 @@ def test_stream_equals_batch_on_closed_windows(spark):
     d = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="ingest-")
     table = MonitoringTable(f"{work}/table")
-    msgs = stream_messages(spark, d, file_glob=f"{MESSAGES}.parquet")
+    msgs = stream_messages(spark, d)
     start_ingest_monitor(msgs, table, f"{work}/ckpt", once=True).awaitTermination()
     got = sorted(tuple(r) for r in table.read(spark).collect())
 

@@ -1,4 +1,4 @@
-"""The live freshness monitor writes one report per poll and tolerates a broken optional layer."""
+"""The live freshness watch writes one report per poll and tolerates a broken optional layer."""
 
 import datetime as dt
 import json
@@ -44,7 +44,7 @@ def test_both_monitors_share_one_table(spark):
     work = tempfile.mkdtemp(prefix="monitors-")
     table = MonitoringTable(f"{work}/table")
     queries = start_all_monitors(
-        spark, stream_messages(spark, d, file_glob=f"{MESSAGES}.parquet"), table, f"{work}/ckpt",
+        spark, stream_messages(spark, d), table, f"{work}/ckpt",
         required={"dwd": lambda s: read_layer(s, d, "dwd")}, interval="1 second")
     ingest, fresh = queries
     kinds = set()

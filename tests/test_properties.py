@@ -43,3 +43,13 @@ def test_lag_within_a_day_when_filed_on_its_date(spark, times):
     hist = fr.poll_history(rows, ntz_literal("2025-06-02 00:01:00"), ntz_literal("2025-06-04 00:00:00"))
     lags = [r.diffMinutes for r in hist.select("diffMinutes").collect()]
     assert all(0 <= x <= 1439 for x in lags)
+
+
+def test_moving_average_is_exact_for_small_weights(spark):
+    values = [(("A", "B")[i % 2], i, (i * 37) % 101) for i in range(2000)]
+    grid = spark.createDataFrame(values, "vehicleFactory string, hour_start long, vehicles long")
+    expected, state = {}, {}
+    for factory, hour, x in values:
+        state[factory] = expected[factory, hour] = 0.001 * x + 0.999 * state.get(factory, x)
+    for r in act.ewma(grid, 0.001).collect():
+        assert abs(r.ewma - expected[r.vehicleFactory, r.hour_start]) < 1e-9

@@ -1,4 +1,4 @@
-"""The two-query streaming prototype monitor equals the batch computation on closed windows."""
+"""The two-query streaming prototype watch equals the batch computation on closed windows."""
 
 import datetime as dt
 import tempfile

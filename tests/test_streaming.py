@@ -37,14 +37,14 @@ def _split_archive(spark, d, folder):
 def _drop_in(src_dst, folder):
     """A new file lands in the watched folder."""
     src, dst = src_dst
-    shutil.copyfile(src, f"{folder}/{dst}")
+    shutil.copyfile(src, f"{folder}/telemetry_messages.parquet/{dst}")
 
 
 def test_decoded_table_restart_adds_no_copies(spark):
     d = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="stream-")
     incoming = f"{work}/incoming"
-    os.makedirs(incoming)
+    os.makedirs(f"{incoming}/telemetry_messages.parquet")
     files = _split_archive(spark, d, work)
     out, quarantine, ckpt = f"{work}/decoded", f"{work}/quarantine", f"{work}/ckpt"
     for f in files[:2]:
@@ -65,7 +65,7 @@ def test_counts_upsert_and_last_seen_across_restart(spark):
     d = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="stream-")
     incoming = f"{work}/incoming"
-    os.makedirs(incoming)
+    os.makedirs(f"{incoming}/telemetry_messages.parquet")
     files = _split_archive(spark, d, work)
     _drop_in(files[2], incoming)   # the newest data arrives first
     bs.start_event_hour_counts(stream_messages(spark, incoming), f"{work}/counts", f"{work}/c1").awaitTermination()
@@ -79,7 +79,7 @@ def test_counts_upsert_and_last_seen_across_restart(spark):
     for table, name in ((bs.read_event_hour_counts(spark, f"{work}/counts"), "event_time_counts_upsert"),
                         (bs.read_vehicle_last_seen(spark, f"{work}/seen"), "vehicle_last_seen_upsert")):
         expected_source = f"{work}/expected-{name}"
-        spark.read.parquet(incoming).write.parquet(f"{expected_source}/telemetry_messages.parquet")
+        spark.read.parquet(f"{incoming}/telemetry_messages.parquet").write.parquet(f"{expected_source}/telemetry_messages.parquet")
         for t in ("ods_records", "dwd_records", "alarm_records"):
             spark.read.parquet(f"{d}/{t}.parquet").write.parquet(f"{expected_source}/{t}.parquet")
         n_exp, n_got, missing, extra = diff(table, expected_source, sql[name])
@@ -91,3 +91,15 @@ def test_event_windows_stream_equals_batch(spark):
     got = streams.event_time_windows(spark, d)
     batch = streams.event_time_windows_batch(spark, d)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_messages_stored_once_from_a_folder_in_any_order(spark):
+    d = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-")
+    incoming = f"{work}/incoming"
+    os.makedirs(f"{incoming}/telemetry_messages.parquet")
+    for f in reversed(_split_archive(spark, d, work)):     # newest first, one file a batch
+        _drop_in(f, incoming)
+        bs.start_dedup_messages(stream_messages(spark, incoming), f"{work}/table", f"{work}/ckpt").awaitTermination()
+    got = bs.read_messages_once(spark, f"{work}/table")
+    assert got.count() == got.dropDuplicates(ops.POSITION).count() == read_messages(spark, d).dropDuplicates(ops.POSITION).count()
