@@ -33,4 +33,4 @@ def test_no_python_in_decoding_or_counting(spark):
 
 def test_payload_is_parsed_once(spark):
     plan = _plan(activity.distinct_vehicles_daily(spark, data_dir("sf0.001")))
-    assert plan.count("from_json(StructField(vehicleFactory,StringType") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(vehicleFactory,StringType") == 1
