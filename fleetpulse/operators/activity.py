@@ -81,23 +81,6 @@ def drop_first_windows(counts: DataFrame, n: int, group: str = "vehicleFactory",
     return kept.where((F.col("_seen") >= n) & (F.col(order) > F.col("_cutoff"))).drop("_cutoff", "_seen")
 
 
-def hourly_grid(hourly: DataFrame, last_hour: Column, group: str = "vehicleFactory") -> DataFrame:
-    """Zero-filled hourly series per group, from its first hour to ``last_hour``.
-
-    ``hourly`` has (group, hour_start, vehicles). The grid has one row per group
-    and hour, so it is bounded by the span, not by the data.
-    """
-    firsts = hourly.groupBy(group).agg(F.min("hour_start").alias("_first"))
-    grid = firsts.select(
-        group,
-        F.explode(F.sequence(F.col("_first"), last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
-    )
-    return (
-        grid.join(hourly.select(group, "hour_start", "vehicles"), [group, "hour_start"], "left")
-        .withColumn("vehicles", F.coalesce(F.col("vehicles"), F.lit(0)).cast("bigint"))
-    )
-
-
 def trend_fit(grid: DataFrame, group: str = "vehicleFactory") -> DataFrame:
     """Ordinary least-squares line through each group's hourly series (t = 0, 1, ...)."""
     t0 = F.min("hour_start").over(Window.partitionBy(group))

@@ -14,10 +14,12 @@ polls. The expansion is bounded by polls x manufacturers x layers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.timecols import as_text, ceil_to_minute, whole_minutes
+from fleetpulse.functions.timecols import as_text, ceil_to_minute, floor_to, whole_minutes
 
 
 def latest_per_factory(rows: DataFrame, as_of: Column) -> DataFrame:
@@ -134,11 +136,13 @@ def stalls(rows: DataFrame, min_gap_seconds: int = 3600) -> DataFrame:
     )
 
 
-def nearest_rank_percentiles(values: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+def nearest_rank_percentiles(values: DataFrame, keys: list[str], value: str, percents: dict[str, int],
+                             others: Sequence[Column] = ()) -> DataFrame:
     """Exact nearest-rank percentiles per group: the value at position ceil(p/100 x n).
 
     Values are first counted per (group, value), so a hot group is reduced to a
-    histogram of its distinct values before the ordered scan.
+    histogram of its distinct values before the ordered scan. ``others`` are further
+    aggregates over that histogram, whose column ``_c`` holds the rows of a value.
     """
     hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(value)
@@ -146,8 +150,46 @@ def nearest_rank_percentiles(values: DataFrame, keys: list[str], value: str, per
         hist.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
     )
-    aggs = []
+    aggs = [*others]
     for name, pct in percents.items():
         rank = F.floor((F.col("_n") * pct + 99) / 100)
         aggs.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(name))
     return hist.groupBy(*keys).agg(*aggs)
+
+
+def lag_forecast(history: DataFrame, delay_minutes: int = 30) -> DataFrame:
+    """Lag per manufacturer and layer expected at the end of the next hour, from the polls up to now.
+
+    A layer either gets data in the next hour and ends it about as fresh as it usually
+    is, or it gets none and falls 60 minutes further behind. How often it gets none
+    (``p_stall``) and how fresh it usually is are averages over the earlier hours of the
+    same hour of day, or over all earlier hours where there are none; an hour is never
+    learned from before it is over. A report covers its own day only, so a layer without
+    data in the hour after midnight has no lag then, and only the fresh case counts.
+    ``actual_lag_minutes`` is what came, and ``warn`` is set from ``delay_minutes`` on.
+    """
+    keys = ["vehicleFactory", "sourceType"]
+    # The poll at a full hour closes the hour before it.
+    hour = floor_to(F.timestamp_add("MINUTE", F.lit(-1), F.col("poll_time")), 3600)
+    hourly = history.where(F.to_date(F.timestamp_add("MINUTE", F.lit(-1), F.col("poll_time"))) == F.to_date("ctime")) \
+        .groupBy(*keys, hour.alias("hour")).agg(
+            F.max_by("diffMinutes", "poll_time").alias("lag"), F.max("ctime").alias("newest"))
+    hourly = hourly.withColumn("fresh", F.col("newest") >= F.col("hour"))
+    now = hourly.select(*keys, F.timestamp_add("HOUR", F.lit(1), F.col("hour")).alias("hour"), F.col("lag").alias("lag_now"))
+    target = hourly.join(now, [*keys, "hour"], "full").withColumn("hour_of_day", F.hour("hour"))
+
+    def earlier(value: Column) -> Column:
+        past = [Window.partitionBy(*k).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+                for k in ([*keys, "hour_of_day"], keys)]
+        return F.coalesce(*(F.avg(value).over(w) for w in past))
+
+    stalled = F.col("lag_now") + 60.0
+    after_midnight = F.col("hour_of_day") == 0
+    p_stall = F.when(after_midnight, 0.0).otherwise(F.coalesce(earlier((~F.col("fresh")).cast("double")), F.lit(0.0)))
+    usual = F.coalesce(earlier(F.when(F.col("fresh"), F.col("lag").cast("double"))),
+                       F.least(F.col("lag_now").cast("double"), F.lit(59.0)))
+    return target.withColumn("p_stall", p_stall).withColumn("usual", usual).where("lag_now IS NOT NULL").select(
+        *keys, F.timestamp_add("HOUR", F.lit(-1), F.col("hour")).alias("hour_start"),
+        F.timestamp_add("HOUR", F.lit(1), F.col("hour")).alias("forecast_for"), "lag_now", "p_stall",
+        (F.col("p_stall") * stalled + (1 - F.col("p_stall")) * F.col("usual")).alias("predicted_lag_minutes"),
+        F.col("lag").alias("actual_lag_minutes")).withColumn("warn", F.col("predicted_lag_minutes") >= delay_minutes)

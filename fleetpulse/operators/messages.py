@@ -8,7 +8,9 @@ is pre-aggregated map-side instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.decode import with_decoded
@@ -167,3 +169,40 @@ def volume_by_window(messages: DataFrame, window_seconds: int = 3600) -> DataFra
             F.count(F.when(F.col("msg_key").isNull(), 1)).alias("keyless"),
         )
     )
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """Messages per topic, top-level payload field and JSON type, with their share of the topic and time range.
+
+    Payloads that are no JSON object are left out. Of a repeated field the last value counts.
+    """
+    objects = decode(messages).where("reject_reason IS NULL OR reject_reason IN ('no_factory', 'bad_part')")
+
+    def typed(entries: Column, json_type: Callable[[Column], Column]) -> Column:
+        return F.transform(entries, lambda e: F.struct(e["key"].alias("name"), json_type(e["value"]).alias("json_type")))
+
+    def of_variant(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        return (F.when(value.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string")
+                .when(kind == "BOOLEAN", "boolean").when(kind.startswith("ARRAY"), "array")
+                .when(kind.startswith("OBJECT"), "object").otherwise("number"))
+
+    def of_text(value: Column) -> Column:
+        return (F.when(value.isNull(), "null").when(value.isin("true", "false"), "boolean")
+                .when(value.startswith("["), "array").when(value.startswith("{"), "object")
+                .when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), "number").otherwise("string"))
+
+    # Variants refuse objects that repeat a name further down; there the text of a value tells its type.
+    fields = F.coalesce(typed(F.map_entries(F.from_json("value", "map<string, variant>")), of_variant),
+                        typed(F.map_entries(F.from_json("value", "map<string, string>")), of_text))
+    last_of_name = F.filter("fields", lambda e, i: ~F.exists(
+        F.slice("fields", i + 2, F.size("fields")), lambda later: later["name"] == e["name"]))
+    # One entry without a field per message counts the topic's messages in the same pass.
+    whole = F.array(F.lit(None).cast("struct<name: string, json_type: string>"))
+    rows = objects.select("topic", "arrival_ts", fields.alias("fields")) \
+        .select("topic", "arrival_ts", F.explode(F.concat(whole, last_of_name)).alias("field"))
+    counted = rows.groupBy("topic", F.col("field.name").alias("field"), "field.json_type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"))
+    total = F.max(F.when(F.col("field").isNull(), F.col("messages"))).over(Window.partitionBy("topic"))
+    return counted.withColumn("share", F.col("messages") / total).where("field IS NOT NULL") \
+        .select("topic", "field", "json_type", "messages", "share", "first_seen", "last_seen")

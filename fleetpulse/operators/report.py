@@ -5,17 +5,19 @@ Shape: ``{factory: {layer: {ctime, diffMinutes, sourceType, vehicleFactory}},
 so the text is repeatable; ``processTime`` comes last. A poll without any rows
 gives ``{"processTime": ...}``.
 
-The report is built with ``collect_list`` + ``map_from_entries`` per poll. Its
-size is manufacturers x layers per poll, independent of the rows scanned; the
+The report's size is manufacturers x layers per poll, independent of the rows scanned; the
 flat lag table is the form to use when that product is large.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAF_FIELDS = "ctime: STRING, diffMinutes: BIGINT, sourceType: STRING, vehicleFactory: STRING"
+LEAF_COLUMNS = ("ctime", "diffMinutes", "sourceType", "vehicleFactory")
 REPORT_KEY = "processTime"
 
 
@@ -27,34 +29,33 @@ def last_per_cell(lags: DataFrame, order_col: str) -> DataFrame:
     return lags.groupBy(*keys).agg(best.alias("_b")).select(*keys, *(F.col(f"_b.{c}").alias(c) for c in rest))
 
 
-def _by_first_field(left, right):
-    a, b = left["vehicleFactory"], right["vehicleFactory"]
-    return F.when(a < b, -1).when(a > b, 1).otherwise(0)
+def _member(key: str, value: Column) -> Column:
+    """``"key":value`` as it stands in a JSON object."""
+    whole = F.to_json(F.create_map(F.col(key), value))
+    return F.substring(whole, F.lit(2), F.length(whole) - 2)
 
 
-def nest_reports(lags: DataFrame, polls: DataFrame | None = None) -> DataFrame:
+def nest_reports(lags: DataFrame, polls: DataFrame | None = None, leaf: Sequence[str] = LEAF_COLUMNS,
+                 stamp_last: bool = True) -> DataFrame:
     """Fold flat lag rows into one report per poll.
 
-    ``lags`` has ``processTime, vehicleFactory, sourceType, ctime`` (text) and
-    ``diffMinutes``, at most one row per (poll, manufacturer, layer). ``polls``
-    (a ``processTime`` column) lists polls that must get a report even when no
-    layer has rows. A manufacturer named ``processTime`` or null cannot be a
-    key of the report and is left out of the JSON form.
+    ``lags`` has ``processTime, vehicleFactory, sourceType`` and the ``leaf`` columns, at
+    most one row per (poll, manufacturer, layer); add ``delayed`` to ``leaf`` to report it.
+    ``polls`` (a ``processTime`` column) lists polls that must get a report even when no
+    layer has rows. The poll's time comes last in its report, or among the sorted
+    manufacturers if not ``stamp_last``. A manufacturer named ``processTime`` or null
+    cannot be a key of the report and is left out.
     """
-    leaf = F.struct("ctime", F.col("diffMinutes").cast("bigint").alias("diffMinutes"), "sourceType", "vehicleFactory")
     usable = lags.where(F.col("vehicleFactory").isNotNull() & (F.col("vehicleFactory") != REPORT_KEY))
-    per_factory = usable.groupBy("processTime", "vehicleFactory").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("sourceType", leaf)))).alias("layers"))
-    per_poll = per_factory.groupBy("processTime").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("vehicleFactory", "layers")), _by_first_field)).alias("factories"))
-    if polls is not None:
-        per_poll = polls.select("processTime").distinct().join(per_poll, "processTime", "left")
-    body = F.to_json(F.col("factories"))
-    # processTime is yyyy-MM-dd HH:mm:ss text, which needs no JSON escaping.
-    stamp = F.concat(F.lit('"processTime":"'), F.col("processTime"), F.lit('"}'))
-    report = F.when(F.col("factories").isNull() | (F.size("factories") == 0), F.concat(F.lit("{"), stamp)).otherwise(
-        F.concat(F.expr("substring(to_json(factories), 1, length(to_json(factories)) - 1)"), F.lit(","), stamp))
-    return per_poll.select("processTime", report.alias("report"))
+    layers = F.map_from_entries(F.array_sort(F.collect_list(F.struct("sourceType", F.struct(*leaf)))))
+    factories = usable.groupBy("processTime", "vehicleFactory").agg(layers.alias("layers")).select(
+        "processTime", F.lit(False).alias("last"), F.col("vehicleFactory").alias("key"),
+        _member("vehicleFactory", F.col("layers")).alias("member"))
+    stamps = (usable if polls is None else polls).select("processTime").distinct().withColumn("key", F.lit(REPORT_KEY))
+    stamps = stamps.select("processTime", F.lit(stamp_last).alias("last"), "key", _member("key", F.col("processTime")).alias("member"))
+    members = F.array_sort(F.collect_list(F.struct("last", "key", "member")))["member"]
+    return factories.unionAll(stamps).groupBy("processTime").agg(
+        F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("report"))
 
 
 def flatten_reports(rows: DataFrame) -> DataFrame:

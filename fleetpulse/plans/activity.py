@@ -18,6 +18,7 @@ from fleetpulse.operators import activity as act
 from fleetpulse.operators import messages as ops
 from fleetpulse.sources.bus import DEFAULT_TOPICS, select_topics
 from fleetpulse.sources.tables import read_messages
+from fleetpulse.workspace import new_work_dir
 
 
 def monitored(spark: SparkSession, data_dir: str, topics: Sequence[str] | None = DEFAULT_TOPICS) -> DataFrame:
@@ -141,8 +142,12 @@ def heavy_hitter_vins(spark: SparkSession, data_dir: str, threshold: float = 0.0
     share has no estimation error at all.
     """
     p = ops.once_per_position(_with_vin(monitored(spark, data_dir)).select("topic", "partition_id", "msg_offset", "vehicleFactory", "vin"))
+    # A VIN is stored once with its count, so both uses below read one small table.
     per_vin = p.groupBy("vehicleFactory", "vin").agg(F.count(F.lit(1)).alias("n"))
-    totals = p.groupBy("vehicleFactory").agg(F.count(F.lit(1)).alias("total"))
+    path = new_work_dir(spark, "vin-counts")
+    per_vin.write.parquet(path)
+    per_vin = spark.read.schema(per_vin.schema).parquet(path)
+    totals = per_vin.groupBy("vehicleFactory").agg(F.sum("n").alias("total"))
     return (
         per_vin.join(totals, "vehicleFactory")
         .withColumn("share_est", F.col("n") / F.col("total"))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.timecols import floor_to, ntz_literal
+from fleetpulse.functions.timecols import ntz_literal
 from fleetpulse.operators import freshness as fr
 from fleetpulse.operators import messages as ops
 from fleetpulse.sources.layers import LAYERS, read_layer, read_layers
 from fleetpulse.sources.tables import read_table
+from fleetpulse.workspace import new_work_dir
 
 DEFAULT_AS_OF = "2025-06-05 12:00:00"
 # Minute polls replayed over the archived week.
@@ -157,58 +160,32 @@ def layer_write_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     micros = F.timestamp_diff("MICROSECOND", F.col("ctime"), F.col("load_ts"))
     r = r.withColumn("latency_s", (F.signum(micros) * F.floor(F.abs(micros) / F.lit(1_000_000))).cast("bigint"))
     keys = ["sourceType", "vehicleFactory", "day_of_year"]
-    basic = r.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.max("latency_s").alias("max_s"),
-        F.count(F.when(F.col("latency_s") < 0, 1)).alias("negative"))
-    pct = fr.nearest_rank_percentiles(r, keys, "latency_s", {"p50_s": 50, "p95_s": 95})
-    return basic.join(pct, keys).select(*keys, "rows", "p50_s", "p95_s", "max_s", "negative")
+    return fr.nearest_rank_percentiles(
+        r, keys, "latency_s", {"p50_s": 50, "p95_s": 95},
+        [F.sum("_c").alias("rows"), F.max("latency_s").alias("max_s"),
+         F.coalesce(F.sum(F.when(F.col("latency_s") < 0, F.col("_c"))), F.lit(0)).alias("negative")],
+    ).select(*keys, "rows", "p50_s", "p95_s", "max_s", "negative")
 
 
+def stored_span(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """First and last minute poll that can see the days stored in the layers."""
+    days = read_layers(spark, data_dir).agg(F.min("day_of_year").alias("first"), F.max("day_of_year").alias("last")).first()
+    if days.first is None:
+        return HISTORY_FIRST_POLL, HISTORY_LAST_POLL
+    return f"{days.first} 00:01:00", f"{days.last + timedelta(days=1)} 00:00:00"
 
 
 def freshness_lag_forecast(spark: SparkSession, data_dir: str, delay_minutes: int = 30) -> DataFrame:
-    """Forecast each layer's lag at the end of the next hour, per manufacturer, from the poll replay.
-
-    From the minute-poll history, each (manufacturer, layer) gets an hourly
-    series: the lag at the hour's last poll and whether the newest time
-    advanced during the hour. The model learns, per manufacturer, layer and
-    hour of day, how often a layer receives nothing for a whole hour
-    (``p_stall``) and how far behind it typically is when it does receive data.
-    The forecast for the next hour's end is the mix of the two outcomes:
-    ``p_stall x (lag now + 60) + (1 - p_stall) x typical fresh lag``, and
-    ``warn`` is set when it reaches ``delay_minutes``. ``actual_lag_minutes``
-    holds what the history shows for that hour, for back-testing.
-    """
-    from pyspark.sql import Window
-
-    h = freshness_poll_history(spark, data_dir)
-    keys = ["vehicleFactory", "sourceType"]
-    hourly = (
-        h.withColumn("hour_start", floor_to("poll_time", 3600))
-        .groupBy(*keys, "hour_start")
-        .agg(F.max_by("diffMinutes", "poll_time").alias("lag_end"), F.max("ctime").alias("newest"),
-             F.min_by("ctime", "poll_time").alias("newest_at_start"))
-        .withColumn("advanced", F.col("newest") > F.col("newest_at_start"))
-        .withColumn("hour_of_day", F.hour("hour_start"))
-    )
-    learned = hourly.groupBy(*keys, "hour_of_day").agg(
-        F.avg((~F.col("advanced")).cast("double")).alias("p_stall"),
-        F.avg(F.when(F.col("advanced"), F.col("lag_end").cast("double"))).alias("fresh_lag"),
-    )
-    w = Window.partitionBy(*keys).orderBy("hour_start")
-    nxt = hourly.select(*keys, "hour_start", "lag_end").withColumn(
-        "actual_lag_minutes", F.lead("lag_end").over(w)).withColumn("_next_start", F.lead("hour_start").over(w))
-    base = nxt.withColumn("forecast_for", F.timestamp_add("HOUR", F.lit(2), F.col("hour_start"))) \
-        .withColumn("hour_of_day", (F.hour("hour_start") + 1) % 24)
-    hour_ok = F.col("_next_start") == F.timestamp_add("HOUR", F.lit(1), F.col("hour_start"))
-    f = base.join(learned, [*keys, "hour_of_day"], "left")
-    stalled = F.col("lag_end").cast("double") + 60.0
-    fresh = F.coalesce(F.col("fresh_lag"), stalled)
-    p = F.coalesce(F.col("p_stall"), F.lit(1.0))
-    predicted = p * stalled + (1 - p) * fresh
-    return f.select(
-        *keys, "hour_start", "forecast_for", F.col("lag_end").alias("lag_now"), p.alias("p_stall"),
-        predicted.alias("predicted_lag_minutes"),
-        F.when(hour_ok, F.col("actual_lag_minutes")).alias("actual_lag_minutes"),
-        (predicted >= delay_minutes).alias("warn"),
-    )
+    """Forecast each layer's lag at the end of the next hour, per manufacturer, from the poll replay."""
+    history = freshness_poll_history(spark, data_dir, *stored_span(spark, data_dir))
+    return fr.lag_forecast(history, delay_minutes)
+
+
+def repair_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw layer rewritten with each record once, under the day of its own time."""
+    raw = read_table(spark, data_dir, LAYERS["ods"].table)
+    repaired = raw.withColumn("day_of_year", F.to_date("ctime")).distinct()
+    path = new_work_dir(spark, "raw-layer")
+    # Spark gathers each day for few files, and splits days that are large.
+    repaired.hint("rebalance", "day_of_year").write.partitionBy("day_of_year").parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path).select(*raw.columns)

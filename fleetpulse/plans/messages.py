@@ -108,3 +108,8 @@ def battery_frame_daily(spark: SparkSession, data_dir: str, limit_mv: int = 300)
         F.max("max_probe_c").alias("max_probe_c"), F.min("min_probe_c").alias("min_probe_c"),
         F.min("insulation_ohm").alias("min_insulation_ohm"), F.min("soc").alias("min_soc"), F.max("soc").alias("max_soc"),
     )
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which top-level fields and JSON types producers send per topic, how often and since when."""
+    return ops.field_profile(read_messages(spark, data_dir))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.timecols import as_text, ntz_literal
 from fleetpulse.operators import envelope, freshness as fr, report
 from fleetpulse.plans.activity import ingest_window_counts
-from fleetpulse.plans.layers import DEFAULT_AS_OF, HISTORY_FIRST_POLL, HISTORY_LAST_POLL, freshness_lag_flat
-from fleetpulse.sinks.monitoring_table import MonitoringTable
+from fleetpulse.plans.layers import DEFAULT_AS_OF, HISTORY_FIRST_POLL, HISTORY_LAST_POLL, freshness_lag_flat, stored_span
+from fleetpulse.sinks.monitoring_table import MonitoringTable, latest_by_key
 from fleetpulse.sources.layers import read_layers
 from fleetpulse.workspace import new_work_dir
 
@@ -35,21 +35,38 @@ def freshness_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return envelope.freshness_rows(report.nest_reports(lags, polls))
 
 
-def freshness_live_polls(spark: SparkSession, data_dir: str, first_poll: str = HISTORY_FIRST_POLL,
-                         last_poll: str = HISTORY_LAST_POLL) -> DataFrame:
-    """Freshness-watch rows for every whole-minute poll, as the live watch would have written them."""
+def _replayed(spark: SparkSession, data_dir: str, first_poll: str, last_poll: str) -> tuple[DataFrame, DataFrame]:
+    """Lag rows of every whole-minute poll, and the polls, with times as text."""
     first, last = ntz_literal(first_poll), ntz_literal(last_poll)
     history = fr.poll_history(read_layers(spark, data_dir), first, last)
     lags = history.select(as_text("poll_time").alias("processTime"), "vehicleFactory", "sourceType",
                           as_text("ctime").alias("ctime"), "diffMinutes")
     polls = spark.range(1).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("p")) \
         .select(as_text("p").alias("processTime"))
-    return envelope.freshness_rows(report.nest_reports(lags, polls))
+    return lags, polls
+
+
+def freshness_live_polls(spark: SparkSession, data_dir: str, first_poll: str = HISTORY_FIRST_POLL,
+                         last_poll: str = HISTORY_LAST_POLL) -> DataFrame:
+    """Freshness-watch rows for every whole-minute poll, as the live watch would have written them."""
+    return envelope.freshness_rows(report.nest_reports(*_replayed(spark, data_dir, first_poll, last_poll)))
+
+
+def delay_report_history(spark: SparkSession, data_dir: str, first_poll: str = HISTORY_FIRST_POLL,
+                         last_poll: str = HISTORY_LAST_POLL, delay_minutes: int = 30) -> DataFrame:
+    """The nested report of every minute poll with a ``delayed`` flag per manufacturer and layer, stored and read back."""
+    lags, polls = _replayed(spark, data_dir, first_poll, last_poll)
+    reports = report.nest_reports(fr.flag_delayed(lags, delay_minutes), polls,
+                                  ("ctime", "delayed", "diffMinutes", "sourceType", "vehicleFactory"), stamp_last=False)
+    table = MonitoringTable(new_work_dir(spark, "delay-reports"))
+    table.write_batch(envelope.freshness_rows(reports), "freshness", 0)
+    return table.read(spark).select("day_of_year", "processTime", F.col("monitoring_values").alias("report"))
 
 
 def all_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both monitors' rows in the monitoring table's shape, told apart by ``monitoring_type``."""
-    return ingest_vehicle_counts(spark, data_dir).unionByName(freshness_live_polls(spark, data_dir))
+    """Both monitors' rows over the whole archive in the monitoring table's shape, told apart by ``monitoring_type``."""
+    return ingest_vehicle_counts(spark, data_dir).unionByName(
+        freshness_live_polls(spark, data_dir, *stored_span(spark, data_dir)))
 
 
 def freshness_report_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +83,9 @@ def ingest_counts_from_table(rows: DataFrame) -> DataFrame:
 
 
 def monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest row per watch type in the monitoring table (a current-status view)."""
-    from fleetpulse.sinks.monitoring_table import latest_by_key
-
-    return latest_by_key(all_monitors(spark, data_dir), "monitoring_type", "monitoring_values", "processTime")
+    """Latest row per watch type and, for the ingest watch, manufacturer (a current-status view)."""
+    rows = all_monitors(spark, data_dir)
+    ingest = F.col("monitoring_type") == envelope.INGEST_MONITOR
+    factory = F.when(ingest, F.from_json("monitoring_values", envelope.INGEST_PAYLOAD_SCHEMA)["vehiclefactory"])
+    return latest_by_key(rows.withColumn("vehicleFactory", factory), ["monitoring_type", "vehicleFactory"],
+                         "monitoring_values", "processTime")

@@ -6,7 +6,7 @@ returns. They are independent formulations (brute-force joins, window scans,
 recursive CTEs) used to test the Spark plans, which compute the same results
 in a way that scales. Shared building blocks live in their own files
 (``decoded_messages``, ``monitored_messages``, ``layer_rows``,
-``poll_history``, ``hourly_grid``, ``battery_frames``) and are prepended as CTEs where a query
+``poll_history``, ``hourly_grid``, ``battery_frames``, ``sightings``) and are prepended as CTEs where a query
 names them.
 """
 
@@ -18,7 +18,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Building blocks in dependency order: each may use the ones before it.
-FRAGMENTS = ("decoded_messages", "monitored_messages", "layer_rows", "poll_history", "hourly_grid", "battery_frames")
+FRAGMENTS = ("decoded_messages", "monitored_messages", "layer_rows", "poll_history", "hourly_grid", "battery_frames", "sightings")
 
 
 def _text(name: str) -> str:

@@ -58,6 +58,14 @@ def vehicle_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return bs.read_vehicle_last_seen(spark, f"{work}/table")
 
 
+def recent_vehicle_counts(spark: SparkSession, data_dir: str, max_age_seconds: int = 30) -> DataFrame:
+    """Vehicles with current data per manufacturer and minute of arrival, kept by a stream."""
+    work = new_work_dir(spark, "recent_vehicles")
+    q = bs.start_recent_vehicles(_archive_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint", max_age_seconds)
+    q.awaitTermination()
+    return bs.read_recent_vehicle_counts(spark, f"{work}/table")
+
+
 def event_time_windows(spark: SparkSession, data_dir: str, delay_s: int = 600) -> DataFrame:
     """Per-minute distinct vehicles by event time, with late rows dropped by a watermark."""
     work = new_work_dir(spark, "event_windows")

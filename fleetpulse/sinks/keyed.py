@@ -12,7 +12,7 @@ depend on batch order:
   no-op.
 
 Resolving on read is a grouped aggregate, so it runs distributed however large
-the table grows; :meth:`KeyedLog.compact` folds all batches into one version.
+the table grows.
 """
 
 from __future__ import annotations
@@ -81,7 +81,3 @@ class KeyedLog:
     def all_rows(self, spark: SparkSession) -> DataFrame:
         cols = [f.split()[0] for f in self.schema.split(",")]
         return self._read_all(spark).select(*cols)
-
-    def compact(self, spark: SparkSession, current: DataFrame, batch_id: int) -> None:
-        """Write ``current`` (a resolved view) as a single new batch folder."""
-        self.write(current, batch_id)

@@ -9,7 +9,7 @@ Readers see the four monitoring columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ class MonitoringTable:
         return df.select(*(F.col(c).cast("string").alias(c) for c in MONITORING_COLUMNS))
 
 
-def latest_by_key(rows: DataFrame, key: str, value: str, order: str) -> DataFrame:
-    """Current status per key: the value with the greatest ``order`` (a key-value store's SET)."""
-    return rows.groupBy(key).agg(F.max_by(F.col(value), F.col(order)).alias(value), F.max(order).alias(order))
+def latest_by_key(rows: DataFrame, keys: Sequence[str], value: str, order: str) -> DataFrame:
+    """Current status per key: the value with the greatest ``order``, the greatest value if several have it."""
+    newest = F.max(F.struct(order, value))
+    return rows.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, f"_newest.{value}", f"_newest.{order}")

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.timecols import epoch_seconds, from_epoch_seconds
+from fleetpulse.functions.timecols import as_text, epoch_seconds, floor_to, from_epoch_seconds
 from fleetpulse.operators import messages as ops
+from fleetpulse.operators.activity import distinct_with_null
 from fleetpulse.operators.envelope import ingest_rows
 from fleetpulse.sinks.keyed import KeyedLog
 from fleetpulse.sinks.monitoring_table import MonitoringTable
@@ -303,16 +304,22 @@ def read_late_rows(spark: SparkSession, work_path: str) -> DataFrame:
 
 def start_ingest_monitor(messages: DataFrame, table: MonitoringTable, checkpoint: str,
                          topics: Sequence[str] | None = DEFAULT_TOPICS, window: str = "60 seconds",
-                         delay: str = "0 seconds", once: bool = False, interval: str | None = None) -> StreamingQuery:
+                         delay: str = "0 seconds", once: bool = False, interval: str | None = None,
+                         max_age_seconds: int | None = None) -> StreamingQuery:
     """Distinct vehicles per manufacturer per tumbling arrival window, appended to the monitoring table.
 
+    With ``max_age_seconds``, messages whose event time is that much older than their arrival do not count.
+
     Windows are emitted once the watermark passes their end (append mode).
     The state is kept in two chained aggregates: one row per (window,
     manufacturer, VIN), spread across partitions by VIN, then a count of those
     rows per (window, manufacturer); no single state row holds a fleet's VIN
     set. A missing VIN is one group of the first aggregate, so it counts once.
     """
-    d = with_arrival_watermark(ops.accepted(select_topics(messages, topics)), delay)
+    d = ops.accepted(select_topics(messages, topics))
+    if max_age_seconds is not None:
+        d = ops.keep_recent(d, max_age_seconds)
+    d = with_arrival_watermark(d, delay)
     per_vin = d.groupBy(F.window("_arrival", window).alias("w"), "vehicleFactory", "vin").agg(
         F.count(F.lit(1)).alias("messages"))
     counts = (
@@ -323,3 +330,29 @@ def start_ingest_monitor(messages: DataFrame, table: MonitoringTable, checkpoint
     w = counts.writeStream.outputMode("append").foreachBatch(
         lambda df, bid: table.write_batch(ingest_rows(df), "ingest", bid)).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
+
+
+# --- vehicles with current data, exact in any order of arrival ------------------
+
+RECENT_VINS_SCHEMA = "vehicleFactory STRING, window_end TIMESTAMP_NTZ, vin STRING"
+
+
+def start_recent_vehicles(messages: DataFrame, table_path: str, checkpoint: str, max_age_seconds: int = 30,
+                          window_seconds: int = 60, topics: Sequence[str] | None = DEFAULT_TOPICS,
+                          once: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Append each batch's vehicles per manufacturer and arrival window, leaving out messages with old data.
+
+    The stream keeps no state: a vehicle may be stored by several batches and is counted once on reading.
+    """
+    recent = ops.keep_recent(ops.accepted(select_topics(messages, topics)), max_age_seconds)
+    end = F.timestamp_add("SECOND", F.lit(window_seconds), floor_to("arrival_ts", window_seconds))
+    table = KeyedLog(table_path, RECENT_VINS_SCHEMA)
+    w = recent.select("vehicleFactory", end.alias("window_end"), "vin").writeStream.foreachBatch(
+        lambda rows, batch_id: table.write(rows.distinct(), batch_id)).option("checkpointLocation", checkpoint)
+    return _trigger(w, once, interval).start()
+
+
+def read_recent_vehicle_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Vehicles per manufacturer and window from the table of ``start_recent_vehicles``; no VIN counts as one."""
+    return KeyedLog(table_path, RECENT_VINS_SCHEMA).all_rows(spark).groupBy("vehicleFactory", "window_end").agg(
+        distinct_with_null("vin").alias("count")).select("vehicleFactory", "count", as_text("window_end").alias("ctime"))

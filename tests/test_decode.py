@@ -124,3 +124,14 @@ def test_payload_must_be_one_strict_json_object(spark):
     assert reasons == {good: None, **{v: "bad_json" for v in bad}}
     late = spark.createDataFrame([('{"vehicleFactory":"A","year":"25\\n"}',)], "value string")
     assert with_decoded(late).first().reject_reason == "bad_part"
+
+
+def test_field_profile_of_odd_payloads(spark):
+    # Payloads made up for the test: repeated names, an empty object, and texts that are no JSON object.
+    values = ['{"a":1,"a":"x"}', '{"o":{"b":1,"b":2},"s":"y"}', "{}", '{"a":null,"l":[1],"n":1.5e3}', "[1]", '{"a":NaN}', "x", None]
+    rows = spark.createDataFrame([("t", 0, i, None, v) for i, v in enumerate(values)],
+                                 "topic string, partition_id int, msg_offset bigint, msg_key string, value string")
+    got = ops.field_profile(rows.selectExpr("*", "TIMESTAMP_NTZ '2025-06-02 00:00:00' AS arrival_ts")).collect()
+    assert {(r.field, r.json_type, r.messages, r.share) for r in got} == {
+        ("a", "string", 1, 0.25), ("o", "object", 1, 0.25), ("s", "string", 1, 0.25),
+        ("a", "null", 1, 0.25), ("l", "array", 1, 0.25), ("n", "number", 1, 0.25)}

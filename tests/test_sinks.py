@@ -22,7 +22,7 @@ def test_monitoring_table_round_trip_and_replay(spark):
     table.write_batch(b, "freshness", 1)
     rows = table.read(spark).collect()
     assert sorted(r.monitoring_values for r in rows) == ['{"note":"O\'Neil"}', '{"note":"later"}']
-    status = latest_by_key(table.read(spark), "monitoring_type", "monitoring_values", "processTime").collect()
+    status = latest_by_key(table.read(spark), ["monitoring_type"], "monitoring_values", "processTime").collect()
     assert [(r.monitoring_type, r.monitoring_values) for r in status] == [("tableMonitor", '{"note":"later"}')]
 
 
