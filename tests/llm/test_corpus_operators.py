@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetpulse.llm.benchmark_overlap import contaminated_passages
@@ -123,6 +124,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_dense_groups_larger_than_a_block_keep_all_links(spark):
+    rng = np.random.default_rng(1)
+    centre = rng.normal(size=64)
+    dense = centre + rng.normal(size=(5000, 64)) * 0.25
+    x = np.concatenate([dense, rng.normal(size=(3000, 64))])
+    label = np.array([0] * 4500 + [1] * 3500)       # alone, and among others
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x)), "label": label})
+    found = near_vectors(spark.createDataFrame(table)).toPandas().sort_values("vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (label[:, None] == label)
+    assert (found.n_links.to_numpy() == linked.sum(axis=1) - 1).all()
+
+
 def test_benchmark_items_are_found_with_few_edits(spark, docs, nothing):
     item, other = passage(50, 40), passage(51, 40)
     edited = item.replace(item.split(" ")[5], "zz", 1)
