@@ -7,13 +7,17 @@ import re
 
 import numpy as np
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# The content of some elements is no markup: nothing but their own closing tag ends them, so each is one token.
+_VERBATIM = rf"<(?i:(script|style|textarea|title|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z))"
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|{_VERBATIM}|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 _SPACE = re.compile(r"\s+")
 
-# Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template head title iframe svg select textarea button object canvas".split())
+# Elements whose content is never text of the page. The head is not among them: its end may be left out,
+# and all text in it is in elements that are.
+SILENT = frozenset("script style noscript template title iframe svg select textarea button object canvas".split())
 # Elements that start a block of their own; all others belong to the block around them.
 BLOCKS = frozenset("""html body article main section div nav header footer aside form fieldset p h1 h2 h3 h4 h5 h6 ul ol li
     dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption details summary address hr""".split())
@@ -52,7 +56,7 @@ class Page:
             parts.clear()
 
         for token in _TOKEN.finditer(source):
-            closing, tag = token[1], (token[2] or "").lower()
+            closing, tag = token[2], (token[3] or "").lower()
             if silent:
                 if closing and tag == silent:
                     silent, at = None, token.end()
@@ -65,7 +69,7 @@ class Page:
             if not tag:
                 continue
             if tag in SILENT:
-                silent = None if closing or token[3].endswith("/") else tag
+                silent = None if closing or token[4].endswith("/") else tag
             elif tag == "a":
                 links = 0 if closing else 1
             elif tag == "br":
@@ -85,7 +89,7 @@ class Page:
                 if tag != "hr":
                     self.parents.append(stack[-1])
                     self.tags.append(tag)
-                    self.attributes.append(token[3])
+                    self.attributes.append(token[4])
                     self.linked.append(0)
                     stack.append(len(self.tags) - 1)
         if not silent:

@@ -12,6 +12,7 @@ from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.language import document_languages
 from fleetpulse.llm.line_dedup import repeated_lines, without_repeated_lines
 from fleetpulse.llm.main_text import extract_text, learn_layouts, main_texts
+from fleetpulse.llm.page_tree import Page
 from fleetpulse.llm.quality import judged_documents
 from fleetpulse.llm.shards import shard_documents
 from fleetpulse.llm.shingle_join import similar_documents
@@ -185,3 +186,12 @@ def test_main_text_leaves_furniture_out(spark):
         "Second paragraph, which is a little longer than the first one.", "", "", ""]
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert main_texts(empty, model).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<head></head><body><p>One</p><script>for(i=0;i<n;i++){f(i)}</script><p>Two</p>",
+    "<head></head><body><p>One</p><SCRIPT type='a>b'>s = '<p>'; if (a<b) x = \"</scripts>\"</Script ><p>Two</p>",
+    "<html><head><title>a <b</title><meta charset=utf-8><style>p>a{}</style><body><p>One</p><p>Two</p>",
+    "<head><title>x</title><link href=a><p>One</p><textarea>a <b</textarea><script src=a /><p>Two</p>"])
+def test_scripts_and_open_heads_do_not_silence_a_page(page):
+    assert [text for _, text in Page(page).runs] == ["One", "Two"]
