@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,13 +11,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) == 0
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, of_each: bool = False) -> DataFrame:
     """Text and label of about ``rows`` labelled documents that are not held out, chosen by id alone.
 
     ``docs`` holds ``doc_id, text``; ``labels`` holds ``doc_id`` and the ``label`` column.
+    With ``of_each``, every value of the label gets up to ``rows`` documents, however rare it is.
     """
     usable = labels.where(F.col(label).isNotNull() & ~held_out()) \
         .select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
-    chosen = usable.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(rows)
-    # The sample is bounded by `rows`, so its ids and labels fit every executor.
+    order = [F.xxhash64("labelled_id"), F.col("labelled_id")]
+    if of_each:
+        place = F.row_number().over(Window.partitionBy("label").orderBy(*order))
+        chosen = usable.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    else:
+        chosen = usable.orderBy(*order).limit(rows)
+    # The sample is bounded by `rows` (for each label), so its ids and labels fit every executor.
     return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label")

@@ -22,7 +22,7 @@ from fleetpulse.llm.text_arrays import slices, text_bytes
 WINDOW = 128           # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 16           # per width
-SAMPLE_ROWS = 2000     # labelled documents the network is fitted on, at most
+SAMPLE_ROWS = 500      # labelled documents of each language the network is fitted on, at most
 _BLOCK = 32            # windows whose responses fit the processor's cache together
 
 
@@ -117,9 +117,9 @@ def _sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit the network on at most ``sample_rows`` documents with a ``lang`` outside the held-out fifth."""
+    """Fit the network on at most ``sample_rows`` documents of each ``lang`` outside the held-out fifth."""
     sample = labelled_sample(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-                             docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang"), "lang", sample_rows)
+                             docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang"), "lang", sample_rows, of_each=True)
     rows = sample.where(F.col("text").rlike(r"\p{L}")) \
         .mapInArrow(_sample_windows, "doc_id long, label string, place long, bytes binary").toPandas()
     rows = rows.sort_values(["doc_id", "place"], kind="stable")

@@ -9,7 +9,7 @@ import pytest
 
 from fleetpulse.llm.benchmark_overlap import contaminated_passages
 from fleetpulse.llm.components import connected_components
-from fleetpulse.llm.language import document_languages
+from fleetpulse.llm.language import document_languages, identify_languages, learn_languages
 from fleetpulse.llm.line_dedup import repeated_lines, without_repeated_lines
 from fleetpulse.llm.main_text import extract_text, learn_layouts, main_texts
 from fleetpulse.llm.page_tree import Page
@@ -163,6 +163,18 @@ def test_models_handle_odd_texts_and_missing_labels(spark, docs, nothing):
     assert document_languages(nothing).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up languages, each with letters of its own.
+    letters = {"aa": "abcdefgh", "bb": "ijklmnop", "cc": "qrstuvwx"}
+    langs = ["cc" if i % 100 == 0 else "aa" if i % 2 else "bb" for i in range(8000)]
+    rows = [(i, "".join(random.Random(i).choices(letters[lang] + " ", k=300)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(docs, 60)
+    assert model.languages == ["aa", "bb", "cc"]
+    found = dict(identify_languages(docs.where("lang = 'cc'"), model).select("doc_id", "lang_pred").collect())
+    assert len(found) == 80 and set(found.values()) == {"cc"}
+
+
 def test_one_line_of_each_group_stays(spark, nothing):
     line = passage(70, 15)
     rows = [(1, f"{line}\n\nfirst"), (2, f"{line}\nsecond"), (3, f"other\n{line[:-1]}q\n"), (4, None), (5, "")]
