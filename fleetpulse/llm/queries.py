@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
-    benchmark_overlap, language, line_dedup, main_text, quality, shards, shingle_join, source_mix, vector_links, web_archive)
+    benchmark_overlap, language, line_dedup, main_text, quality, quality_rules, shards, shingle_join, source_mix, vector_links,
+    web_archive)
 from fleetpulse.sources.tables import read_table
 from fleetpulse.workspace import new_work_dir
 
@@ -64,3 +65,9 @@ def line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.main_texts(read_table(spark, data_dir, "pages"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts and verdict of every document, with the texts labelled good as the trusted ones."""
+    return quality_rules.judge_by_rules(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "labels").where("quality = 1"))

@@ -76,19 +76,24 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, rows
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word (ASCII letters lower-cased) and the row it stands in, in text order."""
-    data, offsets = text_bytes(column)
-    starts, ends, rows = word_spans(data, offsets)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of every span; spans ascend, do not overlap and are not empty."""
     if not len(starts):
-        return np.zeros(0, _U), rows
+        return np.zeros(0, _U)
     powers = np.multiply.accumulate(np.concatenate([[_U(1)], np.full(int((ends - starts).max()), _BASE)]))
-    # Place of each byte in its word; white space before the first word gets any.
+    # Place of each byte in its span; what lies between spans gets any.
     position = np.arange(len(data))
     position[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(data))))
     weight = powers[np.minimum(position, len(powers) - 1)]
-    sums = np.concatenate([[_U(0)], np.cumsum((_LOWER[data].astype(_U) + _U(1)) * weight, dtype=_U)])
-    return mix(sums[ends] - sums[starts]), rows
+    sums = np.concatenate([[_U(0)], np.cumsum((data.astype(_U) + _U(1)) * weight, dtype=_U)])
+    return mix(sums[ends] - sums[starts])
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word (ASCII letters lower-cased) and the row it stands in, in text order."""
+    data, offsets = text_bytes(column)
+    starts, ends, rows = word_spans(data, offsets)
+    return span_hashes(_LOWER[data], starts, ends), rows
 
 
 def _distinct(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
