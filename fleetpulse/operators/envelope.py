@@ -13,8 +13,8 @@ from fleetpulse.functions.timecols import as_text
 
 MONITORING_COLUMNS = ["day_of_year", "processTime", "monitoring_type", "monitoring_values"]
 MONITORING_SCHEMA = "day_of_year STRING, processTime STRING, monitoring_type STRING, monitoring_values STRING"
-INGEST_MONITOR = "dataInputMonitor"
-FRESHNESS_MONITOR = "tableMonitor"
+INGEST_TYPE = "dataInputMonitor"
+FRESHNESS_TYPE = "tableMonitor"
 
 INGEST_PAYLOAD_SCHEMA = "vehiclefactory STRING, count BIGINT, ctime STRING"
 
@@ -32,14 +32,14 @@ def ingest_rows(counts: DataFrame, stamp_col: str = "window_end", count_col: str
         ctime.alias("ctime")))
     return counts.select(
         F.substring(ctime, 1, 10).alias("day_of_year"), ctime.alias("processTime"),
-        F.lit(INGEST_MONITOR).alias("monitoring_type"), payload.alias("monitoring_values"))
+        F.lit(INGEST_TYPE).alias("monitoring_type"), payload.alias("monitoring_values"))
 
 
 def freshness_rows(reports: DataFrame) -> DataFrame:
     """Wrap (processTime, report JSON) as freshness-watch rows."""
     return reports.select(
         F.substring("processTime", 1, 10).alias("day_of_year"), "processTime",
-        F.lit(FRESHNESS_MONITOR).alias("monitoring_type"), F.col("report").alias("monitoring_values"))
+        F.lit(FRESHNESS_TYPE).alias("monitoring_type"), F.col("report").alias("monitoring_values"))
 
 
 def parse_ingest_rows(rows: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def parse_ingest_rows(rows: DataFrame) -> DataFrame:
     the identity of a window result, so repeats collapse.
     """
     p = F.from_json("monitoring_values", INGEST_PAYLOAD_SCHEMA)
-    parsed = rows.where(F.col("monitoring_type") == INGEST_MONITOR).select(
+    parsed = rows.where(F.col("monitoring_type") == INGEST_TYPE).select(
         p["vehiclefactory"].alias("vehicleFactory"), p["ctime"].alias("ctime"),
         p["count"].alias("count"), "day_of_year")
     return parsed.dropDuplicates(["vehicleFactory", "ctime"])

@@ -73,7 +73,7 @@ def freshness_report_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freshness reports written to the monitoring table, read back as flat rows."""
     table = MonitoringTable(new_work_dir(spark, "monitoring"))
     table.write_batch(freshness_live_polls(spark, data_dir), "freshness", 0)
-    rows = table.read(spark).where(F.col("monitoring_type") == envelope.FRESHNESS_MONITOR)
+    rows = table.read(spark).where(F.col("monitoring_type") == envelope.FRESHNESS_TYPE)
     return report.flatten_reports(rows)
 
 
@@ -82,10 +82,10 @@ def ingest_counts_from_table(rows: DataFrame) -> DataFrame:
     return envelope.parse_ingest_rows(rows)
 
 
-def monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitoring_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest row per watch type and, for the ingest watch, manufacturer (a current-status view)."""
     rows = all_monitors(spark, data_dir)
-    ingest = F.col("monitoring_type") == envelope.INGEST_MONITOR
+    ingest = F.col("monitoring_type") == envelope.INGEST_TYPE
     factory = F.when(ingest, F.from_json("monitoring_values", envelope.INGEST_PAYLOAD_SCHEMA)["vehiclefactory"])
     return latest_by_key(rows.withColumn("vehicleFactory", factory), ["monitoring_type", "vehicleFactory"],
                          "monitoring_values", "processTime")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.activity import monitored
-from fleetpulse.sinks.keyed import KeyedLog
+from fleetpulse.sinks.merged import MergedTable, insert_absent
 from fleetpulse.sources.tables import ALARMS, read_table, stream_messages
 from fleetpulse.streaming import bus_streams as bs
 from fleetpulse.workspace import new_work_dir
@@ -47,7 +47,7 @@ def event_time_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "event_hour_counts")
     q = bs.start_event_hour_counts(_archive_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    return bs.read_event_hour_counts(spark, f"{work}/table")
+    return bs.read_vehicle_counts(spark, f"{work}/table").withColumnRenamed("window_start", "hour_start")
 
 
 def vehicle_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +61,9 @@ def vehicle_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_vehicle_counts(spark: SparkSession, data_dir: str, max_age_seconds: int = 30) -> DataFrame:
     """Vehicles with current data per manufacturer and minute of arrival, kept by a stream."""
     work = new_work_dir(spark, "recent_vehicles")
-    q = bs.start_recent_vehicles(_archive_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint", max_age_seconds)
+    q = bs.start_arrival_counts(_archive_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint", max_age_seconds=max_age_seconds)
     q.awaitTermination()
-    return bs.read_recent_vehicle_counts(spark, f"{work}/table")
+    return bs.read_arrival_counts(spark, f"{work}/table")
 
 
 def event_time_windows(spark: SparkSession, data_dir: str, delay_s: int = 600) -> DataFrame:
@@ -76,14 +76,9 @@ def event_time_windows(spark: SparkSession, data_dir: str, delay_s: int = 600) -
 
 def event_time_windows_batch(spark: SparkSession, data_dir: str, delay_s: int = 600, window_s: int = 60) -> DataFrame:
     """The same windows computed in one batch pass over the archive."""
-    from fleetpulse.functions.timecols import from_epoch_seconds
-
-    d = bs.eligible_for_event_windows(monitored(spark, data_dir))
-    marked = bs.mark_late(d, F.lit(None).cast("bigint"), delay_s)
-    start = from_epoch_seconds(F.col("ctime_epoch") - F.pmod(F.col("ctime_epoch"), F.lit(window_s)))
-    kept = marked.where(~F.col("late")).select("vehicleFactory", start.alias("window_start"), "vin")
-    top = d.agg(F.max("ctime_epoch").alias("_m"))
-    return bs.event_windows_from(kept.crossJoin(F.broadcast(top)), F.col("_m"), delay_s, window_s)
+    rows = bs.eligible_for_event_windows(monitored(spark, data_dir))
+    marked = bs.mark_late(rows, F.lit(None).cast("bigint"), delay_s)
+    return bs.closed_windows(bs.window_sightings(marked, window_s), rows.agg(F.max("ctime_epoch")).first()[0], delay_s, window_s)
 
 
 ALARM_SCHEMA = (
@@ -92,23 +87,22 @@ ALARM_SCHEMA = (
 )
 
 
-def merge_alarm_days(spark: SparkSession, alarms: DataFrame, table_path_: str) -> KeyedLog:
-    """Merge alarm rows into a table keyed by ``alarm_id``, one storage day per batch, in day order.
+def merge_alarm_days(alarms: DataFrame, table_path: str) -> MergedTable:
+    """Merge alarm rows into a table that holds each ``alarm_id`` once, one storage day per batch, in day order.
 
-    Only the list of days is collected to the driver; each day's rows are
-    filtered in the scan and inserted where their ``alarm_id`` is not stored.
+    Copies of an alarm share its storage day, so each merge searches that day alone. Only
+    the list of days is collected to the driver.
     """
-    table = KeyedLog(table_path_, ALARM_SCHEMA)
+    table = MergedTable(table_path, ALARM_SCHEMA, "day_of_year")
     days = [r[0] for r in alarms.select("day_of_year").distinct().orderBy("day_of_year").collect()]
     for batch_id, day in enumerate(days):
-        table.insert_absent(spark, alarms.where(F.col("day_of_year") == F.lit(day)), ["alarm_id"], batch_id)
+        insert_absent(table, alarms.where(F.col("day_of_year") == F.lit(day)), ["alarm_id"], batch_id)
     return table
 
 
 def alarm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarm rows merged day by day into a table that holds each alarm once."""
-    table = merge_alarm_days(spark, read_table(spark, data_dir, ALARMS), new_work_dir(spark, "alarms") + "/table")
-    return table.all_rows(spark)
+    return merge_alarm_days(read_table(spark, data_dir, ALARMS), new_work_dir(spark, "alarms") + "/table").read(spark)
 
 
 def weekly_distinct_vehicles_sketch(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
@@ -124,5 +118,3 @@ def weekly_distinct_vehicles_sketch(spark: SparkSession, data_dir: str, lg_confi
     return stored.groupBy("vehicleFactory").agg(
         F.count(F.lit(1)).alias("days_active"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vehicles_est"))
-
-

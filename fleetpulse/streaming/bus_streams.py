@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.timecols import as_text, epoch_seconds, floor_to, from_epoch_seconds
 from fleetpulse.operators import messages as ops
-from fleetpulse.operators.activity import distinct_with_null
+from fleetpulse.operators.activity import distinct_with_null, epoch_hour
 from fleetpulse.operators.envelope import ingest_rows
-from fleetpulse.sinks.keyed import KeyedLog
+from fleetpulse.sinks.merged import MergedTable, greatest, insert_absent, last_version, newest, summed
 from fleetpulse.sinks.monitoring_table import MonitoringTable
 from fleetpulse.sources.bus import DEFAULT_TOPICS, select_topics
 from fleetpulse.sources.tables import MESSAGE_SCHEMA
@@ -38,24 +38,23 @@ def with_arrival_watermark(messages: DataFrame, delay: str) -> DataFrame:
     return messages.withColumn("_arrival", F.col("arrival_ts").cast("timestamp")).withWatermark("_arrival", delay)
 
 
-POSITION_LOG = "topic STRING, partition_id INT, msg_offset BIGINT, batch BIGINT, arrival_date DATE"
+COMPACT_EVERY = 100     # batches after which a table's changed parts are folded
+
+POSITIONS = "topic STRING, partition_id INT, msg_offset BIGINT, arrival_date DATE"
 
 
 def first_deliveries(batch: DataFrame, batch_id: int, log_path: str) -> DataFrame:
     """Messages of a micro-batch whose (topic, partition, offset) no earlier batch held, however late they come.
 
-    The positions of each batch are logged by arrival date. Repeats of a message share
-    its arrival time, so only the logged days of the batch itself can hold them.
+    The positions seen so far are kept by arrival date. Repeats of a message share its
+    arrival time, so a batch searches only the days it holds: today's, as a rule, and an
+    older day when messages of that day come late. Nothing is dropped for being late.
     """
-    spark = batch.sparkSession
-    once = batch.dropDuplicates(ops.POSITION).withColumn("arrival_date", F.to_date("arrival_ts"))
-    if batch_id > 0:
-        earlier = spark.read.schema(POSITION_LOG).parquet(log_path).where(F.col("batch") < batch_id)
-        once = once.join(earlier, ["arrival_date", *ops.POSITION], "left_anti")
-    once = once.persist()
-    once.select(*ops.POSITION, "arrival_date").write.mode("overwrite").partitionBy("arrival_date") \
-        .parquet(f"{log_path}/batch={batch_id}")
-    return once
+    log = MergedTable(log_path, POSITIONS, "arrival_date")
+    log.compact(batch.sparkSession, batch_id, COMPACT_EVERY)
+    positions = batch.select(*ops.POSITION, F.to_date("arrival_ts").alias("arrival_date"))
+    new = insert_absent(log, positions, ops.POSITION, batch_id)
+    return batch.dropDuplicates(ops.POSITION).join(new, ops.POSITION, "left_semi")
 
 
 # --- de-duplicated archive -------------------------------------------------
@@ -64,11 +63,12 @@ def start_dedup_messages(messages: DataFrame, out_path: str, checkpoint: str,
                          once: bool = True, interval: str | None = None) -> StreamingQuery:
     """Write the stream with each message position once to a Parquet table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = first_deliveries(batch, batch_id, f"{out_path}/positions")
+        batch.persist()
         try:
-            new.drop("arrival_date").write.mode("overwrite").parquet(f"{out_path}/messages/batch={batch_id}")
+            new = first_deliveries(batch, batch_id, f"{out_path}/positions")
+            new.write.mode("overwrite").parquet(f"{out_path}/messages/batch={batch_id}")
         finally:
-            new.unpersist()
+            batch.unpersist()
 
     w = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
@@ -85,8 +85,8 @@ def start_decode_to_table(messages: DataFrame, out_path: str, quarantine_path: s
                           once: bool = True, interval: str | None = None) -> StreamingQuery:
     """Decode the stream into a table partitioned by event date, rejects into a quarantine table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = first_deliveries(batch, batch_id, f"{quarantine_path}-positions")
-        decoded = ops.decode(new.drop("arrival_date")).persist()
+        batch.persist()
+        decoded = ops.decode(first_deliveries(batch, batch_id, f"{quarantine_path}-positions")).persist()
         try:
             acc = ops.with_event_date(decoded.where(F.col("reject_reason").isNull()).select(*ops.DECODED_COLUMNS))
             acc.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_path}/batch={batch_id}")
@@ -94,7 +94,7 @@ def start_decode_to_table(messages: DataFrame, out_path: str, quarantine_path: s
             rej.select(*ops.REJECT_COLUMNS).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         finally:
             decoded.unpersist()
-            new.unpersist()
+            batch.unpersist()
 
     w = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
@@ -114,62 +114,88 @@ def read_decoded_table(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-# --- exact event-hour counts, merged as late data arrives --------------------
+# --- exact vehicle counts, corrected as late data arrives -----------------------
 
-HOUR_COUNTS_SCHEMA = "vehicleFactory STRING, hour_start TIMESTAMP_NTZ, vehicles BIGINT, messages BIGINT"
-HOUR_VINS_SCHEMA = "vehicleFactory STRING, hour_start TIMESTAMP_NTZ, vin STRING, messages BIGINT"
+WINDOW_VINS = "vehicleFactory STRING, window_start TIMESTAMP_NTZ, vin STRING, messages BIGINT, day DATE"
+WINDOW_COUNTS = "vehicleFactory STRING, window_start TIMESTAMP_NTZ, vehicles BIGINT, messages BIGINT, day DATE"
 
 
-def start_event_hour_counts(messages: DataFrame, table_path: str, checkpoint: str,
-                            topics: Sequence[str] | None = DEFAULT_TOPICS, once: bool = True,
-                            interval: str | None = None) -> StreamingQuery:
-    """Distinct vehicles and messages per manufacturer and event hour, updated batch by batch.
-
-    The streaming aggregate is keyed by (manufacturer, event hour, VIN), so its
-    state is spread across partitions by VIN rather than holding one VIN set
-    per hour; with no watermark a row re-sent days late still updates its
-    hour. Each batch stores the (manufacturer, hour, VIN) counts it changed,
-    then recomputes only the hours it touched from the stored counts of those
-    hours and merges them into the hour table.
+def _window_tables(table_path: str) -> tuple[MergedTable, MergedTable]:
+    """Messages per manufacturer, window and VIN, and the counts made from them, by day of the window."""
+    return (MergedTable(f"{table_path}/vins", WINDOW_VINS, "day", summed(["vehicleFactory", "window_start", "vin", "day"], "messages")),
+            MergedTable(f"{table_path}/counts", WINDOW_COUNTS, "day", newest(["vehicleFactory", "window_start", "day"])))
+
+
+def start_vehicle_counts(decoded: DataFrame, window_start: F.Column, table_path: str, checkpoint: str,
+                         once: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Distinct vehicles and messages per manufacturer and window, exact in any order of arrival.
+
+    ``window_start`` gives the window of each row of ``decoded``. Each batch adds its
+    messages per VIN to a table, then counts the windows it touched anew from the days
+    they lie in and appends the results, of which the latest counts. The stream itself
+    holds no state, so a stop at any point loses nothing and leaves nothing half counted.
+    A missing VIN counts as one vehicle.
     """
-    d = ops.with_plausible_time(ops.accepted(select_topics(messages, topics)))
-    hour = from_epoch_seconds(F.col("ctime_epoch") - F.pmod(F.col("ctime_epoch"), F.lit(3600)))
-    per_vin = d.withColumn("hour_start", hour).groupBy("vehicleFactory", "hour_start", "vin") \
-        .agg(F.count(F.lit(1)).alias("messages"))
-    vins = KeyedLog(f"{table_path}/vins", HOUR_VINS_SCHEMA)
-    hours = KeyedLog(f"{table_path}/hours", HOUR_COUNTS_SCHEMA)
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.persist()
+    vins, counts = _window_tables(table_path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        vins.compact(spark, batch_id, COMPACT_EVERY)
+        counts.compact(spark, batch_id, COMPACT_EVERY)
+        new = batch.withColumn("window_start", window_start).withColumn("day", F.to_date("window_start")) \
+            .groupBy("vehicleFactory", "window_start", "vin", "day").agg(F.count("*").alias("messages")).persist()
         try:
-            vins.write(changed, batch_id)
-            touched = changed.select("hour_start").distinct()
-            current = (
-                vins.latest(spark, ["vehicleFactory", "hour_start", "vin"], [])
-                .join(touched, "hour_start", "left_semi")
-                .groupBy("vehicleFactory", "hour_start")
-                .agg(F.count(F.lit(1)).alias("vehicles"), F.sum("messages").cast("bigint").alias("messages"))
-            )
-            hours.write(current, batch_id)
+            vins.add(new, batch_id)
+            touched = new.select("day", "window_start").distinct().persist()
+            days = [r[0] for r in touched.select("day").distinct().collect()]
+            current = (vins.read(spark, days, batch_id + 1).join(touched, ["day", "window_start"], "left_semi")
+                       .groupBy("vehicleFactory", "window_start", "day")
+                       .agg(F.count("*").alias("vehicles"), F.sum("messages").alias("messages")))
+            counts.add(current, batch_id)
+            touched.unpersist()
         finally:
-            changed.unpersist()
+            new.unpersist()
 
-    w = per_vin.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    w = decoded.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
-def read_event_hour_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current hour counts: each hour's row from the latest batch that changed it."""
-    return KeyedLog(f"{table_path}/hours", HOUR_COUNTS_SCHEMA).latest(spark, ["vehicleFactory", "hour_start"], [])
+def read_vehicle_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current ``vehicleFactory, window_start, vehicles, messages`` of every window."""
+    return _window_tables(table_path)[1].read(spark).drop("day")
+
+
+def start_event_hour_counts(messages: DataFrame, table_path: str, checkpoint: str,
+                            topics: Sequence[str] | None = DEFAULT_TOPICS, once: bool = True,
+                            interval: str | None = None) -> StreamingQuery:
+    """Vehicle counts per manufacturer and hour of event time; data re-sent days late still corrects its hour."""
+    decoded = ops.with_plausible_time(ops.accepted(select_topics(messages, topics)))
+    return start_vehicle_counts(decoded, epoch_hour("ctime_epoch"), table_path, checkpoint, once, interval)
+
+
+def start_arrival_counts(messages: DataFrame, table_path: str, checkpoint: str, window_seconds: int = 60,
+                         max_age_seconds: int | None = None, topics: Sequence[str] | None = DEFAULT_TOPICS,
+                         once: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Vehicle counts per manufacturer and window of arrival; ``max_age_seconds`` leaves out messages with older data."""
+    decoded = ops.accepted(select_topics(messages, topics))
+    if max_age_seconds is not None:
+        decoded = ops.keep_recent(decoded, max_age_seconds)
+    return start_vehicle_counts(decoded, floor_to("arrival_ts", window_seconds), table_path, checkpoint, once, interval)
+
+
+def read_arrival_counts(spark: SparkSession, table_path: str, window_seconds: int = 60) -> DataFrame:
+    """``vehicleFactory, count, ctime`` per window, where ``ctime`` is the end of the window as text."""
+    end = F.timestamp_add("SECOND", F.lit(window_seconds), F.col("window_start"))
+    return read_vehicle_counts(spark, table_path).select("vehicleFactory", F.col("vehicles").alias("count"), as_text(end).alias("ctime"))
 
 
 # --- per-vehicle last seen -----------------------------------------------------
 
 LAST_SEEN_SCHEMA = (
     "vin STRING, last_arrival TIMESTAMP_NTZ, topic STRING, partition_id INT, msg_offset BIGINT, "
-    "vehicleFactory STRING, last_ctime_epoch BIGINT"
+    "vehicleFactory STRING, last_ctime_epoch BIGINT, bucket INT"
 )
+VIN_BUCKETS = 16
 LAST_SEEN_ORDER = ["last_arrival", "topic", "partition_id", "msg_offset"]
 
 
@@ -181,29 +207,38 @@ def last_seen_per_vin(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("vin").agg(best.alias("_b")).select("vin", "_b.*")
 
 
+def vin_bucket() -> F.Column:
+    """The part of the last-seen table that holds a VIN."""
+    return F.pmod(F.xxhash64("vin"), F.lit(VIN_BUCKETS)).cast("int")
+
+
+def _last_seen_table(table_path: str) -> MergedTable:
+    return MergedTable(table_path, LAST_SEEN_SCHEMA, "bucket", newest(["vin", "bucket"], LAST_SEEN_ORDER))
+
+
 def start_vehicle_last_seen(messages: DataFrame, table_path: str, checkpoint: str,
                             topics: Sequence[str] | None = DEFAULT_TOPICS, once: bool = True,
                             interval: str | None = None) -> StreamingQuery:
     """Merge each batch's newest message per VIN into the last-seen table."""
     d = ops.accepted(select_topics(messages, topics)).where(F.col("vin").isNotNull())
-    table = KeyedLog(table_path, LAST_SEEN_SCHEMA)
+    table = _last_seen_table(table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write(last_seen_per_vin(batch), batch_id)
+        table.compact(batch.sparkSession, batch_id, COMPACT_EVERY)
+        table.add(last_seen_per_vin(batch).withColumn("bucket", vin_bucket()), batch_id)
 
     w = d.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
 def read_vehicle_last_seen(spark: SparkSession, table_path: str) -> DataFrame:
-    return KeyedLog(table_path, LAST_SEEN_SCHEMA).latest(spark, ["vin"], LAST_SEEN_ORDER).select(
+    return _last_seen_table(table_path).read(spark).select(
         "vin", "vehicleFactory", "last_arrival", "last_ctime_epoch", "topic", "partition_id", "msg_offset")
 
 
 # --- event-time windows with a per-row watermark ------------------------------
 
-WINDOW_VINS_SCHEMA = "vehicleFactory STRING, window_start TIMESTAMP_NTZ, vin STRING"
-MAX_TIME_SCHEMA = "max_ctime BIGINT"
+DECIDED = "vehicleFactory STRING, window_start TIMESTAMP_NTZ, vin STRING, late BOOLEAN, messages BIGINT, arrival_hour BIGINT"
 
 
 def eligible_for_event_windows(decoded: DataFrame, max_ahead_s: int = 300) -> DataFrame:
@@ -241,68 +276,93 @@ def mark_late(rows: DataFrame, carried_max: F.Column, delay_s: int = 600) -> Dat
         "_arr", "_sec", "_min", "_before", "_within")
 
 
-def event_windows_from(kept_vins: DataFrame, max_ctime: F.Column, delay_s: int = 600, window_s: int = 60) -> DataFrame:
-    """Distinct vehicles per manufacturer and closed event-time window."""
-    closed = F.timestamp_add("SECOND", F.lit(window_s), F.col("window_start")) <= from_epoch_seconds(max_ctime - delay_s)
-    from fleetpulse.operators.activity import distinct_with_null
+def window_sightings(marked: DataFrame, window_s: int, *keep: str) -> DataFrame:
+    """Messages per manufacturer, window of event time, VIN and lateness."""
+    start = from_epoch_seconds(F.col("ctime_epoch") - F.pmod(F.col("ctime_epoch"), F.lit(window_s)))
+    return marked.groupBy("vehicleFactory", start.alias("window_start"), "vin", "late", *keep).agg(F.count("*").alias("messages"))
+
+
+def closed_windows(sightings: DataFrame, newest_event: int | None, delay_s: int = 600, window_s: int = 60) -> DataFrame:
+    """Distinct vehicles per manufacturer and window that the watermark has passed; late messages do not count."""
+    end = F.timestamp_add("SECOND", F.lit(window_s), F.col("window_start"))
+    closed = end <= from_epoch_seconds(F.lit(newest_event).cast("bigint") - delay_s)
+    return sightings.where(~F.col("late") & closed).groupBy("vehicleFactory", "window_start").agg(distinct_with_null("vin").alias("vehicles"))
 
-    return kept_vins.where(closed).groupBy("vehicleFactory", "window_start").agg(distinct_with_null("vin").alias("vehicles"))
+
+def _event_window_tables(work_path: str) -> tuple[MergedTable, MergedTable, MergedTable]:
+    """By hour of arrival: the rows read so far, their greatest event time, and what was decided about them."""
+    return (MergedTable(f"{work_path}/rows", f"{DECODED_TABLE_SCHEMA}, arrival_hour BIGINT", "arrival_hour"),
+            MergedTable(f"{work_path}/greatest", "arrival_hour BIGINT, event BIGINT, arrival_day BIGINT", "arrival_day",
+                        greatest(["arrival_hour", "arrival_day"], "event")),
+            MergedTable(f"{work_path}/decided", DECIDED, "arrival_hour", last_version("arrival_hour")))
+
+
+def hours_to_decide(known: dict[int, int], new: dict[int, int]) -> dict[int, int | None]:
+    """Hours of arrival whose rows a batch decides anew, each with the greatest event time of all hours before it.
+
+    ``known`` and ``new`` hold the greatest event time per hour, before the batch and in
+    it. Besides the hours of the batch, these are later hours which it gives a newer past.
+    """
+    found, past, past_known = {}, None, None
+    for hour in sorted({*known, *new}):
+        if hour in new or past != past_known:
+            found[hour] = past
+        event = max(t[hour] for t in (known, new) if hour in t)
+        past = event if past is None else max(past, event)
+        if hour in known:
+            past_known = known[hour] if past_known is None else max(past_known, known[hour])
+    return found
 
 
 def start_event_time_windows(messages: DataFrame, work_path: str, checkpoint: str,
                              topics: Sequence[str] | None = DEFAULT_TOPICS, delay_s: int = 600,
                              window_s: int = 60, once: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Per-minute distinct vehicles by event time; rows behind the watermark go to a side table.
+    """Per-minute distinct vehicles by event time; what arrives behind the watermark is counted as late.
 
-    State lives in three keyed logs under ``work_path``: the (manufacturer,
-    window, VIN) triples kept so far, the rows dropped as late, and the
-    greatest event time per batch (the watermark carried into the next batch).
+    Whether a message is late depends on the event times that arrived before it, not on
+    the batch that brought it. So the greatest event time per hour of arrival is kept, and
+    a batch decides about its own hours and those whose past it changed. Files read in any
+    order, or cut into any batches, end in the same windows.
     """
-    kept_log = KeyedLog(f"{work_path}/window_vins", WINDOW_VINS_SCHEMA)
-    late_log = KeyedLog(f"{work_path}/late_rows", DECODED_TABLE_SCHEMA)
-    max_log = KeyedLog(f"{work_path}/max_time", MAX_TIME_SCHEMA)
+    rows, times, decided = _event_window_tables(work_path)
     d = eligible_for_event_windows(ops.accepted(select_topics(messages, topics)))
+    hour = F.floor(epoch_seconds("arrival_ts") / 3600)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        carried = None
-        if max_log.exists(spark):
-            carried = max_log.rows_before(spark, batch_id).agg(F.max("max_ctime")).first()[0]
-        carried_col = F.lit(carried).cast("bigint") if carried is not None else F.lit(None).cast("bigint")
-        # The batch feeds both the per-second maxima and the row scan; keep the
-        # decoded rows so the payloads are parsed once per batch.
-        batch = batch.persist()
-        marked = mark_late(batch, carried_col, delay_s).persist()
-        try:
-            start = from_epoch_seconds(F.col("ctime_epoch") - F.pmod(F.col("ctime_epoch"), F.lit(window_s)))
-            kept = marked.where(~F.col("late")).select("vehicleFactory", start.alias("window_start"), "vin").distinct()
-            kept_log.write(kept, batch_id)
-            late_log.write(marked.where(F.col("late")), batch_id)
-            batch_max = marked.agg(F.max("ctime_epoch").alias("m")).first()[0]
-            known = [v for v in (carried, batch_max) if v is not None]
-            new_max = max(known) if known else None
-            max_log.write(spark.createDataFrame([(new_max,)], MAX_TIME_SCHEMA), batch_id)
-        finally:
-            marked.unpersist()
-            batch.unpersist()
+        for table in (rows, times, decided):
+            table.compact(spark, batch_id, COMPACT_EVERY)
+        rows.add(batch.withColumn("arrival_hour", hour), batch_id)
+        added = rows.read_batch(spark, batch_id).groupBy("arrival_hour").agg(F.max("ctime_epoch").alias("event")) \
+            .withColumn("arrival_day", F.floor(F.col("arrival_hour") / 24)).persist()
+        times.add(added, batch_id)
+        # One number for each hour of the archive.
+        hours = hours_to_decide(*({r.arrival_hour: r.event for r in t.collect()} for t in (times.read(spark, before=batch_id), added)))
+        added.unpersist()
+        if hours:
+            past = spark.createDataFrame(list(hours.items()), "arrival_hour BIGINT, past BIGINT")
+            again = rows.read(spark, hours, batch_id + 1).join(F.broadcast(past), "arrival_hour")
+            decided.add(window_sightings(mark_late(again, F.col("past"), delay_s), window_s, "arrival_hour"), batch_id)
 
     w = d.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
 
 
 def read_event_time_windows(spark: SparkSession, work_path: str, delay_s: int = 600, window_s: int = 60) -> DataFrame:
-    kept = KeyedLog(f"{work_path}/window_vins", WINDOW_VINS_SCHEMA).all_rows(spark)
-    top = KeyedLog(f"{work_path}/max_time", MAX_TIME_SCHEMA).all_rows(spark).agg(F.max("max_ctime").alias("_m"))
-    return event_windows_from(kept.crossJoin(F.broadcast(top)), F.col("_m"), delay_s, window_s)
+    """The windows closed so far."""
+    _, times, decided = _event_window_tables(work_path)
+    return closed_windows(decided.read(spark), times.read(spark).agg(F.max("event")).first()[0], delay_s, window_s)
 
 
-def read_late_rows(spark: SparkSession, work_path: str) -> DataFrame:
-    return KeyedLog(f"{work_path}/late_rows", DECODED_TABLE_SCHEMA).all_rows(spark)
+def read_late_counts(spark: SparkSession, work_path: str) -> DataFrame:
+    """Messages left out as late, per manufacturer and window they would have belonged to."""
+    late = _event_window_tables(work_path)[2].read(spark).where("late")
+    return late.groupBy("vehicleFactory", "window_start").agg(F.sum("messages").alias("messages"))
 
 
 # --- ingest watch -------------------------------------------------------------
 
-def start_ingest_monitor(messages: DataFrame, table: MonitoringTable, checkpoint: str,
+def start_ingest_watch(messages: DataFrame, table: MonitoringTable, checkpoint: str,
                          topics: Sequence[str] | None = DEFAULT_TOPICS, window: str = "60 seconds",
                          delay: str = "0 seconds", once: bool = False, interval: str | None = None,
                          max_age_seconds: int | None = None) -> StreamingQuery:
@@ -330,29 +390,3 @@ def start_ingest_monitor(messages: DataFrame, table: MonitoringTable, checkpoint
     w = counts.writeStream.outputMode("append").foreachBatch(
         lambda df, bid: table.write_batch(ingest_rows(df), "ingest", bid)).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).start()
-
-
-# --- vehicles with current data, exact in any order of arrival ------------------
-
-RECENT_VINS_SCHEMA = "vehicleFactory STRING, window_end TIMESTAMP_NTZ, vin STRING"
-
-
-def start_recent_vehicles(messages: DataFrame, table_path: str, checkpoint: str, max_age_seconds: int = 30,
-                          window_seconds: int = 60, topics: Sequence[str] | None = DEFAULT_TOPICS,
-                          once: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Append each batch's vehicles per manufacturer and arrival window, leaving out messages with old data.
-
-    The stream keeps no state: a vehicle may be stored by several batches and is counted once on reading.
-    """
-    recent = ops.keep_recent(ops.accepted(select_topics(messages, topics)), max_age_seconds)
-    end = F.timestamp_add("SECOND", F.lit(window_seconds), floor_to("arrival_ts", window_seconds))
-    table = KeyedLog(table_path, RECENT_VINS_SCHEMA)
-    w = recent.select("vehicleFactory", end.alias("window_end"), "vin").writeStream.foreachBatch(
-        lambda rows, batch_id: table.write(rows.distinct(), batch_id)).option("checkpointLocation", checkpoint)
-    return _trigger(w, once, interval).start()
-
-
-def read_recent_vehicle_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Vehicles per manufacturer and window from the table of ``start_recent_vehicles``; no VIN counts as one."""
-    return KeyedLog(table_path, RECENT_VINS_SCHEMA).all_rows(spark).groupBy("vehicleFactory", "window_end").agg(
-        distinct_with_null("vin").alias("count")).select("vehicleFactory", "count", as_text("window_end").alias("ctime"))

@@ -1,6 +1,6 @@
 """The live monitors: both write to one monitoring table.
 
-* :func:`start_freshness_monitor` polls the layers on a fixed-rate trigger.
+* :func:`start_freshness_watch` polls the layers on a fixed-rate trigger.
   Every micro-batch picks one ``as_of`` from the clock, builds the layer
   readers anew (so new files or rows are seen), computes each layer's newest
   time per manufacturer for that day and writes one report row. Optional
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetpulse.functions.timecols import ntz_literal
 from fleetpulse.operators import envelope, freshness as fr, report
 from fleetpulse.sinks.monitoring_table import MonitoringTable
-from fleetpulse.streaming.bus_streams import start_ingest_monitor
+from fleetpulse.streaming.bus_streams import start_ingest_watch
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def snapshot_row(spark: SparkSession, required: dict[str, LayerReader], optional
     return envelope.freshness_rows(report.nest_reports(flat, polls))
 
 
-def start_freshness_monitor(spark: SparkSession, table: MonitoringTable, checkpoint: str,
+def start_freshness_watch(spark: SparkSession, table: MonitoringTable, checkpoint: str,
                             required: dict[str, LayerReader], optional: dict[str, LayerReader] | None = None,
                             interval: str = "60 seconds", clock: Callable[[], dt.datetime] = wall_clock_minute,
                             once: bool = False) -> StreamingQuery:
@@ -86,6 +86,6 @@ def start_all_monitors(spark: SparkSession, messages: DataFrame, table: Monitori
                        interval: str = "60 seconds") -> list[StreamingQuery]:
     """Start both monitors into one table; wait on them with ``spark.streams.awaitAnyTermination()``."""
     kwargs = {} if topics is None else {"topics": topics}
-    ingest = start_ingest_monitor(messages, table, f"{checkpoint_root}/ingest", window=window, interval=interval, **kwargs)
-    fresh = start_freshness_monitor(spark, table, f"{checkpoint_root}/freshness", required, optional, interval)
+    ingest = start_ingest_watch(messages, table, f"{checkpoint_root}/ingest", window=window, interval=interval, **kwargs)
+    fresh = start_freshness_watch(spark, table, f"{checkpoint_root}/freshness", required, optional, interval)
     return [ingest, fresh]

@@ -7,7 +7,7 @@ import time
 
 from fleetpulse.sinks.monitoring_table import MonitoringTable
 from fleetpulse.sources.layers import read_layer
-from fleetpulse.streaming.monitors import snapshot_row, start_freshness_monitor
+from fleetpulse.streaming.monitors import snapshot_row, start_freshness_watch
 from tests.conftest import data_dir
 
 
@@ -16,7 +16,7 @@ def test_poll_writes_report(spark):
     table = MonitoringTable(tempfile.mkdtemp(prefix="monitoring-"))
     required = {"dwd": lambda s: read_layer(s, d, "dwd"), "alarm": lambda s: read_layer(s, d, "alarm")}
     optional = {"ods": lambda s: read_layer(s, d, "ods")}
-    q = start_freshness_monitor(spark, table, tempfile.mkdtemp(prefix="ckpt-"), required, optional,
+    q = start_freshness_watch(spark, table, tempfile.mkdtemp(prefix="ckpt-"), required, optional,
                                 clock=lambda: dt.datetime(2025, 6, 5, 12, 0), once=True)
     q.awaitTermination()
     rows = table.read(spark).collect()

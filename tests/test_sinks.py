@@ -1,10 +1,8 @@
-"""Monitoring table and keyed tables: idempotent batch writes and merge rules."""
+"""The monitoring table keeps each batch once."""
 
-import datetime as dt
 import tempfile
 
 from fleetpulse.operators.envelope import MONITORING_COLUMNS
-from fleetpulse.sinks.keyed import KeyedLog
 from fleetpulse.sinks.monitoring_table import MonitoringTable, latest_by_key
 
 
@@ -24,25 +22,3 @@ def test_monitoring_table_round_trip_and_replay(spark):
     assert sorted(r.monitoring_values for r in rows) == ['{"note":"O\'Neil"}', '{"note":"later"}']
     status = latest_by_key(table.read(spark), ["monitoring_type"], "monitoring_values", "processTime").collect()
     assert [(r.monitoring_type, r.monitoring_values) for r in status] == [("tableMonitor", '{"note":"later"}')]
-
-
-def test_keyed_log_insert_absent_is_idempotent(spark):
-    log = KeyedLog(tempfile.mkdtemp(prefix="keyed-") + "/t", "k BIGINT, v STRING")
-    b0 = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k bigint, v string")
-    b1 = spark.createDataFrame([(2, "b"), (3, "c")], "k bigint, v string")
-    log.insert_absent(spark, b0, ["k"], 0)
-    log.insert_absent(spark, b1, ["k"], 1)
-    log.insert_absent(spark, b1, ["k"], 1)
-    log.insert_absent(spark, b0, ["k"], 0)
-    assert sorted(tuple(r) for r in log.all_rows(spark).collect()) == [(1, "a"), (2, "b"), (3, "c")]
-
-
-def test_keyed_log_latest_never_goes_back(spark):
-    log = KeyedLog(tempfile.mkdtemp(prefix="keyed-") + "/t", "k STRING, t TIMESTAMP_NTZ, v STRING")
-    newer = spark.createDataFrame([("x", dt.datetime(2023, 1, 2), "new")], "k string, t timestamp_ntz, v string")
-    older = spark.createDataFrame([("x", dt.datetime(2023, 1, 1), "old"), ("y", dt.datetime(2023, 1, 1), "y")],
-                                  "k string, t timestamp_ntz, v string")
-    log.write(newer, 0)
-    log.write(older, 1)
-    got = {r.k: r.v for r in log.latest(spark, ["k"], ["t"]).collect()}
-    assert got == {"x": "new", "y": "y"}
