@@ -12,6 +12,8 @@ back as a flag.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +43,30 @@ def tumbling_counts(decoded: DataFrame, window_seconds: int, time_col: str = "ar
 
 def sliding_counts(decoded: DataFrame, size_seconds: int, slide_seconds: int,
                    time_col: str = "arrival_ts", group: str = "vehicleFactory") -> DataFrame:
-    """Distinct vehicles per group and sliding window [s, s+size) for s a multiple of slide."""
-    w = F.window(F.col(time_col), f"{size_seconds} seconds", f"{slide_seconds} seconds")
+    """Distinct vehicles per group and sliding window [s, s+size) for s a multiple of slide.
+
+    Time is cut into panes as long as the slide. One number per vehicle and block of panes
+    has a bit for each pane the vehicle was seen in; it is built before the shuffle, and
+    shifting it tells in which windows the vehicle counts. So a message is never copied
+    into all its windows. ``size_seconds`` must be at most 32 whole slides.
+    """
+    panes = size_seconds // slide_seconds
+    if size_seconds % slide_seconds or not 1 <= panes <= 32:
+        raise ValueError(f"a window must be 1 to 32 slides long: {size_seconds} s by {slide_seconds} s")
+    block = 64 - panes
+    pane = F.floor(epoch_seconds(time_col) / slide_seconds)
+    # The first panes of a block also belong to windows that start in the block before, as its last bits.
+    places = F.array(F.struct(F.floor(pane / block).alias("block"), F.pmod(pane, F.lit(block)).alias("bit")),
+                     F.when(F.pmod(pane, F.lit(block)) < panes - 1, F.struct(
+                         (F.floor(pane / block) - 1).alias("block"), (F.pmod(pane, F.lit(block)) + block).alias("bit"))))
+    seen = decoded.select(group, "vin", F.explode(F.array_compact(places)).alias("place")) \
+        .groupBy(group, "vin", "place.block").agg(F.bit_or(F.expr("shiftleft(1L, cast(place.bit AS int))")).alias("seen"))
+    windows = reduce(Column.bitwiseOR, (F.shiftright("seen", i) for i in range(panes)))
+    start = from_epoch_seconds((F.col("block") * block + F.col("bit")) * slide_seconds)
     return (
-        decoded.groupBy(group, w.alias("w"))
-        .agg(distinct_with_null("vin").alias("count"))
-        .select(group, F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                F.col("w.end").cast("timestamp_ntz").alias("window_end"), "count")
+        seen.select(group, "block", F.explode(F.filter(F.sequence(F.lit(0), F.lit(block - 1)), lambda i: F.getbit(windows, i) == 1)).alias("bit"))
+        .groupBy(group, "block", "bit").agg(F.count("*").alias("count"))
+        .select(group, start.alias("window_start"), F.timestamp_add("SECOND", F.lit(size_seconds), start).alias("window_end"), "count")
     )
 
 
@@ -69,16 +88,11 @@ def drop_first_windows(counts: DataFrame, n: int, group: str = "vehicleFactory",
                        order: str = "window_end") -> DataFrame:
     """Drop each group's first ``n`` windows (the partly filled warm-up windows).
 
-    The counter never resets, even after a gap. The first ``n`` window ends
-    per group are found with a two-phase top-k (spread by day), then every
-    later window is kept.
+    The counter never resets, even after a gap. A group has one row per window, so its
+    number of rows is bounded by the time covered, not by its messages.
     """
-    firsts = top_k(counts.select(group, order), [group], [F.col(order)], n, F.to_date(F.col(order)))
-    cutoff = firsts.groupBy(group).agg(F.max(order).alias("_cutoff"), F.count(F.lit(1)).alias("_seen"))
-    # Every group has at least one window, so the cutoff exists; a group with
-    # fewer than n windows keeps none of them.
-    kept = counts.join(cutoff, group)
-    return kept.where((F.col("_seen") >= n) & (F.col(order) > F.col("_cutoff"))).drop("_cutoff", "_seen")
+    place = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    return counts.withColumn("_place", place).where(F.col("_place") > n).drop("_place")
 
 
 def trend_fit(grid: DataFrame, group: str = "vehicleFactory") -> DataFrame:

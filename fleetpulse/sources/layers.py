@@ -12,11 +12,12 @@ warehouse); a day filter on ``day_of_year`` is pushed into either scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.tables import ALARMS, DWD, ODS, read_table
+from fleetpulse.sources.tables import ALARMS, DWD, ODS, read_table, stream_table
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,14 @@ def read_layers(spark: SparkSession, data_dir: str, names=("ods", "dwd", "alarm"
     return out
 
 
+def stream_layers(spark: SparkSession, data_dir: str, names=("ods", "dwd", "alarm"),
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Normalized rows of several layers as one stream: what is stored now, then what is added."""
+    streams = [normalize(stream_table(spark, data_dir, LAYERS[n].table, read_table(spark, data_dir, LAYERS[n].table).schema,
+                                      max_files_per_trigger), LAYERS[n]) for n in names]
+    return reduce(DataFrame.unionByName, streams)
+
+
 def read_layer_jdbc(spark: SparkSession, url: str, layer: Layer, table: str | None = None,
                     properties: dict[str, str] | None = None) -> DataFrame:
     """Normalized rows of a layer held in an external database.

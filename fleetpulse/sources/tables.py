@@ -8,6 +8,7 @@ filters into the Parquet scan. Tables are stored as ``<dir>/<name>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MESSAGES = "telemetry_messages"
 ODS = "ods_records"
@@ -35,14 +36,20 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, MESSAGES))
 
 
-def stream_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The bus archive as a streaming DataFrame, stored as one file or as a folder of part files.
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a streaming DataFrame, stored as one file or as a folder of part files.
 
     Part files added later are picked up by later micro-batches; the streaming
     checkpoint remembers which files were already processed.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("basePath", data_dir)
+    reader = spark.readStream.schema(schema).option("basePath", data_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A pattern, unlike a plain path, may name a single file.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{MESSAGES}.parque[t]")
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
+
+
+def stream_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The bus archive as a streaming DataFrame."""
+    return stream_table(spark, data_dir, MESSAGES, MESSAGE_SCHEMA, max_files_per_trigger)

@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import random
+
+import pytest
 
 from fleetpulse.operators import activity as act
 from fleetpulse.operators import envelope
@@ -87,3 +90,23 @@ def test_ewma_matches_recursion_beyond_horizon(spark):
         e = float(x) if e is None else 0.2 * x + 0.8 * e
         expected.append(e)
     assert max(abs(a - b) for a, b in zip(got, expected)) < 1e-9
+
+
+@pytest.mark.parametrize("size, slide", [(40, 10), (10, 10), (320, 10), (90, 30)])
+def test_sliding_windows_equal_a_plain_count(spark, size, slide):
+    r = random.Random(size)
+    start = dt.datetime(1969, 12, 31, 23, 50)          # times before and after the epoch
+    rows = [(r.choice("AB"), r.choice([None, "v1", "v2", "v3"]), start + dt.timedelta(milliseconds=r.randrange(3_000_000))) for _ in range(150)]
+    found = act.sliding_counts(spark.createDataFrame(rows, "vehicleFactory string, vin string, arrival_ts timestamp_ntz"), size, slide)
+    expected = {}
+    for factory, vin, t in rows:
+        second = (t - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=1)
+        first = second // slide * slide
+        for s in range(first - size + slide, first + 1, slide):
+            expected.setdefault((factory, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s)), set()).add(vin)
+    assert {(x.vehicleFactory, x.window_start): x["count"] for x in found.collect()} == {k: len(v) for k, v in expected.items()}
+
+
+def test_a_window_of_no_whole_slides_is_refused(spark):
+    with pytest.raises(ValueError):
+        act.sliding_counts(spark.createDataFrame([], "vehicleFactory string, vin string, arrival_ts timestamp_ntz"), 45, 10)
