@@ -83,6 +83,20 @@ def poll_history(rows: DataFrame, first_poll: Column, last_poll: Column, count_l
     return out.select(*cols, "seen_rows") if count_loaded_only else out.select(*cols)
 
 
+def last_polls(rows: DataFrame, first_poll: Column, last_poll: Column) -> DataFrame:
+    """Per storage day, manufacturer and layer: the day's last poll that reports it, with its lag.
+
+    That poll sees all of the day's rows up to it, so no other poll needs to be replayed.
+    """
+    day_start = F.col("day_of_year").cast("timestamp_ntz")
+    poll = F.least(F.timestamp_add("MINUTE", F.lit(1439), day_start), last_poll)
+    seen = rows.where(F.col("vehicleFactory").isNotNull() & (F.greatest(ceil_to_minute("ctime"), day_start, first_poll) <= poll))
+    return (
+        seen.groupBy("day_of_year", "vehicleFactory", "sourceType").agg(F.max("ctime").alias("ctime"))
+        .select("vehicleFactory", "sourceType", poll.alias("poll_time"), "ctime", whole_minutes(F.col("ctime"), poll).alias("diffMinutes"))
+    )
+
+
 def daily_worst(history: DataFrame, delay_minutes: int = 30) -> DataFrame:
     """Worst lag per day, manufacturer and layer over all polls, with the earliest poll having it."""
     worst = F.min(F.struct((-F.col("diffMinutes")).alias("neg"), F.col("poll_time").alias("p")))

@@ -21,9 +21,8 @@ LEAF_COLUMNS = ("ctime", "diffMinutes", "sourceType", "vehicleFactory")
 REPORT_KEY = "processTime"
 
 
-def last_per_cell(lags: DataFrame, order_col: str) -> DataFrame:
-    """Keep one lag row per (poll, manufacturer, layer): the one with the greatest ``order_col``."""
-    keys = ["processTime", "vehicleFactory", "sourceType"]
+def last_per_cell(lags: DataFrame, order_col: str, keys: Sequence[str] = ("processTime", "vehicleFactory", "sourceType")) -> DataFrame:
+    """Keep one lag row per cell, by default (poll, manufacturer, layer): the one with the greatest ``order_col``."""
     rest = [c for c in lags.columns if c not in keys]
     best = F.max_by(F.struct(*rest), F.col(order_col))
     return lags.groupBy(*keys).agg(best.alias("_b")).select(*keys, *(F.col(f"_b.{c}").alias(c) for c in rest))

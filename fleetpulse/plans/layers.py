@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.timecols import ntz_literal
+from fleetpulse.functions.timecols import floor_to, ntz_literal, whole_minutes
 from fleetpulse.operators import freshness as fr
 from fleetpulse.operators import messages as ops
+from fleetpulse.operators.report import last_per_cell
 from fleetpulse.sources.layers import LAYERS, read_layer, read_layers
 from fleetpulse.sources.tables import read_table
 from fleetpulse.workspace import new_work_dir
@@ -45,6 +46,19 @@ def freshness_poll_history(spark: SparkSession, data_dir: str, first_poll: str =
     return fr.poll_history(read_layers(spark, data_dir), ntz_literal(first_poll), ntz_literal(last_poll))
 
 
+def layer_status_board(spark: SparkSession, data_dir: str, as_of: str = "2025-06-08 00:10:00") -> DataFrame:
+    """Last freshness record of every manufacturer and layer up to ``as_of``.
+
+    A layer without data today drops out of the report of the day. Here it stays, with the
+    poll that last reported it and the minutes since then.
+    """
+    now = ntz_literal(as_of)
+    last = F.least(floor_to(now, 60), ntz_literal(HISTORY_LAST_POLL))
+    polls = fr.last_polls(read_layers(spark, data_dir).where(F.col("day_of_year") <= F.to_date(now)), ntz_literal(HISTORY_FIRST_POLL), last)
+    board = last_per_cell(polls, "poll_time", ["vehicleFactory", "sourceType"])
+    return board.withColumn("missing_minutes", whole_minutes(F.col("poll_time"), now))
+
+
 def freshness_as_loaded(spark: SparkSession, data_dir: str, first_poll: str = HISTORY_FIRST_POLL,
                         last_poll: str = HISTORY_LAST_POLL) -> DataFrame:
     """Freshness replay counting only rows already written at each poll (raw and detail layers)."""

@@ -77,9 +77,17 @@ def freshness_report_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.flatten_reports(rows)
 
 
-def ingest_counts_from_table(rows: DataFrame) -> DataFrame:
-    """Ingest-watch rows of the monitoring table as (manufacturer, window time, count)."""
-    return envelope.parse_ingest_rows(rows)
+def ingest_counts_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest-watch rows written to the monitoring table, read back as manufacturer, window time and count."""
+    table = MonitoringTable(new_work_dir(spark, "monitoring"))
+    table.write_batch(ingest_vehicle_counts(spark, data_dir), "ingest", 0)
+    return envelope.parse_ingest_rows(table.read(spark))
+
+
+def counts_across_stop(rows: DataFrame, stop_at: str, resume_at: str) -> DataFrame:
+    """Ingest counts of the monitoring table; ``caught_up`` marks windows that ended while the job was stopped."""
+    counts = envelope.parse_ingest_rows(rows).select("vehicleFactory", "count", "ctime")
+    return counts.withColumn("caught_up", (F.col("ctime") > stop_at) & (F.col("ctime") <= resume_at))
 
 
 def monitoring_status(spark: SparkSession, data_dir: str) -> DataFrame:

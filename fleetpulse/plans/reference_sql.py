@@ -30,9 +30,8 @@ def _uses(sql: str, name: str) -> bool:
     return re.search(rf"\b{name}\b", sql) is not None
 
 
-def compose(name: str) -> str:
-    """The full SQL of one query, with the building blocks it needs as CTEs."""
-    body = _text(name)
+def with_building_blocks(body: str) -> str:
+    """SQL with the building blocks it names as CTEs before it."""
     needed: list[str] = []
     pending = [f for f in FRAGMENTS if _uses(body, f)]
     while pending:
@@ -54,4 +53,4 @@ def compose(name: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has a ``sql/<name>.sql`` file."""
-    return {p.stem: compose(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in FRAGMENTS}
+    return {p.stem: with_building_blocks(_text(p.stem)) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in FRAGMENTS}

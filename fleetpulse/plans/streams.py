@@ -8,13 +8,20 @@ against Kafka on a cluster.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.operators import messages as ops
 from fleetpulse.plans.activity import monitored
 from fleetpulse.sinks.merged import MergedTable, insert_absent
+from fleetpulse.sources.bus import DEFAULT_TOPICS, select_topics
+from fleetpulse.sources.layers import stream_layers
 from fleetpulse.sources.tables import ALARMS, read_table, stream_messages
 from fleetpulse.streaming import bus_streams as bs
+from fleetpulse.streaming.layer_times import read_layer_times, start_layer_times
+from fleetpulse.streaming.vehicle_bitmaps import distinct_vehicles, start_vehicle_bitmaps
 from fleetpulse.workspace import new_work_dir
 
 # Part files of the archive that one micro-batch reads.
@@ -81,6 +88,25 @@ def event_time_windows_batch(spark: SparkSession, data_dir: str, delay_s: int =
     return bs.closed_windows(bs.window_sightings(marked, window_s), rows.agg(F.max("ctime_epoch")).first()[0], delay_s, window_s)
 
 
+def layer_newest_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest record time per manufacturer, layer, storage day and minute, which freshness polls read instead of the layers."""
+    work = new_work_dir(spark, "layer_times")
+    start_layer_times(stream_layers(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH), f"{work}/table", f"{work}/checkpoint") \
+        .awaitTermination()
+    return read_layer_times(spark, f"{work}/table")
+
+
+def vehicle_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct vehicles per manufacturer and event hour, day and week, all merged from hourly bitmaps."""
+    work = new_work_dir(spark, "vehicle_bitmaps")
+    decoded = ops.with_plausible_time(ops.accepted(select_topics(_archive_stream(spark, data_dir), DEFAULT_TOPICS)))
+    start_vehicle_bitmaps(decoded, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    day = F.to_date("hour_start")
+    starts = {"hour": F.col("hour_start"), "day": day.cast("timestamp_ntz"), "week": F.date_sub(day, F.weekday(day)).cast("timestamp_ntz")}
+    periods = [distinct_vehicles(spark, f"{work}/table", start).withColumn("period", F.lit(name)) for name, start in starts.items()]
+    return reduce(DataFrame.unionByName, periods).select("vehicleFactory", "period", "period_start", "vehicles")
+
+
 ALARM_SCHEMA = (
     "alarm_id BIGINT, vehicle_factory STRING, vin STRING, alarm_time TIMESTAMP_NTZ, day_of_year DATE, "
     "alarm_type STRING, alarm_level INT, alarm_value DOUBLE, alarm_desc STRING"

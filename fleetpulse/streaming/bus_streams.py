@@ -189,6 +189,18 @@ def read_arrival_counts(spark: SparkSession, table_path: str, window_seconds: in
     return read_vehicle_counts(spark, table_path).select("vehicleFactory", F.col("vehicles").alias("count"), as_text(end).alias("ctime"))
 
 
+def append_arrival_counts(spark: SparkSession, table_path: str, table: MonitoringTable, batch_id: int,
+                          after: str = "", until: str = "9999", window_seconds: int = 60) -> None:
+    """Append the counts of the windows that ended later than ``after`` and not later than ``until`` (times as text).
+
+    A job that is stopped leaves its open window for the next call, so each result is appended once.
+    """
+    end = F.timestamp_add("SECOND", F.lit(window_seconds), F.col("window_start"))
+    ended = read_vehicle_counts(spark, table_path).withColumn("window_end", end) \
+        .where((as_text("window_end") > after) & (as_text("window_end") <= until))
+    table.write_batch(ingest_rows(ended), "ingest", batch_id)
+
+
 # --- per-vehicle last seen -----------------------------------------------------
 
 LAST_SEEN_SCHEMA = (
