@@ -239,48 +239,5 @@ def prototype_sliding_counts(spark: SparkSession, data_dir: str, pattern: str =
 
 
 def count_anomaly_model(spark: SparkSession, data_dir: str, z_threshold: float = 3.0) -> DataFrame:
-    """Score every manufacturer-hour against its normal activity for that weekday and hour of day.
-
-    The model is a profile of the zero-filled hourly grid: for each
-    (manufacturer, weekday, hour of day) the mean and spread of active
-    vehicles. Each hour is scored leave-one-out, against the other hours with
-    the same weekday and hour, falling back to the same hour of day on any
-    weekday when it has no such peers. The spread has a Poisson floor
-    (sqrt of the expectation, at least 1), so quiet hours do not flag on noise.
-    ``is_anomaly`` is |z| >= ``z_threshold``; ``direction`` says which way.
-    """
-    g = (
-        hourly_activity_grid(spark, data_dir)
-        .withColumn("weekday", F.dayofweek("hour_start"))
-        .withColumn("hour_of_day", F.hour("hour_start"))
-        .withColumn("x", F.col("vehicles").cast("double"))
-    )
-
-    def profile(keys, tag):
-        w = Window.partitionBy(*keys)
-        return [F.count(F.lit(1)).over(w).alias(f"n_{tag}"), F.sum("x").over(w).alias(f"s_{tag}"),
-                F.sum(F.col("x") * F.col("x")).over(w).alias(f"q_{tag}")]
-
-    # Profiles are window aggregates over the one grid (rows per window
-    # partition = weeks or days in the span), so the grid is computed once.
-    scored = g.select("*", *profile(["vehicleFactory", "weekday", "hour_of_day"], "wh"),
-                      *profile(["vehicleFactory", "hour_of_day"], "h"))
-
-    def loo(tag):
-        n = F.col(f"n_{tag}") - 1
-        mean = (F.col(f"s_{tag}") - F.col("x")) / n
-        var = (F.col(f"q_{tag}") - F.col("x") * F.col("x")) / n - mean * mean
-        return n, mean, var
-
-    n_wh, mean_wh, var_wh = loo("wh")
-    n_h, mean_h, var_h = loo("h")
-    expected = F.when(n_wh >= 1, mean_wh).when(n_h >= 1, mean_h)
-    var = F.when(n_wh >= 2, var_wh).when(n_h >= 2, var_h).otherwise(F.lit(0.0))
-    sigma = F.greatest(F.sqrt(F.greatest(var, F.lit(0.0))), F.sqrt(F.greatest(expected, F.lit(0.0))), F.lit(1.0))
-    z = (F.col("x") - expected) / sigma
-    out = scored.withColumn("expected", expected).withColumn("z_score", z)
-    return out.select(
-        "vehicleFactory", "hour_start", "weekday", "hour_of_day", "vehicles", "expected", "z_score",
-        F.coalesce(F.abs("z_score") >= z_threshold, F.lit(False)).alias("is_anomaly"),
-        F.when(F.col("z_score") >= z_threshold, "high").when(F.col("z_score") <= -z_threshold, "low").alias("direction"),
-    )
+    """Every manufacturer-hour scored against its normal activity for that weekday and hour of day."""
+    return act.anomaly_scores(hourly_activity_grid(spark, data_dir), z_threshold)

@@ -9,6 +9,8 @@ Minutes are kept apart because some times lie in the future and count only later
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,3 +43,8 @@ def start_layer_times(rows: DataFrame, table_path: str, checkpoint: str, once: b
 def read_layer_times(spark: SparkSession, table_path: str) -> DataFrame:
     """The table, in the shape of layer rows: polls at whole minutes find in it what they would find in the layers."""
     return _table(table_path).read(spark)
+
+
+def tracked_layers(table_path: str, names: Sequence[str] = ("ods", "dwd", "alarm")) -> dict[str, Callable[[SparkSession], DataFrame]]:
+    """Readers for the freshness watch that look into the table instead of the layers."""
+    return {name: lambda spark, name=name: read_layer_times(spark, table_path).where(F.col("sourceType") == name) for name in names}
