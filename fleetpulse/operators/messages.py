@@ -188,13 +188,15 @@ def field_profile(messages: DataFrame) -> DataFrame:
                 .when(kind.startswith("OBJECT"), "object").otherwise("number"))
 
     def of_text(value: Column) -> Column:
-        return (F.when(value.isNull(), "null").when(value.isin("true", "false"), "boolean")
-                .when(value.startswith("["), "array").when(value.startswith("{"), "object")
-                .when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), "number").otherwise("string"))
-
-    # Variants refuse objects that repeat a name further down; there the text of a value tells its type.
-    fields = F.coalesce(typed(F.map_entries(F.from_json("value", "map<string, variant>")), of_variant),
-                        typed(F.map_entries(F.from_json("value", "map<string, string>")), of_text))
+        return (F.when(value.isNull(), "null").when(value.startswith("s"), "string").when(value.isin("true", "false"), "boolean")
+                .when(value.startswith("["), "array").when(value.startswith("{"), "object").otherwise("number"))
+
+    # Variants refuse objects that repeat a name further down. There the text of a value tells its type, once every
+    # quoted text, names included, begins with an s of its own.
+    marked = F.regexp_replace("value", r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+    texts = F.transform(F.map_entries(F.from_json(marked, "map<string, string>")),
+                        lambda e: F.struct(F.substring(e["key"], 2, 2 ** 31 - 1).alias("key"), e["value"].alias("value")))
+    fields = F.coalesce(typed(F.map_entries(F.from_json("value", "map<string, variant>")), of_variant), typed(texts, of_text))
     last_of_name = F.filter("fields", lambda e, i: ~F.exists(
         F.slice("fields", i + 2, F.size("fields")), lambda later: later["name"] == e["name"]))
     # One entry without a field per message counts the topic's messages in the same pass.

@@ -135,3 +135,13 @@ def test_field_profile_of_odd_payloads(spark):
     assert {(r.field, r.json_type, r.messages, r.share) for r in got} == {
         ("a", "string", 1, 0.25), ("o", "object", 1, 0.25), ("s", "string", 1, 0.25),
         ("a", "null", 1, 0.25), ("l", "array", 1, 0.25), ("n", "number", 1, 0.25)}
+
+
+def test_field_types_where_an_inner_object_repeats_a_name(spark):
+    # Payload made up for the test: texts that look like other types, next to an inner object with a repeated name.
+    fields = '"a":"123","b":"true","c":{"x":1,"x":"2"},"d":-5.0e1,"e":["s"],"f":null,"g":false,"h":"{\\"q\\":1}","":"","a\\"b":1'
+    value = '{"vehicleFactory":"F1","vin":"V1","year":23,"month":6,"day":19,"hours":1,"minutes":2,"seconds":3,' + fields + "}"
+    found = {r.field: r.json_type for r in ops.field_profile(_messages(spark, [value])).collect()}
+    expected = {"a": "string", "b": "string", "c": "object", "d": "number", "e": "array", "f": "null", "g": "boolean", "h": "string",
+                "": "string", 'a"b': "number", "vin": "string", "year": "number"}
+    assert expected.items() <= found.items()
