@@ -1,8 +1,9 @@
 """Keep one of all lines that are equal or nearly equal across documents.
 
-Every line gets a MinHash signature of its character shingles, cut into bands;
-lines that agree on a band are compared exactly, and a distributed union-find
-turns the links into groups. The first line of each group stays.
+One pass over the texts gives every line an id made from its bytes and a MinHash
+signature of its character shingles, cut into bands. Lines that agree on a band are
+compared exactly, and a distributed union-find turns the links into groups. The first
+line of each group stays. Texts are read again only for lines that may have a link.
 """
 
 from __future__ import annotations
@@ -15,40 +16,86 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import stored
-from fleetpulse.llm.text_arrays import letter_sets, letter_shingles, mix, slices
+from fleetpulse.llm.storage import small_side, stored
+from fleetpulse.llm.text_arrays import (
+    fixed_lists, letter_sets, mix, parity_sketches, slices, span_hashes, text_bytes, word_spans)
 from fleetpulse.llm.verified_links import linked_groups
 
 SHINGLE = 5            # characters
-BANDS, ROWS = 8, 3     # a pair of similarity 0.8 meets in one of the bands with probability 0.997
+BANDS, ROWS = 9, 4     # a pair of similarity 0.8 meets in one of the bands with probability 0.992
+SKETCH_WORDS = 4       # longs in the sketch of a line
 _U = np.uint64
-
-
-def _band_keys(lines: pa.Array, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """One key per line and band; the second array tells which lines have any shingle."""
-    rows, hashes = letter_shingles(lines, SHINGLE)
-    filled, first = np.unique(rows, return_index=True)
-    keys = np.zeros((len(filled), BANDS), _U)
-    short = (mix(hashes) >> _U(32)).astype(np.uint32)
+_LINES = "doc_id long, line_no long, id long, size long, sketch array<long>, bands array<long>"
+
+
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes, and start, end, row and id of every line; a blank line has id 0."""
+    data, offsets = text_bytes(texts)
+    breaks = np.flatnonzero(data == 10)
+    rows = np.concatenate([np.arange(len(texts)), np.searchsorted(offsets, breaks, side="right") - 1])
+    starts = np.concatenate([offsets[:-1], breaks + 1])
+    order = np.lexsort((starts, rows))
+    starts, rows = starts[order], rows[order]
+    ends = np.append(starts[1:], len(data) + 1) - 1
+    last = np.append(rows[1:] != rows[:-1], True)
+    ends[last] = offsets[rows[last] + 1]
+    words = word_spans(data, offsets)[0]
+    filled = np.searchsorted(words, ends) > np.searchsorted(words, starts)
+    ids = np.zeros(len(starts), _U)
+    ids[filled] = mix(span_hashes(data, starts[filled], ends[filled]) + (ends - starts)[filled].astype(_U)) | _U(1)
+    return data, starts, ends, rows, ids.view(np.int64)
+
+
+def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given spans, which ascend, as a text column."""
+    size = ends - starts
+    at = np.arange(size.sum()) + np.repeat(starts - (np.cumsum(size) - size), size)
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(data[at]))
+
+
+def _band_keys(keys: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
+    """MinHash of every set, ``BANDS`` keys each; no set is empty."""
+    first = np.cumsum(counts) - counts
+    short = (keys >> _U(20)).astype(np.uint32)
+    found = np.zeros((len(counts), BANDS), _U)
     draw = np.random.default_rng(seed).integers(0, 1 << 32, (BANDS, ROWS, 2), dtype=np.uint64).astype(np.uint32)
     for band in range(BANDS):
         for times, plus in draw[band]:
-            lowest = np.minimum.reduceat(short * (times | np.uint32(1)) + plus, first) if len(filled) else short
-            keys[:, band] = mix(keys[:, band] + lowest.astype(_U) + _U(band + 1))
-    return keys, filled
-
-
-def _signed_lines(seed: int):
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "line"):
-                keys, filled = _band_keys(batch.column("line"), seed)
-                ends = np.arange(0, len(filled) * BANDS + 1, BANDS, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(filled)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))],
-                    names=["id", "keys"])
-    return sign
+            lowest = np.minimum.reduceat(short * (times | np.uint32(1)) + plus, first)
+            found[:, band] = mix(found[:, band] + lowest.astype(_U) + _U(band + 1))
+    return found
+
+
+def _sign(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """One row per line; of equal lines in a slice of texts only the first carries a signature."""
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            valid = batch.filter(batch.column("text").is_valid())
+            data, starts, ends, rows, ids = _lines(valid.column("text"))
+            signed, at = np.unique(ids, return_index=True)
+            at = np.sort(at[signed != 0])
+            keys, counts = letter_sets(_texts(data, starts[at], ends[at]), SHINGLE)
+            place = np.full(len(ids), -1)
+            place[at] = np.arange(len(at))
+            places = pa.array(place, mask=place < 0)
+            bands = _band_keys(keys, counts, seed).ravel().view(np.int64) if len(at) else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([
+                valid.column("doc_id").take(pa.array(rows)), pa.array(np.arange(len(rows)) - np.searchsorted(rows, rows)),
+                pa.array(ids, mask=ids == 0), pa.array(counts.astype(np.int64)).take(places),
+                fixed_lists(parity_sketches(keys, len(at), SKETCH_WORDS), SKETCH_WORDS).take(places),
+                fixed_lists(bands, BANDS).take(places)], names=["doc_id", "line_no", "id", "size", "sketch", "bands"])
+
+
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text of those lines of each document whose ids are wanted of it."""
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            data, starts, ends, rows, ids = _lines(batch.column("text"))
+            wanted = batch.column("wanted")
+            chosen = np.isin(ids, wanted.flatten().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(ids[chosen]), _texts(data, starts[chosen], ends[chosen]).cast(pa.string())],
+                                             names=["id", "text"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, seed: int = 23) -> DataFrame:
@@ -57,39 +104,41 @@ def repeated_lines(docs: DataFrame, percent: int = 80, seed: int = 23) -> DataFr
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row
     per line: ``doc_id, line_no`` (from 0), ``first_doc_id, first_line_no`` (the line of
     its group with the smallest document and number) and ``kept``. Blank lines are
-    always kept and form no group. Null texts have no lines.
+    always kept and form no group. Null texts have no lines, and an empty table gives an
+    empty result. Rows that share a ``doc_id`` also share their decisions.
     """
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line")) \
-        .withColumn("id", F.when(F.trim("line") != "", F.xxhash64("line", F.octet_length("line"))))
-    places = stored(lines.select("doc_id", "line_no", "id"), "line-places")
-    # Equal lines first: one of them stands for all.
-    firsts = stored(places.where("id is not null").groupBy("id")
-                    .agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
-    one_each = firsts.select(F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no"), "id")
-    by_document = one_each.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted_lines"))
-    distinct = lines.join(by_document, "doc_id").where(F.array_contains("wanted_lines", F.col("line_no"))) \
-        .where("id is not null").select("id", "line")
-    signed = stored(distinct.mapInArrow(_signed_lines(seed), "id long, keys array<long>"), "line-signatures")
-    signed = signed.select(F.explode("keys").alias("signature"), F.col("id").alias("a"), F.lit(1).alias("need"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    lines = stored(docs.mapInArrow(partial(_sign, seed=seed), _LINES), "signed-lines")
+    places = lines.select("doc_id", "line_no", "id")
+    first = F.min(F.struct("doc_id", "line_no")).alias("first")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        return distinct.join(wanted, "id", "left_semi").select("id", F.col("line").alias("text"))
-
-    labels = linked_groups(signed, texts_of, partial(letter_sets, width=SHINGLE), percent)
-    grouped = firsts.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    heads = grouped.groupBy("component").agg(F.min("first").alias("head"))
-    heads = stored(grouped.join(stored(heads, "group-heads"), "component").select("id", "head"), "line-heads")
-    head = F.when(F.col("id").isNotNull(), F.col("head"))
+        # Any document that holds a line will do, so its smallest one is asked for it.
+        holders = places.join(small_side(wanted), "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("holder"))
+        holders = stored(holders.groupBy("holder").agg(F.collect_list("id").alias("wanted")), "line-holders")
+        return docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("text", "wanted") \
+            .mapInArrow(_find, "id long, text string").dropDuplicates(["id"])
+
+    signed = lines.where("bands is not null")
+    labels = linked_groups(signed.select(F.explode("bands").alias("signature"), F.col("id").alias("a"), F.lit(1).alias("need")),
+                           signed.select("id", "size", "sketch"), SKETCH_WORDS, texts_of, partial(letter_sets, width=SHINGLE), percent)
+    # Equal lines share their id, nearly equal ones their component.
+    firsts = places.where("id is not null").groupBy("id").agg(first, F.count("*").alias("copies")) \
+        .join(stored(labels, "line-groups"), "id", "left")
+    firsts = stored(firsts.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "id")), "first-lines")
+    heads = firsts.groupBy("component").agg(F.min("first").alias("head"))
+    heads = stored(firsts.join(heads, "component").select("id", "head"), "line-heads")
+    own = F.struct("doc_id", "line_no")
+    head = F.when(F.col("id").isNotNull(), F.coalesce("head", own))     # a line without others like it heads itself
     return places.join(heads, "id", "left").select(
         "doc_id", "line_no", head.doc_id.alias("first_doc_id"), head.line_no.alias("first_line_no"),
-        F.coalesce((head.doc_id == F.col("doc_id")) & (head.line_no == F.col("line_no")), F.lit(True)).alias("kept"))
+        F.coalesce(head.eqNullSafe(own) | F.col("id").isNull(), F.lit(True)).alias("kept"))
 
 
 def without_repeated_lines(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``docs`` with the text of every document reduced to the lines that ``repeated_lines`` keeps."""
     dropped = decisions.where("not kept").groupBy(F.col("doc_id").alias("_id")) \
-        .agg(F.collect_set("line_no").alias("_dropped"))
+        .agg(F.collect_set(F.col("line_no").cast("int")).alias("_dropped"))
     lines = F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.array_contains("_dropped", i), F.lit(False)))
     return docs.join(dropped, docs.doc_id == F.col("_id"), "left") \
         .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))) \

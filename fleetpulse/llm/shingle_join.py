@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import small_side, stored
-from fleetpulse.llm.text_arrays import mix, shingle_sets, slices
+from fleetpulse.llm.text_arrays import fixed_lists, mix, parity_sketches, shingle_sets, slices
 from fleetpulse.llm.verified_links import linked_groups
 
 _U = np.uint64
-_SETS = "doc_id long, n_shingles long, set_a long, set_b long, need int, signatures array<long>"
+_SETS = "doc_id long, n_shingles long, set_a long, set_b long, need int, sketch array<long>, signatures array<long>"
+SKETCH_WORDS = 16      # longs in the sketch of a set
 
 
 class Band(NamedTuple):
@@ -122,9 +123,9 @@ def _signed_sets(width: int, percent: int):
                     batch.column("doc_id").cast(pa.int64()), pa.array(counts.astype(np.int64)),
                     pa.array(_sum_by(at, mix(element), n).view(np.int64)),
                     pa.array(_sum_by(at, mix(element ^ _U(0x5BF03635)), n).view(np.int64)),
-                    pa.array(need),
+                    pa.array(need), fixed_lists(parity_sketches(keys, n, SKETCH_WORDS), SKETCH_WORDS),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(signatures[order].view(np.int64))),
-                ], names=["doc_id", "n_shingles", "set_a", "set_b", "need", "signatures"])
+                ], names=["doc_id", "n_shingles", "set_a", "set_b", "need", "sketch", "signatures"])
     return sign
 
 
@@ -153,7 +154,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     def texts_of(wanted: DataFrame) -> DataFrame:
         return texts.withColumnRenamed("doc_id", "id").join(small_side(wanted), "id", "left_semi")
 
-    labels = linked_groups(signed, texts_of, partial(shingle_sets, width=width), percent)
+    sketches = filled.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch")
+    labels = linked_groups(signed, sketches, SKETCH_WORDS, texts_of, partial(shingle_sets, width=width), percent)
     named = sets.select("doc_id", "n_shingles").join(copies.withColumnRenamed("doc_id", "copy_id"),
                                                      F.col("doc_id") == F.col("copy_id"), "left") \
         .withColumn("first", F.coalesce("first", "doc_id"))

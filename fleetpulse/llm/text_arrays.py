@@ -107,18 +107,23 @@ def _distinct(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.nda
 def letter_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every run of ``width`` characters; a shorter text is one shingle, an empty one has none."""
     data, offsets = text_bytes(column)
-    letters = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(_U)
+    letters = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(_U) + _U(1)
     offsets = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     size = np.diff(offsets)
-    rows = np.repeat(np.arange(len(size)), np.maximum(size - width + 1, (size > 0).astype(np.int64)))
-    first = np.repeat(np.cumsum(np.bincount(rows, minlength=len(size))) - np.bincount(rows, minlength=len(size)),
-                      np.bincount(rows, minlength=len(size)))
-    at = offsets[rows] + np.arange(len(rows)) - first
     multipliers = mix(np.arange(1, width + 1, dtype=_U)) | _U(1)
-    letters = np.concatenate([letters + _U(1), np.zeros(width, _U)])
-    hashes = np.zeros(len(rows), _U)
+    full = np.zeros(max(0, len(letters) - width + 1), _U)
     for i in range(width):
-        hashes += letters[at + i] * multipliers[i] * (at + i < offsets[rows + 1])
+        full += letters[i:i + len(full)] * multipliers[i]
+    row_of = np.repeat(np.arange(len(size)), size)
+    whole = row_of[:len(full)] == row_of[width - 1:] if len(full) else np.zeros(0, bool)
+    rows, hashes = row_of[:len(full)][whole], full[whole]
+    short = np.flatnonzero((size > 0) & (size < width))
+    if len(short):
+        sums = np.zeros(len(short), _U)
+        for i in range(width - 1):
+            has = size[short] > i
+            sums[has] += letters[offsets[short[has]] + i] * multipliers[i]
+        rows, hashes = np.concatenate([rows, short]), np.concatenate([hashes, sums])
     return rows, hashes
 
 
@@ -154,3 +159,19 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         shingles = np.concatenate([shingles, whole + words[short].astype(_U)])
         at = np.concatenate([at, short])
     return _distinct(at, shingles, n_rows)
+
+
+def parity_sketches(keys: np.ndarray, n_rows: int, words: int) -> np.ndarray:
+    """Per row of a shingle set, the parity of the number of shingles that fall on each of ``64 * words`` bits.
+
+    Each bit in which two sketches differ proves a shingle that only one of the sets has.
+    """
+    bits = 64 * words
+    bit = mix(keys & _U((1 << 52) - 1)) % _U(bits)
+    odd = np.bincount((keys >> _U(52)).astype(np.int64) * bits + bit.astype(np.int64), minlength=n_rows * bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def fixed_lists(values: np.ndarray, width: int) -> pa.Array:
+    """``values`` as a list column with ``width`` values in each row."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, width, dtype=np.int32)), pa.array(values))

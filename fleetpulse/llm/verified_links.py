@@ -1,11 +1,12 @@
 """Turn shared signatures into exact links between texts, and the links into groups.
 
-Texts that share a signature are only candidates. Each member of a signature is
-first compared with the smallest member, which joins most true groups at once.
-Members of groups that are still apart are compared next, if small parity sketches
-of their shingle sets leave room for a link: each bit in which two sketches differ
-proves a differing shingle. So thousands of copies cost thousands of comparisons,
-not millions, and no pair that shares a signature is left undecided.
+Texts that share a signature are only candidates. Most of them are told apart by small
+parity sketches of their shingle sets: each bit in which two sketches differ proves a
+differing shingle, so no link is lost, and the texts need not be fetched. The members of
+a signature are first compared with its smallest member, which joins most true groups at
+once; then those that are still apart are compared with each other. So thousands of
+copies cost thousands of comparisons, not millions, and no pair that shares a signature
+is left undecided.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components
-from fleetpulse.llm.storage import stored
-from fleetpulse.llm.text_arrays import mix, slices
+from fleetpulse.llm.storage import small_side, stored
+from fleetpulse.llm.text_arrays import slices
 
-SKETCH_WORDS = 16      # 64 bits each
+BLOCK = 2048           # members of one signature that a task compares with as many others
 _U = np.uint64
 
 #: Distinct shingles of each text, as ascending keys ``row << 52 | hash``, and their number per row.
@@ -43,78 +44,73 @@ def _overlaps(shingler: Shingler):
     return compare
 
 
-def _sketches(shingler: Shingler):
-    """Per text, the parity of the number of shingles that fall on each bit of the sketch."""
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = 64 * SKETCH_WORDS
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                keys, counts = shingler(batch.column("text"))
-                n = batch.num_rows
-                bit = mix(keys & _U((1 << 52) - 1)) % _U(bits)
-                odd = np.bincount((keys >> _U(52)).astype(np.int64) * bits + bit.astype(np.int64), minlength=n * bits) & 1
-                ends = np.arange(0, n * SKETCH_WORDS + 1, SKETCH_WORDS, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(counts),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)))],
-                    names=["id", "size", "sketch"])
-    return sketch
+def _may_link(percent: int, words: int) -> Column:
+    """Whether sizes and sketches of ``a`` and ``b`` leave room for a similarity of ``percent``."""
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(words))
+    return ((F.col("size") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size") * percent)
+            & (differing * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)))
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, shingler: Shingler) -> DataFrame:
-    """Pairs (a, b) with the number of shingles in both texts and in either."""
+def _links(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingler: Shingler, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose texts have the similarity."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    texts = stored(texts_of(wanted), "candidate-texts")
     text_b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     text_a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    return (pairs.join(text_b, "b").join(text_a, "a").select("a", "b", "text_a", "text_b")
-            .mapInArrow(_overlaps(shingler), "a long, b long, common long, either long"))
+    compared = pairs.join(text_b, "b").join(text_a, "a").select("a", "b", "text_a", "text_b") \
+        .mapInArrow(_overlaps(shingler), "a long, b long, common long, either long")
+    return stored(compared.where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b"), "links")
 
 
-def linked_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingler: Shingler,
-                  percent: int) -> DataFrame:
+def _pairs_within(members: DataFrame, possible: Column) -> DataFrame:
+    """Pairs of members of one signature that belong to different components and may link.
+
+    Large signatures are cut into blocks, and every two blocks meet in a task of their own.
+    """
+    blocks = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                              F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    open_members = stored(members.join(stored(blocks.where("low < high").select("signature", "blocks"), "split-signatures"), "signature")
+                          .withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")), "open-members")
+    values = ["signature", "a", "component", "size", "sketch", "block"]
+    left = open_members.select(*values, F.explode(F.sequence("block", F.col("blocks") - 1)).alias("with"))
+    right = open_members.select(*values, F.explode(F.sequence(F.lit(0), "block")).alias("with")) \
+        .toDF("signature", "b", "component_b", "size_b", "sketch_b", "block_b", "with_b")
+    meet = (left["signature"] == right["signature"]) & (F.col("with") == F.col("block_b")) & (F.col("block") == F.col("with_b"))
+    once = (F.col("block") < F.col("block_b")) | (F.col("a") < F.col("b"))
+    return left.join(right, meet & once & (F.col("component") != F.col("component_b")) & possible) \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def linked_groups(signed: DataFrame, sketches: DataFrame, words: int, texts_of: Callable[[DataFrame], DataFrame],
+                  shingler: Shingler, percent: int) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of ``percent`` or more: ``(id, component)``.
 
     ``signed`` holds one row ``(signature, a, need)`` for each signature of text ``a``,
     where ``need`` is the least number of signatures that ``a`` shares with others if it
-    has a link at all; ``texts_of`` returns ``(id, text)`` for a table of wanted ``id``.
-    Texts without a link do not appear in the result.
+    has a link at all. ``sketches`` holds ``(id, size, sketch)``, the number of shingles
+    and ``words`` longs of ``parity_sketches``; ``texts_of`` returns ``(id, text)`` for a
+    table of wanted ``id``. Texts without a link do not appear in the result.
     """
-    # Both uses of the signatures read one shuffle.
+    # Both uses of the signatures read one shuffle. A text may sign in several rows.
     dealt = signed.repartition("signature")
-    common = dealt.groupBy("signature").agg(F.count("a").alias("members"), F.max("need").alias("most")) \
-        .where("members > 1").select("signature")
-    shared = stored(dealt.join(common, "signature"), "shared-signatures")
-    able = shared.groupBy("a").agg(F.count(F.lit(1)).alias("shares"), F.min("need").alias("need")).where("shares >= need")
-    shared = stored(shared.drop("need").join(stored(able.select("a"), "able"), "a", "left_semi"), "able-signatures")
-    pivots = (shared.groupBy("signature").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("members"))
-              .where("members > 1").drop("members"))
-    members = stored(shared.join(stored(pivots, "pivots"), "signature"), "members")
-    candidates = stored(members.where("a <> b").select("a", "b").distinct(), "candidates")
-    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
-    texts = stored(texts_of(wanted), "candidate-texts")
-    compared = stored(_compared(candidates, texts, shingler), "compared")
-    alike = F.col("common") * 100 >= F.col("either") * percent
-    links = compared.where(alike).select("a", "b")
+    common = dealt.groupBy("signature").agg(F.min("a").alias("first"), F.max("a").alias("last")).where("first < last")
+    shared = stored(dealt.join(common.select("signature"), "signature").distinct(), "shared-signatures")
+    able = stored(shared.groupBy("a").agg(F.count("*").alias("shares"), F.min("need").alias("need")).where("shares >= need").select("a"), "able")
+    members = shared.select("signature", "a").join(small_side(able), "a", "left_semi")
+    pivots = members.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
+    members = stored(members.join(pivots, "signature"), "members")
+    sketches = stored(sketches.join(small_side(able), F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"]), "sketches")
+    of_a = sketches.select(F.col("id").alias("a"), "size", "sketch")
+    of_b = sketches.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
+    possible = _may_link(percent, words)
+    pairs = members.where("a <> b").select("a", "b").distinct().join(of_a, "a").join(of_b, "b").where(possible).select("a", "b")
+    links = _links(stored(pairs, "candidates"), texts_of, shingler, percent)
     labels = connected_components(links)
 
-    # Distances to the shared smallest member bound the distance between two members from below.
-    distance = compared.select("a", "b", (1 - F.col("common") / F.col("either")).alias("apart"))
-    placed = stored(members.join(distance, ["a", "b"], "left").fillna(0.0, ["apart"])
-                    .join(labels.select(F.col("id").alias("a"), "component"), "a", "left")
-                    .withColumn("component", F.coalesce("component", "a")), "placed")
-    split = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("signature"))
-    sketches = stored(texts.mapInArrow(_sketches(shingler), "id long, size long, sketch array<long>"), "sketches")
-    left = stored(placed.join(stored(split, "split-signatures"), "signature", "left_semi")
-                  .join(sketches.withColumnRenamed("id", "a"), "a"), "open-members")
-    left = left.select("signature", "a", "apart", "component", "size", "sketch")
-    right = left.toDF("signature", "b", "apart_b", "component_b", "size_b", "sketch_b")
-    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
-    rest = (left.join(right, "signature")
-            .where((F.col("component") < F.col("component_b"))
-                   & (F.abs(F.col("apart") - F.col("apart_b")) <= (100 - percent) / 100 + 1e-9)
-                   & (F.col("size") * 100 >= F.col("size_b") * percent)
-                   & (F.col("size_b") * 100 >= F.col("size") * percent)
-                   & (differing * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)))
-            .select("a", "b").distinct())
-    more = stored(_compared(stored(rest, "rest"), texts, shingler).where(alike).select("a", "b"), "more-links")
+    placed = members.select("signature", "a").join(of_a, "a").join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
+        .withColumn("component", F.coalesce("component", "a"))
+    rest = stored(_pairs_within(placed, possible), "rest")
+    if rest.isEmpty():
+        return labels
+    more = _links(rest, texts_of, shingler, percent)
     return labels if more.isEmpty() else connected_components(links.unionAll(more))
