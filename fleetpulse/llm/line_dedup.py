@@ -23,7 +23,7 @@ from fleetpulse.llm.verified_links import linked_groups
 
 SHINGLE = 5            # characters
 BANDS, ROWS = 9, 4     # a pair of similarity 0.8 meets in one of the bands with probability 0.992
-SKETCH_WORDS = 4       # longs in the sketch of a line
+SKETCH_WORDS = 8       # longs in the sketch of a line
 _U = np.uint64
 _LINES = "doc_id long, line_no long, id long, size long, sketch array<long>, bands array<long>"
 

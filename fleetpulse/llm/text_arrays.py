@@ -165,9 +165,10 @@ def parity_sketches(keys: np.ndarray, n_rows: int, words: int) -> np.ndarray:
     """Per row of a shingle set, the parity of the number of shingles that fall on each of ``64 * words`` bits.
 
     Each bit in which two sketches differ proves a shingle that only one of the sets has.
+    ``words`` is a power of 2.
     """
     bits = 64 * words
-    bit = mix(keys & _U((1 << 52) - 1)) % _U(bits)
+    bit = keys & _U(bits - 1)
     odd = np.bincount((keys >> _U(52)).astype(np.int64) * bits + bit.astype(np.int64), minlength=n_rows * bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 

@@ -96,18 +96,17 @@ def linked_groups(signed: DataFrame, sketches: DataFrame, words: int, texts_of:
     common = dealt.groupBy("signature").agg(F.min("a").alias("first"), F.max("a").alias("last")).where("first < last")
     shared = stored(dealt.join(common.select("signature"), "signature").distinct(), "shared-signatures")
     able = stored(shared.groupBy("a").agg(F.count("*").alias("shares"), F.min("need").alias("need")).where("shares >= need").select("a"), "able")
-    members = shared.select("signature", "a").join(small_side(able), "a", "left_semi")
-    pivots = members.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
-    members = stored(members.join(pivots, "signature"), "members")
+    members = stored(shared.select("signature", "a").join(small_side(able), "a", "left_semi"), "members")
     sketches = stored(sketches.join(small_side(able), F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"]), "sketches")
     of_a = sketches.select(F.col("id").alias("a"), "size", "sketch")
     of_b = sketches.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
     possible = _may_link(percent, words)
-    pairs = members.where("a <> b").select("a", "b").distinct().join(of_a, "a").join(of_b, "b").where(possible).select("a", "b")
-    links = _links(stored(pairs, "candidates"), texts_of, shingler, percent)
-    labels = connected_components(links)
 
-    placed = members.select("signature", "a").join(of_a, "a").join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
+    pivots = members.groupBy("signature").agg(F.min("a").alias("b"))
+    pairs = members.join(pivots, "signature").where("a <> b").select("a", "b").distinct()
+    links = _links(stored(pairs.join(of_a, "a").join(of_b, "b").where(possible).select("a", "b"), "candidates"), texts_of, shingler, percent)
+    labels = connected_components(links)
+    placed = members.join(of_a, "a").join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
         .withColumn("component", F.coalesce("component", "a"))
     rest = stored(_pairs_within(placed, possible), "rest")
     if rest.isEmpty():
