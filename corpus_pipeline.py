@@ -31,8 +31,8 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group linked by three-word shingles at 90 % similarity."""
-    groups = similar_documents(docs, width=3, percent=90)
+    """Keep one document of each group linked by five-word shingles at 85 % similarity."""
+    groups = similar_documents(docs, width=5, percent=85)
     return _without(docs, groups.where("doc_id <> component_id"), "near-copies")
 
 
