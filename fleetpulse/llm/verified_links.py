@@ -12,6 +12,7 @@ is left undecided.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.storage import small_side, stored
 from fleetpulse.llm.text_arrays import slices
 
+FOLDED = 4             # longs of a sketch that travel with each signature
 BLOCK = 2048           # members of one signature that a task compares with as many others
 _U = np.uint64
 
@@ -44,6 +46,12 @@ def _overlaps(shingler: Shingler):
     return compare
 
 
+def _folded(words: int) -> Column:
+    """A sketch of ``FOLDED`` longs made from one of ``words``; it still proves a difference for each differing bit."""
+    parts = [[F.col("sketch")[i] for i in range(k, words, FOLDED)] for k in range(min(words, FOLDED))]
+    return F.array(*(reduce(Column.bitwiseXOR, part) for part in parts))
+
+
 def _may_link(percent: int, words: int) -> Column:
     """Whether sizes and sketches of ``a`` and ``b`` leave room for a similarity of ``percent``."""
     differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(words))
@@ -106,9 +114,11 @@ def linked_groups(signed: DataFrame, sketches: DataFrame, words: int, texts_of:
     pairs = members.join(pivots, "signature").where("a <> b").select("a", "b").distinct()
     links = _links(stored(pairs.join(of_a, "a").join(of_b, "b").where(possible).select("a", "b"), "candidates"), texts_of, shingler, percent)
     labels = connected_components(links)
-    placed = members.join(of_a, "a").join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
+    # Members meet with short sketches, as each travels with every signature; the pairs left are held against the full ones.
+    placed = members.join(of_a.withColumn("sketch", _folded(words)), "a").join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
         .withColumn("component", F.coalesce("component", "a"))
-    rest = stored(_pairs_within(placed, possible), "rest")
+    rest = _pairs_within(placed, _may_link(percent, min(words, FOLDED)))
+    rest = stored(rest.join(of_a, "a").join(of_b, "b").where(possible).select("a", "b"), "rest")
     if rest.isEmpty():
         return labels
     more = _links(rest, texts_of, shingler, percent)
