@@ -77,8 +77,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), v
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored.
     A document's size is its number of words (null text: 0). Returns one row per
-    document: ``doc_id, source, size, source_size, target`` (its source's target),
-    ``copies`` and ``taken`` (``copies * size``). The same input gives the same mix.
+    document: ``doc_id, size, source_size, target`` (its source's target), ``taken``
+    (``copies * size``), ``source`` and ``copies``. The same input gives the same mix.
     Rows that share an id, or have none, share their number of copies. An empty
     table gives an empty result.
     """
@@ -114,5 +114,5 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), v
 
     copies = F.col("base") + F.coalesce("one", F.lit(0))
     return (planned.join(extra, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-            .select("doc_id", "source", "size", "source_size", F.col("target").cast("double").alias("target"),
-                    copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", F.col("target").cast("double").alias("target"),
+                    (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")))

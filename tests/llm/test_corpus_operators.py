@@ -74,6 +74,7 @@ def test_shingle_join_equals_brute_force(docs, nothing):
 def test_mix_takes_every_source_near_its_target(docs, nothing, spark):
     rows = [(i, passage(i, 20 + i % 50), None, "abc"[i % 3 if i % 5 else 0]) for i in range(600)]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).toPandas()
+    assert list(mixed.columns) == ["doc_id", "size", "source_size", "target", "taken", "source", "copies"]
     for _, part in mixed.groupby("source"):
         assert abs(part.taken.sum() - part.target.iloc[0]) <= 0.03 * part.target.iloc[0]
     assert mixed.copies.max() <= 2 and abs(mixed.target.groupby(mixed.source).first().sum() / mixed["size"].sum() - 1.5) < 1e-9
