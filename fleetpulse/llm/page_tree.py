@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 
-_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
-# The content of some elements is no markup: nothing but their own closing tag ends them, so each is one token.
-_VERBATIM = rf"<(?i:(script|style|textarea|title|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z))"
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|{_VERBATIM}|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>", re.S)
+# Quotes only mean something where a value starts; a value whose quote never closes ends at white space or ">".
+_ATTRIBUTES = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*+)|/)")
+# The content of these elements is no markup: nothing but their own closing tag ends them.
+_VERBATIM = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in "script style textarea title noscript iframe".split()}
+# Python refuses to read longer numbers.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{4000,};?")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 _SPACE = re.compile(r"\s+")
@@ -40,6 +45,37 @@ _N_OTHER = max(OTHER_NAMES.values()) + 1
 FEATURES = len(GROUPS) + 2 * (1 + _N_OTHER) + 5 + 11
 
 
+def tokens(source: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of every tag; comments and the like have no name.
+
+    An element whose content is no markup is one token without a name. What never
+    ends reaches to the end of the page. The page is read once, however broken it is.
+    """
+    at, size, whole_tags = 0, len(source), True
+    while found := _MARKUP.search(source, at):
+        start, at = found.span()
+        tag, closing, attributes = (found[3] or "").lower(), bool(found[2]), ""
+        if not tag:
+            end = "-->" if found[1] else ">"
+            last = source.find(end, at)
+            at = size if last < 0 else last + len(end)
+        else:
+            inside = _ATTRIBUTES.match(source, at) if whole_tags else None
+            if inside:
+                attributes, at = inside[1], inside.end()
+            else:
+                # Quoted values hide every later end of a tag, so from here on quotes mean nothing.
+                whole_tags, end = False, source.find(">", at)
+                if end < 0:
+                    tag, at = "", size
+                else:
+                    attributes, at = source[at:end], end + 1
+            if tag in _VERBATIM and not closing and not attributes.endswith("/"):
+                last = _VERBATIM[tag].search(source, at)
+                tag, at = "", source.find(">", last.end()) + 1 or size if last else size
+        yield start, at, closing, tag, attributes
+
+
 class Page:
     """``parents[i] < i`` for all nodes but the root; ``runs`` holds (node, text) in page order."""
 
@@ -48,28 +84,33 @@ class Page:
         self.runs: list[tuple[int, str]] = []
         self.linked = [0]
         stack, parts, links, at, silent = [0], [], 0, 0, None
+        open_ = Counter()       # elements on the stack, by tag
 
         def end_run() -> None:
-            text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
+            text = _SPACE.sub(" ", html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", "".join(parts)))).strip()
             if text:
                 self.runs.append((stack[-1], text))
             parts.clear()
 
-        for token in _TOKEN.finditer(source):
-            closing, tag = token[2], (token[3] or "").lower()
+        def leave() -> str:
+            tag = self.tags[stack.pop()]
+            open_[tag] -= 1
+            return tag
+
+        for start, end, closing, tag, attributes in tokens(source):
             if silent:
                 if closing and tag == silent:
-                    silent, at = None, token.end()
+                    silent, at = None, end
                 continue
-            text = source[at:token.start()]
+            text = source[at:start]
             parts.append(text)
             if links:
                 self.linked[stack[-1]] += len(text)
-            at = token.end()
+            at = end
             if not tag:
                 continue
             if tag in SILENT:
-                silent = None if closing or token[4].endswith("/") else tag
+                silent = None if closing or attributes.endswith("/") else tag
             elif tag == "a":
                 links = 0 if closing else 1
             elif tag == "br":
@@ -77,24 +118,24 @@ class Page:
             elif tag in BLOCKS:
                 end_run()
                 if closing:
-                    if tag in (open_ := [self.tags[n] for n in stack[1:]]):
-                        del stack[1 + len(open_) - 1 - open_[::-1].index(tag):]
+                    while open_[tag] and leave() != tag:
+                        pass
                     continue
                 if tag == "html":
                     continue
                 if self.tags[stack[-1]] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
-                    stack.pop()
+                    leave()
                 while len(stack) > 1 and tag in _ENDS.get(self.tags[stack[-1]], ()):
-                    stack.pop()
+                    leave()
                 if tag != "hr":
                     self.parents.append(stack[-1])
                     self.tags.append(tag)
-                    self.attributes.append(token[4])
+                    self.attributes.append(attributes)
                     self.linked.append(0)
                     stack.append(len(self.tags) - 1)
+                    open_[tag] += 1
         if not silent:
-            # A page that was cut off inside a tag ends before it.
-            parts.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", source[at:]))
+            parts.append(source[at:])
         end_run()
 
     def features(self) -> np.ndarray:
