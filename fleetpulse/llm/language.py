@@ -22,7 +22,7 @@ from fleetpulse.llm.text_arrays import slices, text_bytes
 WINDOW = 128           # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 16           # per width
-SAMPLE_ROWS = 500      # labelled documents of each language the network is fitted on, at most
+SAMPLE_ROWS = 500      # labelled documents of each language the network is fitted on, about
 _BLOCK = 32            # windows whose responses fit the processor's cache together
 
 
@@ -70,16 +70,17 @@ def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat.reshape(-1, WINDOW), rows
 
 
-def fit(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 8, seed: int = 9) -> LanguageModel:
-    """Train filters and output layer together on labelled windows."""
+def fit(windows: np.ndarray, labels: np.ndarray, languages: list[str], steps: int = 600, seed: int = 9) -> LanguageModel:
+    """Train filters and output layer together on labelled windows, in at least ``steps`` steps and one pass over all."""
     rng = np.random.default_rng(seed)
     filters = [rng.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS]
     out = rng.normal(0, 0.2, (len(WIDTHS) * FILTERS, max(1, len(languages)))).astype(np.float32)
     model = LanguageModel(languages, filters, out, np.zeros(out.shape[1], np.float32))
 
     def gradients() -> Iterator[list[np.ndarray]]:
-        for _ in range(epochs):
-            for chosen in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 128)):
+        batches = max(1, len(labels) // 128)
+        for _ in range(-(-steps // batches)):
+            for chosen in np.array_split(rng.permutation(len(labels)), batches):
                 x = windows[chosen]
                 h, places = model.pooled(x, where=True)
                 p = np.exp((z := h @ model.out + model.bias) - z.max(axis=1, keepdims=True))
@@ -106,26 +107,21 @@ def _sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for whole in batches:
         for batch in slices(whole, "text"):
             windows, rows = windows_of(batch.column("text"))
-            # Four windows of each document, spread over the whole text.
-            count = np.bincount(rows)[rows]
-            place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            keep = np.flatnonzero((place * 4 // np.maximum(count, 4)) != ((place - 1) * 4 // np.maximum(count, 4)))
+            first = np.searchsorted(rows, np.arange(1, batch.num_rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows[keep])), batch.column("label").take(pa.array(rows[keep])),
-                 pa.array(place[keep]), pa.array([windows[i].tobytes() for i in keep], pa.binary())],
-                names=["doc_id", "label", "place", "bytes"])
+                [batch.column("doc_id"), batch.column("label"),
+                 pa.array([own.tobytes() for own in np.split(windows, first)], pa.binary())], names=["doc_id", "label", "windows"])
 
 
 def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit the network on at most ``sample_rows`` documents of each ``lang`` outside the held-out fifth."""
+    """Fit the network on the whole texts of about ``sample_rows`` documents of each ``lang`` outside the held-out fifth."""
     sample = labelled_sample(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
                              docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang"), "lang", sample_rows, of_each=True)
-    rows = sample.where(F.col("text").rlike(r"\p{L}")) \
-        .mapInArrow(_sample_windows, "doc_id long, label string, place long, bytes binary").toPandas()
-    rows = rows.sort_values(["doc_id", "place"], kind="stable")
+    rows = sample.where(F.col("text").rlike(r"\p{L}")).select("doc_id", "label", "text") \
+        .mapInArrow(_sample_windows, "doc_id long, label string, windows binary").toPandas().sort_values("doc_id", kind="stable")
     languages, labels = np.unique(rows.label.to_numpy(dtype=str), return_inverse=True)
-    windows = np.frombuffer(b"".join(rows.bytes), dtype=np.uint8).reshape(-1, WINDOW)
-    return fit(windows, labels, [str(x) for x in languages])
+    windows = np.frombuffer(b"".join(rows.windows), dtype=np.uint8).reshape(-1, WINDOW)
+    return fit(windows, np.repeat(labels, rows.windows.str.len().to_numpy(dtype=np.int64) // WINDOW), [str(x) for x in languages])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

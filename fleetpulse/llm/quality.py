@@ -20,7 +20,8 @@ from fleetpulse.llm.labelled_sample import held_out, labelled_sample
 from fleetpulse.llm.text_arrays import slices, text_bytes, word_hashes, word_spans
 
 PASSAGE_WORDS = 64
-SAMPLE_ROWS = 6000     # labelled documents the model is fitted on, at most
+SAMPLE_ROWS = 6000     # labelled documents the model is fitted on, about
+STRETCHES = 512        # rows of features that a document can take on Spark's driver
 _UNITS, _GATE = 24, 12
 
 # One class for every ASCII mark, one each for digits, capitals, small letters, spaces, line ends, rest.
@@ -126,32 +127,34 @@ def fit(x: np.ndarray, bags: np.ndarray, y: np.ndarray, epochs: int = 40, seed:
     return model
 
 
+def _stretches(x: np.ndarray) -> np.ndarray:
+    """Passages of one document; those of a very long one as the means of STRETCHES equal parts of it."""
+    if len(x) <= STRETCHES:
+        return x
+    first = np.arange(STRETCHES) * len(x) // STRETCHES
+    return np.add.reduceat(x, first, axis=0) / np.diff(np.append(first, len(x)))[:, None].astype(np.float32)
+
+
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
             x, rows = passages(batch.column("text"))
-            # Long documents teach through at most 64 passages, spread over the whole text.
-            place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-            count = np.bincount(rows)[rows]
-            keep = (place * 64 // np.maximum(count, 64)) != ((place - 1) * 64 // np.maximum(count, 64))
+            bags = np.split(x, np.searchsorted(rows, np.arange(1, batch.num_rows)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows[keep])), batch.column("label").take(pa.array(rows[keep])),
-                 pa.array(place[keep]), pa.array(list(x[keep]), pa.list_(pa.float32()))],
-                names=["doc_id", "label", "place", "x"])
+                [batch.column("doc_id"), batch.column("label"), pa.array([_stretches(b).tobytes() for b in bags], pa.binary())],
+                names=["doc_id", "label", "passages"])
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit the model on at most ``sample_rows`` labelled documents outside the held-out fifth."""
+    """Fit the model on the whole texts of about ``sample_rows`` labelled documents outside the held-out fifth."""
     sample = labelled_sample(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
                              labels.select("doc_id", F.col("quality").cast("double").alias("quality")),
                              "quality", sample_rows)
-    rows = sample.mapInArrow(_bags, "doc_id long, label double, place long, x array<float>").toPandas()
-    rows = rows.sort_values(["doc_id", "place"], kind="stable")
-    if not len(rows):
-        return fit(np.zeros((0, FEATURES)), np.zeros(0, np.int64), np.zeros(0))
-    ids, bags = np.unique(rows.doc_id.to_numpy(), return_inverse=True)
-    first = np.searchsorted(bags, np.arange(len(ids)))
-    return fit(np.stack(rows.x.to_list()).astype(np.float64), bags, rows.label.to_numpy()[first])
+    rows = sample.select("doc_id", "label", "text").mapInArrow(_bags, "doc_id long, label double, passages binary") \
+        .toPandas().sort_values("doc_id", kind="stable")
+    bags = [np.frombuffer(b, dtype=np.float32).reshape(-1, FEATURES) for b in rows.passages]
+    return fit(np.concatenate([np.zeros((0, FEATURES), np.float32), *bags]),
+               np.repeat(np.arange(len(bags)), [len(b) for b in bags]), rows.label.to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
