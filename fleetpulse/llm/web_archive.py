@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import stored
 
-FILE_BYTES = 32 << 20      # a reader holds one archive file in memory
+FILE_BYTES = 32 << 20      # usual size of an archive file
+MOST_BYTES = 256 << 20     # no file is larger, unless one page is: a reader holds a file in memory
+SIZE_BORDERS = [64 << 10, 2 << 20]      # payloads of very different sizes go to files of their own
+BATCH_BYTES = 16 << 20     # payloads that a reader hands on together
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = ("page_id long, record_id string, record_type string, payload_bytes long, "
@@ -81,21 +84,39 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 1000) -> None:
     rows = pages.select(F.coalesce(F.col("page_id").cast("long"), F.lit(-1)).alias("page_id"), "url", html.alias("html")) \
         .withColumn("payload_bytes", F.octet_length("html").cast("long")).withColumn("payload_digest", F.sha1("html"))
     headers = stored(rows.drop("url", "html"), "payload-headers")
-    total, count = headers.agg(F.sum("payload_bytes"), F.count(F.lit(1))).first()
     revisits = stored(resolve_revisits(headers, min_bytes).distinct(), "revisits")
     records = rows.join(revisits.withColumnRenamed("page_id", "repeat_id"), F.col("page_id") == F.col("repeat_id"), "left")
     named = {c: records[c] for c in ("page_id", "url", "html", "payload_bytes", "payload_digest", "original")}
-    per_file = max(1, FILE_BYTES // ((total or 0) // max(count, 1) + 1000))
     # The separator between lines of text is what WARC puts after each record.
-    records.select(_record(named).alias("value")).write.option("lineSep", _END) \
-        .option("maxRecordsPerFile", per_file).text(path)
+    lines = records.select(_record(named).alias("value"), "payload_bytes")
+    for i, (low, high, per_file) in enumerate(_file_plan(headers)):
+        lines.where((F.col("payload_bytes") >= low) & (F.col("payload_bytes") < high)).select("value") \
+            .write.mode("append" if i else "error").option("lineSep", _END).option("maxRecordsPerFile", per_file).text(path)
+
+
+def _file_plan(headers: DataFrame) -> list[tuple[int, int, int]]:
+    """Ranges of payload sizes that are written together, and how many records a file of each holds."""
+    def records_per_file(mean: float, largest: int) -> tuple[int, int]:
+        usual = max(1, int(FILE_BYTES // (mean + 1000)))
+        return usual, min(usual, max(1, MOST_BYTES // (largest + 1000)))
+
+    borders = [0, *SIZE_BORDERS, 1 << 62]
+    level = sum((F.col("payload_bytes") >= b).cast("int") for b in SIZE_BORDERS)
+    found = headers.groupBy(level.alias("level")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("payload_bytes").alias("total"), F.max("payload_bytes").alias("largest")) \
+        .orderBy("level").collect()
+    usual, safe = records_per_file(sum(r.total for r in found) / max(1, sum(r.n for r in found)),
+                                   max((r.largest for r in found), default=0))
+    if usual == safe:
+        return [(0, borders[-1], usual)]
+    return [(borders[r.level], borders[r.level + 1], records_per_file(r.total / r.n, r.largest)[1]) for r in found]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split(" ")[0] for c in _RECORDS.split(", ")]
     for batch in batches:
         for content in batch.column("content"):
-            data, at, rows = memoryview(content.as_buffer()), 0, []
+            data, at, rows, held = memoryview(content.as_buffer()), 0, [], 0
             while at < len(data):
                 text = bytes(data[at:at + 8192])
                 head = text[:text.index(b"\r\n\r\n")] if b"\r\n\r\n" in text else \
@@ -112,10 +133,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                              else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                              fields.get("WARC-Refers-To"), payload if response else None))
                 at += 4
-                if len(rows) == 500:
+                held += len(payload)
+                if len(rows) == 500 or held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names) \
                         .cast(_ARROW)
-                    rows = []
+                    rows, held = [], 0
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names).cast(_ARROW)
 
