@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
+from math import exp, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,21 @@ class Band(NamedTuple):
     need: int
 
 
+def _blank_groups(size: int, groups: int) -> int:
+    """How many spare groups of two partitions cover those that a set of ``size`` elements leaves half empty.
+
+    Were they not covered, the empty partitions of large sets would have to sign, and
+    large sets that have nothing in common would meet there.
+    """
+    blank = 2
+    while blank < groups // 2:
+        expected = 2 * (groups + blank) * exp(-size / (2 * (groups + blank)))
+        if blank >= expected + 3 * sqrt(expected):
+            break
+        blank += 1
+    return blank
+
+
 def size_bands(percent: int, largest: int) -> list[Band]:
     """Bands up to ``largest`` elements for a similarity of ``percent`` or more.
 
@@ -64,7 +80,8 @@ def size_bands(percent: int, largest: int) -> list[Band]:
             bands.append(Band(low, high, apart // 2 + 1 + need, 3, 2, 1, need))
         else:
             need = 1 + apart // 16
-            bands.append(Band(low, high, apart // 2 + 2 + need, 2, 1, 2, need))
+            blank = _blank_groups(percent * low // 100, apart // 2 + need)
+            bands.append(Band(low, high, apart // 2 + blank + need, 2, 1, blank, need))
         low = high + 1
     return bands
 

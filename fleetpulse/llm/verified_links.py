@@ -12,18 +12,17 @@ is left undecided.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.storage import small_side, stored
 from fleetpulse.llm.text_arrays import slices
 
-FOLDED = 4             # longs of a sketch that travel with each signature
 BLOCK = 2048           # members of one signature that a task compares with as many others
 _U = np.uint64
 
@@ -46,12 +45,6 @@ def _overlaps(shingler: Shingler):
     return compare
 
 
-def _folded(words: int) -> Column:
-    """A sketch of ``FOLDED`` longs made from one of ``words``; it still proves a difference for each differing bit."""
-    parts = [[F.col("sketch")[i] for i in range(k, words, FOLDED)] for k in range(min(words, FOLDED))]
-    return F.array(*(reduce(Column.bitwiseXOR, part) for part in parts))
-
-
 def _may_link(percent: int, words: int) -> Column:
     """Whether sizes and sketches of ``a`` and ``b`` leave room for a similarity of ``percent``."""
     differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(words))
@@ -70,18 +63,28 @@ def _links(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingle
     return stored(compared.where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b"), "links")
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """Members of signatures that hold pairs not yet decided, and the number of blocks of each such signature.
+
+    Every pair with a signature's smallest member has been compared, so only the others
+    count, and only if they belong to different components.
+    """
+    alike = Window.partitionBy("signature")
+    return members.withColumn("pivot", F.min("a").over(alike)).where("a <> pivot") \
+        .withColumn("low", F.min("component").over(alike)).withColumn("high", F.max("component").over(alike)) \
+        .withColumn("blocks", F.ceil(F.count("*").over(alike) / BLOCK).cast("int")) \
+        .where("low < high").select("signature", "a", "component", "blocks")
+
+
 def _pairs_within(members: DataFrame, possible: Column) -> DataFrame:
     """Pairs of members of one signature that belong to different components and may link.
 
     Large signatures are cut into blocks, and every two blocks meet in a task of their own.
     """
-    blocks = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    open_members = stored(members.join(stored(blocks.where("low < high").select("signature", "blocks"), "split-signatures"), "signature")
-                          .withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")), "open-members")
+    members = stored(members.withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")), "open-members")
     values = ["signature", "a", "component", "size", "sketch", "block"]
-    left = open_members.select(*values, F.explode(F.sequence("block", F.col("blocks") - 1)).alias("with"))
-    right = open_members.select(*values, F.explode(F.sequence(F.lit(0), "block")).alias("with")) \
+    left = members.select(*values, F.explode(F.sequence("block", F.col("blocks") - 1)).alias("with"))
+    right = members.select(*values, F.explode(F.sequence(F.lit(0), "block")).alias("with")) \
         .toDF("signature", "b", "component_b", "size_b", "sketch_b", "block_b", "with_b")
     meet = (left["signature"] == right["signature"]) & (F.col("with") == F.col("block_b")) & (F.col("block") == F.col("with_b"))
     once = (F.col("block") < F.col("block_b")) | (F.col("a") < F.col("b"))
@@ -93,32 +96,32 @@ def linked_groups(signed: DataFrame, sketches: DataFrame, words: int, texts_of:
                   shingler: Shingler, percent: int) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of ``percent`` or more: ``(id, component)``.
 
-    ``signed`` holds one row ``(signature, a, need)`` for each signature of text ``a``,
-    where ``need`` is the least number of signatures that ``a`` shares with others if it
+    ``signed`` holds one row ``(signature, a)`` for each signature of text ``a``. It may
+    also hold ``need``, the least number of signatures that ``a`` shares with others if it
     has a link at all. ``sketches`` holds ``(id, size, sketch)``, the number of shingles
     and ``words`` longs of ``parity_sketches``; ``texts_of`` returns ``(id, text)`` for a
     table of wanted ``id``. Texts without a link do not appear in the result.
     """
-    # Both uses of the signatures read one shuffle. A text may sign in several rows.
-    dealt = signed.repartition("signature")
-    common = dealt.groupBy("signature").agg(F.min("a").alias("first"), F.max("a").alias("last")).where("first < last")
-    shared = stored(dealt.join(common.select("signature"), "signature").distinct(), "shared-signatures")
-    able = stored(shared.groupBy("a").agg(F.count("*").alias("shares"), F.min("need").alias("need")).where("shares >= need").select("a"), "able")
-    members = stored(shared.select("signature", "a").join(small_side(able), "a", "left_semi"), "members")
+    # The signatures are by far the largest table, so they are shuffled once. A text may sign in several rows.
+    alike = Window.partitionBy("signature")
+    members = stored(signed.withColumn("first", F.min("a").over(alike)).withColumn("last", F.max("a").over(alike))
+                     .where("first < last").select(*signed.columns).distinct(), "shared-signatures")
+    if "need" in signed.columns:
+        able = stored(members.groupBy("a").agg(F.count("*").alias("shares"), F.min("need").alias("need")).where("shares >= need").select("a"), "able")
+        members = stored(members.select("signature", "a").join(small_side(able), "a", "left_semi"), "members")
+    else:
+        able = stored(members.select("a").distinct(), "able")
     sketches = stored(sketches.join(small_side(able), F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"]), "sketches")
     of_a = sketches.select(F.col("id").alias("a"), "size", "sketch")
     of_b = sketches.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
     possible = _may_link(percent, words)
 
-    pivots = members.groupBy("signature").agg(F.min("a").alias("b"))
-    pairs = members.join(pivots, "signature").where("a <> b").select("a", "b").distinct()
+    pairs = members.withColumn("b", F.min("a").over(alike)).where("a <> b").select("a", "b").distinct()
     links = _links(stored(pairs.join(of_a, "a").join(of_b, "b").where(possible).select("a", "b"), "candidates"), texts_of, shingler, percent)
     labels = connected_components(links)
-    # Members meet with short sketches, as each travels with every signature; the pairs left are held against the full ones.
-    placed = members.join(of_a.withColumn("sketch", _folded(words)), "a").join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
+    placed = members.join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
         .withColumn("component", F.coalesce("component", "a"))
-    rest = _pairs_within(placed, _may_link(percent, min(words, FOLDED)))
-    rest = stored(rest.join(of_a, "a").join(of_b, "b").where(possible).select("a", "b"), "rest")
+    rest = stored(_pairs_within(_undecided(placed).join(of_a, "a"), possible), "rest")
     if rest.isEmpty():
         return labels
     more = _links(rest, texts_of, shingler, percent)
