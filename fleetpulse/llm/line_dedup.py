@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import small_side, stored
+from fleetpulse.llm.storage import stored
 from fleetpulse.llm.text_arrays import (
     fixed_lists, letter_sets, mix, parity_sketches, slices, span_hashes, text_bytes, word_spans)
 from fleetpulse.llm.verified_links import linked_groups
@@ -87,13 +87,26 @@ def _sign(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBat
                 fixed_lists(bands, BANDS).take(places)], names=["doc_id", "line_no", "id", "size", "sketch", "bands"])
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text of those lines of each document whose ids are wanted of it."""
+def _marks(wanted: DataFrame) -> np.ndarray:
+    """A bit table that has the bit of every wanted id set, with 64 bits or more for each id up to 32 MB in all."""
+    bits = min(28, max(16, (64 * wanted.count()).bit_length()))
+    bit = F.shiftrightunsigned("id", 64 - bits)
+    words = wanted.groupBy(F.shiftright(bit, 6).alias("word")) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - bits}) & 63 as int))")).alias("marks")).toArrow()
+    table = np.zeros(1 << (bits - 6), np.int64)
+    table[words.column("word").to_numpy()] = words.column("marks").to_numpy()
+    return table.view(_U)
+
+
+def _find(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Id and text of the lines whose bit is marked: all wanted lines and a few others."""
+    shift = _U(65 - (64 * len(marks)).bit_length())
     for whole in batches:
         for batch in slices(whole, "text"):
-            data, starts, ends, rows, ids = _lines(batch.column("text"))
-            wanted = batch.column("wanted")
-            chosen = np.isin(ids, wanted.flatten().to_numpy())
+            data, starts, ends, _, ids = _lines(batch.column("text"))
+            bit = ids.view(_U) >> shift
+            chosen = np.flatnonzero((marks[bit >> _U(6)] >> (bit & _U(63)) & _U(1)).astype(bool) & (ids != 0))
+            chosen = np.sort(chosen[np.unique(ids[chosen], return_index=True)[1]])
             yield pa.RecordBatch.from_arrays([pa.array(ids[chosen]), _texts(data, starts[chosen], ends[chosen]).cast(pa.string())],
                                              names=["id", "text"])
 
@@ -113,14 +126,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80, seed: int = 23) -> DataFr
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        # Any document that holds a line will do, so its smallest one is asked for it.
-        holders = places.join(small_side(wanted), "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("holder"))
-        holders = stored(holders.groupBy("holder").agg(F.collect_list("id").alias("wanted")), "line-holders")
-        return docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("text", "wanted") \
-            .mapInArrow(_find, "id long, text string").dropDuplicates(["id"])
+        # Tasks pick the lines out of the texts, so that no whole text is shuffled.
+        return docs.select("text").mapInArrow(partial(_find, marks=_marks(wanted)), "id long, text string").dropDuplicates(["id"])
 
     signed = lines.where("bands is not null")
-    labels = linked_groups(signed.select(F.explode("bands").alias("signature"), F.col("id").alias("a"), F.lit(1).alias("need")),
+    labels = linked_groups(signed.select(F.explode("bands").alias("signature"), F.col("id").alias("a")),
                            signed.select("id", "size", "sketch"), SKETCH_WORDS, texts_of, partial(letter_sets, width=SHINGLE), percent)
     # Equal lines share their id, nearly equal ones their component.
     firsts = places.where("id is not null").groupBy("id").agg(first, F.count("*").alias("copies")) \

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from fleetpulse.llm.line_dedup import repeated_lines
+from fleetpulse.llm.line_dedup import _find, _lines, _marks, repeated_lines
 from fleetpulse.llm.text_arrays import letter_shingles
 
 DOCS = "doc_id long, text string, line_no int, id string, size int, holder int"      # the last four clash
@@ -69,3 +69,15 @@ def test_letter_shingles_of_short_and_empty_texts():
     of = {i: hashes[rows == i].tolist() for i in range(7)}
     assert [len(of[i]) for i in range(7)] == [2, 0, 0, 1, 1, 1, 1]
     assert of[0][0] == of[3][0] and of[4] == of[6] and len(np.unique(hashes)) == 4
+
+
+def test_wanted_lines_are_picked_out_of_the_texts(spark):
+    texts = ["\n".join(f"line {i} of text {n}" for i in range(20)) + "\nin every text\n\n" for n in range(50)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    _, _, _, _, ids = _lines(batch.column("text"))
+    wanted = [int(i) for i in ids[[0, 7, 20, 300, 1100]]]
+    marks = _marks(spark.createDataFrame([(i,) for i in wanted], "id long"))
+    found = {i: text for out in _find([batch], marks) for i, text in zip(*(c.to_pylist() for c in out.columns))}
+    lines = "\n".join(texts).split("\n")
+    assert all(found[i] == lines[at] for i, at in zip(wanted, [0, 7, 20, 300, 1100]))
+    assert len(found) < 50
