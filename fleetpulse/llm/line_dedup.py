@@ -16,16 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.storage import stored
+from fleetpulse.llm.storage import small_side, stored
 from fleetpulse.llm.text_arrays import (
-    fixed_lists, letter_sets, mix, parity_sketches, slices, span_hashes, text_bytes, word_spans)
+    MAX_ROWS, fixed_lists, letter_sets, mix, parity_sketches, slices, span_hashes, text_bytes, word_spans)
 from fleetpulse.llm.verified_links import linked_groups
 
 SHINGLE = 5            # characters
-BANDS, ROWS = 9, 4     # a pair of similarity 0.8 meets in one of the bands with probability 0.992
-SKETCH_WORDS = 8       # longs in the sketch of a line
+# A pair of similarity 0.8 meets in one of the bands with probability 0.992. Lines of one language share some
+# shingles by chance; with six rows in a band hardly any of them meet, however many lines there are.
+BANDS, ROWS = 16, 6
+SKETCH_WORDS = 32      # longs in the sketch of a line; narrower ones do not tell long lines just below 80 % apart
+_PIECE = 1 << 17       # bytes of lines signed at once, which fit the processor's cache
 _U = np.uint64
-_LINES = "doc_id long, line_no long, id long, size long, sketch array<long>, bands array<long>"
+_LINES = "doc_id long, line_no long, id long, bands array<long>"
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,15 +61,30 @@ def _band_keys(keys: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
     """MinHash of every set, ``BANDS`` keys each; no set is empty."""
     first = np.cumsum(counts) - counts
     short = (keys >> _U(20)).astype(np.uint32)
+    mixed = np.empty_like(short)
     found = np.zeros((len(counts), BANDS), _U)
     draw = np.random.default_rng(seed).integers(0, 1 << 32, (BANDS, ROWS, 2), dtype=np.uint64).astype(np.uint32)
     for band in range(BANDS):
         for times, plus in draw[band]:
-            lowest = np.minimum.reduceat(short * (times | np.uint32(1)) + plus, first)
-            found[:, band] = mix(found[:, band] + lowest.astype(_U) + _U(band + 1))
+            np.multiply(short, times | np.uint32(1), out=mixed)
+            np.add(mixed, plus, out=mixed)
+            found[:, band] = mix(found[:, band] + np.minimum.reduceat(mixed, first).astype(_U) + _U(band + 1))
     return found
 
 
+def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """The band keys of the given lines, which ascend, one line after the other."""
+    filled = np.cumsum(ends - starts)
+    found, at = [np.zeros(0, np.int64)], 0
+    while at < len(starts):
+        stop = int(np.searchsorted(filled, (filled[at - 1] if at else 0) + _PIECE))
+        stop = min(max(at + 1, stop), at + MAX_ROWS, len(starts))
+        keys, counts = letter_sets(_texts(data, starts[at:stop], ends[at:stop]), SHINGLE)
+        found.append(_band_keys(keys, counts, seed).ravel().view(np.int64))
+        at = stop
+    return np.concatenate(found)
+
+
 def _sign(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """One row per line; of equal lines in a slice of texts only the first carries a signature."""
     for whole in batches:
@@ -75,16 +93,23 @@ def _sign(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBat
             data, starts, ends, rows, ids = _lines(valid.column("text"))
             signed, at = np.unique(ids, return_index=True)
             at = np.sort(at[signed != 0])
-            keys, counts = letter_sets(_texts(data, starts[at], ends[at]), SHINGLE)
             place = np.full(len(ids), -1)
             place[at] = np.arange(len(at))
-            places = pa.array(place, mask=place < 0)
-            bands = _band_keys(keys, counts, seed).ravel().view(np.int64) if len(at) else np.zeros(0, np.int64)
+            bands = fixed_lists(_signatures(data, starts[at], ends[at], seed), BANDS)
             yield pa.RecordBatch.from_arrays([
                 valid.column("doc_id").take(pa.array(rows)), pa.array(np.arange(len(rows)) - np.searchsorted(rows, rows)),
-                pa.array(ids, mask=ids == 0), pa.array(counts.astype(np.int64)).take(places),
-                fixed_lists(parity_sketches(keys, len(at), SKETCH_WORDS), SKETCH_WORDS).take(places),
-                fixed_lists(bands, BANDS).take(places)], names=["doc_id", "line_no", "id", "size", "sketch", "bands"])
+                pa.array(ids, mask=ids == 0), bands.take(pa.array(place, mask=place < 0))],
+                names=["doc_id", "line_no", "id", "bands"])
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of shingles and parity sketch of every line."""
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            keys, counts = letter_sets(batch.column("text"), SHINGLE)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"), pa.array(counts.astype(np.int64)),
+                fixed_lists(parity_sketches(keys, batch.num_rows, SKETCH_WORDS), SKETCH_WORDS)], names=["id", "size", "sketch"])
 
 
 def _marks(wanted: DataFrame) -> np.ndarray:
@@ -127,11 +152,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, seed: int = 23) -> DataFr
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         # Tasks pick the lines out of the texts, so that no whole text is shuffled.
-        return docs.select("text").mapInArrow(partial(_find, marks=_marks(wanted)), "id long, text string").dropDuplicates(["id"])
+        found = docs.select("text").mapInArrow(partial(_find, marks=_marks(wanted)), "id long, text string")
+        return found.dropDuplicates(["id"]).join(small_side(wanted), "id", "left_semi")
 
-    signed = lines.where("bands is not null")
-    labels = linked_groups(signed.select(F.explode("bands").alias("signature"), F.col("id").alias("a")),
-                           signed.select("id", "size", "sketch"), SKETCH_WORDS, texts_of, partial(letter_sets, width=SHINGLE), percent)
+    signed = lines.where("bands is not null").select(F.explode("bands").alias("signature"), F.col("id").alias("a"))
+    labels = linked_groups(signed, lambda texts: texts.mapInArrow(_sketch, "id long, size long, sketch array<long>"),
+                           SKETCH_WORDS, texts_of, partial(letter_sets, width=SHINGLE), percent)
     # Equal lines share their id, nearly equal ones their component.
     firsts = places.where("id is not null").groupBy("id").agg(first, F.count("*").alias("copies")) \
         .join(stored(labels, "line-groups"), "id", "left")

@@ -2,9 +2,9 @@
 
 Texts that share a signature are only candidates. Most of them are told apart by small
 parity sketches of their shingle sets: each bit in which two sketches differ proves a
-differing shingle, so no link is lost, and the texts need not be fetched. The members of
-a signature are first compared with its smallest member, which joins most true groups at
-once; then those that are still apart are compared with each other. So thousands of
+differing shingle, so no link is lost, and the texts need not be compared. The members of
+a signature are first compared with its smallest and largest member, which joins most true
+groups at once; then those that are still apart are compared with each other. So thousands of
 copies cost thousands of comparisons, not millions, and no pair that shares a signature
 is left undecided.
 """
@@ -92,7 +92,7 @@ def _pairs_within(members: DataFrame, possible: Column) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def linked_groups(signed: DataFrame, sketches: DataFrame, words: int, texts_of: Callable[[DataFrame], DataFrame],
+def linked_groups(signed: DataFrame, sketches: DataFrame | Callable[[DataFrame], DataFrame], words: int, texts_of: Callable[[DataFrame], DataFrame],
                   shingler: Shingler, percent: int) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of ``percent`` or more: ``(id, component)``.
 
@@ -100,7 +100,9 @@ def linked_groups(signed: DataFrame, sketches: DataFrame, words: int, texts_of:
     also hold ``need``, the least number of signatures that ``a`` shares with others if it
     has a link at all. ``sketches`` holds ``(id, size, sketch)``, the number of shingles
     and ``words`` longs of ``parity_sketches``; ``texts_of`` returns ``(id, text)`` for a
-    table of wanted ``id``. Texts without a link do not appear in the result.
+    table of wanted ``id``. If few texts share a signature, ``sketches`` can be a function
+    that makes the sketches from ``(id, text)``; the texts are then fetched once for all
+    comparisons. Texts without a link do not appear in the result.
     """
     # The signatures are by far the largest table, so they are shuffled once. A text may sign in several rows.
     alike = Window.partitionBy("signature")
@@ -111,15 +113,25 @@ def linked_groups(signed: DataFrame, sketches: DataFrame, words: int, texts_of:
         members = stored(members.select("signature", "a").join(small_side(able), "a", "left_semi"), "members")
     else:
         able = stored(members.select("a").distinct(), "able")
-    sketches = stored(sketches.join(small_side(able), F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"]), "sketches")
+    if callable(sketches):
+        texts = stored(texts_of(able.withColumnRenamed("a", "id")), "texts")
+        sketches = stored(sketches(texts), "sketches")
+
+        def texts_of(wanted: DataFrame) -> DataFrame:
+            return texts.join(small_side(wanted), "id", "left_semi")
+    else:
+        sketches = stored(sketches.join(small_side(able), F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"]), "sketches")
     of_a = sketches.select(F.col("id").alias("a"), "size", "sketch")
     of_b = sketches.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
     possible = _may_link(percent, words)
 
-    pairs = members.withColumn("b", F.min("a").over(alike)).where("a <> b").select("a", "b").distinct()
+    ends = members.withColumn("first", F.min("a").over(alike)).withColumn("last", F.max("a").over(alike))
+    pairs = ends.select("a", F.explode(F.array("first", "last")).alias("b")).where("a <> b") \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = _links(stored(pairs.join(of_a, "a").join(of_b, "b").where(possible).select("a", "b"), "candidates"), texts_of, shingler, percent)
     labels = connected_components(links)
-    placed = members.join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
+    # The largest members are decided as well; _undecided leaves out the smallest.
+    placed = ends.where("a < last").select("signature", "a").join(labels.select(F.col("id").alias("a"), "component"), "a", "left") \
         .withColumn("component", F.coalesce("component", "a"))
     rest = stored(_pairs_within(_undecided(placed).join(of_a, "a"), possible), "rest")
     if rest.isEmpty():

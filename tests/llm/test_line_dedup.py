@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from fleetpulse.llm.line_dedup import _find, _lines, _marks, repeated_lines
+from fleetpulse.llm.line_dedup import _find, _lines, _marks, _sign, _sketch, repeated_lines
 from fleetpulse.llm.text_arrays import letter_shingles
 
 DOCS = "doc_id long, text string, line_no int, id string, size int, holder int"      # the last four clash
@@ -81,3 +81,38 @@ def test_wanted_lines_are_picked_out_of_the_texts(spark):
     lines = "\n".join(texts).split("\n")
     assert all(found[i] == lines[at] for i, at in zip(wanted, [0, 7, 20, 300, 1100]))
     assert len(found) < 50
+
+
+def test_lines_that_are_alike_by_chance_do_not_meet():
+    r = random.Random(3)
+    syllables = ["".join(r.choices("abcdefghijklmnop", k=r.choice([2, 3]))) for _ in range(28)]
+    lines = ["".join(r.choices([*syllables, " "], k=150)) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(lines))), "text": lines})
+    signatures = np.concatenate([np.array(out.column("bands").to_pylist()).ravel() for out in _sign([batch], 23)])
+    assert len(signatures) - len(np.unique(signatures)) < 20
+
+
+def test_sketches_tell_long_lines_below_the_threshold_apart():
+    r = random.Random(4)
+    line = "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=600))
+    changed = list(line)
+    for at in range(5, 600, 40):      # each changes five of the 596 shingles
+        changed[at] = "#"
+    below = list(changed)
+    for at in range(25, 100, 40):
+        below[at] = "#"
+    for other, similarity in (("".join(changed), 0.77), ("".join(below), 0.75)):
+        a, b = shingles(line), shingles(other)
+        assert similarity < len(a & b) / len(a | b) < 0.79
+        out = next(_sketch([pa.RecordBatch.from_pydict({"id": [1, 2], "text": [line, other]})]))
+        first, second = out.column("sketch").to_pylist()
+        differing = sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(first, second))
+        # Linked sets differ in at most a ninth of their sizes' sum.
+        assert 9 * differing > len(a) + len(b)
+
+
+def test_a_text_of_many_short_lines(spark):
+    lines = [f"{i:x}" for i in range(6000)]
+    found = repeated_lines(spark.createDataFrame([(1, "\n".join(lines)), (2, lines[5500])], "doc_id long, text string")).collect()
+    assert len(found) == 6001
+    assert [(r.doc_id, r.first_doc_id, r.first_line_no) for r in found if not r.kept] == [(2, 1, 5500)]
