@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import small_side, stored
 from fleetpulse.llm.text_arrays import (
-    MAX_ROWS, fixed_lists, letter_sets, mix, parity_sketches, slices, span_hashes, text_bytes, word_spans)
+    fixed_lists, letter_sets, letter_shingles, mix, parity_sketches, slices, span_hashes, text_bytes, word_spans)
 from fleetpulse.llm.verified_links import linked_groups
 
 SHINGLE = 5            # characters
@@ -42,8 +42,11 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     ends = np.append(starts[1:], len(data) + 1) - 1
     last = np.append(rows[1:] != rows[:-1], True)
     ends[last] = offsets[rows[last] + 1]
-    words = word_spans(data, offsets)[0]
-    filled = np.searchsorted(words, ends) > np.searchsorted(words, starts)
+    filled = starts < ends
+    unsure = np.flatnonzero(filled)
+    unsure = unsure[data[starts[unsure]] <= 32]      # lines that begin with white space may have nothing else
+    words = word_spans(*text_bytes(_texts(data, starts[unsure], ends[unsure])))[2]
+    filled[unsure] = np.bincount(words, minlength=len(unsure)) > 0
     ids = np.zeros(len(starts), _U)
     ids[filled] = mix(span_hashes(data, starts[filled], ends[filled]) + (ends - starts)[filled].astype(_U)) | _U(1)
     return data, starts, ends, rows, ids.view(np.int64)
@@ -57,30 +60,29 @@ def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(data[at]))
 
 
-def _band_keys(keys: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
-    """MinHash of every set, ``BANDS`` keys each; no set is empty."""
-    first = np.cumsum(counts) - counts
-    short = (keys >> _U(20)).astype(np.uint32)
-    mixed = np.empty_like(short)
-    found = np.zeros((len(counts), BANDS), _U)
-    draw = np.random.default_rng(seed).integers(0, 1 << 32, (BANDS, ROWS, 2), dtype=np.uint64).astype(np.uint32)
+def _band_keys(hashes: np.ndarray, first: np.ndarray, seed: int) -> np.ndarray:
+    """MinHash of every set, ``BANDS`` keys each; a set's hashes begin at ``first`` and may repeat."""
+    mixed = np.empty_like(hashes)
+    found = np.zeros((BANDS, len(first)), _U)
+    draw = np.random.default_rng(seed).integers(0, 1 << 32, (BANDS, ROWS), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
     for band in range(BANDS):
-        for times, plus in draw[band]:
-            np.multiply(short, times | np.uint32(1), out=mixed)
-            np.add(mixed, plus, out=mixed)
-            found[:, band] = mix(found[:, band] + np.minimum.reduceat(mixed, first).astype(_U) + _U(band + 1))
-    return found
+        for times in draw[band]:
+            np.multiply(hashes, times, out=mixed)
+            found[band] = found[band] * _U(0x9E3779B97F4A7C15) + np.minimum.reduceat(mixed, first)
+        found[band] = mix(found[band] + _U(band + 1))
+    return found.T
 
 
 def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
-    """The band keys of the given lines, which ascend, one line after the other."""
+    """The band keys of the given lines, which ascend and are not empty, one line after the other."""
     filled = np.cumsum(ends - starts)
     found, at = [np.zeros(0, np.int64)], 0
     while at < len(starts):
-        stop = int(np.searchsorted(filled, (filled[at - 1] if at else 0) + _PIECE))
-        stop = min(max(at + 1, stop), at + MAX_ROWS, len(starts))
-        keys, counts = letter_sets(_texts(data, starts[at:stop], ends[at:stop]), SHINGLE)
-        found.append(_band_keys(keys, counts, seed).ravel().view(np.int64))
+        stop = max(at + 1, int(np.searchsorted(filled, (filled[at - 1] if at else 0) + _PIECE)))
+        rows, hashes = letter_shingles(_texts(data, starts[at:stop], ends[at:stop]), SHINGLE)
+        order = np.argsort(rows, kind="stable") if (rows[1:] < rows[:-1]).any() else slice(None)
+        first = np.searchsorted(rows[order], np.arange(len(starts[at:stop])))
+        found.append(_band_keys((mix(hashes[order]) >> _U(32)).astype(np.uint32), first, seed).ravel().view(np.int64))
         at = stop
     return np.concatenate(found)
 

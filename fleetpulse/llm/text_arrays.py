@@ -18,6 +18,7 @@ MAX_ROWS = 1 << 12
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
+_INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -76,17 +77,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, rows
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    powers = np.full(count, base)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers, out=powers)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes of every span; spans ascend, do not overlap and are not empty."""
     if not len(starts):
         return np.zeros(0, _U)
-    powers = np.multiply.accumulate(np.concatenate([[_U(1)], np.full(int((ends - starts).max()), _BASE)]))
-    # Place of each byte in its span; what lies between spans gets any.
-    position = np.arange(len(data))
-    position[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(data))))
-    weight = powers[np.minimum(position, len(powers) - 1)]
-    sums = np.concatenate([[_U(0)], np.cumsum((data.astype(_U) + _U(1)) * weight, dtype=_U)])
-    return mix(sums[ends] - sums[starts])
+    sums = np.zeros(len(data) + 1, _U)
+    np.cumsum((data.astype(_U) + _U(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    # Divided by the power at its start, the sum of a span does not depend on its place.
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
